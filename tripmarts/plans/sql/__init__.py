@@ -18,11 +18,15 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+def with_shared_definitions(body: str) -> str:
+    """A query body with the shared definitions in front of it."""
+    shared = _read(PRELUDE).strip()
+    return f"WITH\n{shared}\nSELECT * FROM (\n{body.strip().rstrip(';')}\n) AS reference_result"
+
+
 def reference_sql(name: str) -> str:
     """The complete SQL text of one reference query."""
-    body = _read(name).strip().rstrip(";")
-    shared = _read(PRELUDE).strip()
-    return f"WITH\n{shared}\nSELECT * FROM (\n{body}\n) AS reference_result"
+    return with_shared_definitions(_read(name))
 
 
 def available() -> list[str]:

@@ -115,3 +115,32 @@ def rows_per_file(files: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy("year", "month")
     )
+
+
+def list_deliveries(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """Delivered files of one feed: ``path, file_name, file_year, file_month, modified, size``.
+
+    A listing only: the ``binaryFile`` source is asked for file metadata, so
+    no file content is read.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", f"{prefix}_*.parquet")
+        .load(root)
+        .select("path", "modificationTime", "length")
+    )
+    name = F.regexp_extract("path", r"([^/]+)$", 1)
+    return listing.select(
+        "path",
+        name.alias("file_name"),
+        F.regexp_extract(name, FILE_PERIOD_PATTERN, 1).cast("int").alias("file_year"),
+        F.regexp_extract(name, FILE_PERIOD_PATTERN, 2).cast("int").alias("file_month"),
+        F.col("modificationTime").alias("modified"),
+        F.col("length").alias("size"),
+    )
+
+
+def delivery_years(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The distinct delivery years of a feed, from file names (a short list)."""
+    rows = list_deliveries(spark, root, prefix).select("file_year").distinct().collect()
+    return sorted(r.file_year for r in rows if r.file_year is not None)
