@@ -121,23 +121,23 @@ def zone_enrich(spark: SparkSession, root: str) -> DataFrame:
 def trips_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Yellow trips per study year; written, then served from storage."""
     raw = _raw(spark, root)
-    return _publish_mart(spark, "trips_by_year", M.trips_by_year(pipeline.silver_yellow(raw)))
+    return _publish_mart(spark, "trips_by_year", M.trips_by_year(pipeline.silver_yellow(raw), ordered=False))
 
 
 def trips_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Monthly trips per mode; written, then served from storage."""
-    return _publish_mart(spark, "trips_by_period", M.trips_by_period(_trips(_raw(spark, root))))
+    return _publish_mart(spark, "trips_by_period", M.trips_by_period(_trips(_raw(spark, root)), ordered=False))
 
 
 def trips_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Trips per hour of day and mode; written, then served from storage."""
-    return _publish_mart(spark, "trips_by_hour", M.trips_by_hour(_trips(_raw(spark, root))))
+    return _publish_mart(spark, "trips_by_hour", M.trips_by_hour(_trips(_raw(spark, root)), ordered=False))
 
 
 def trips_by_zone(spark: SparkSession, root: str) -> DataFrame:
     """Pickups per borough and mode; written, then served from storage."""
     raw = _raw(spark, root)
-    return _publish_mart(spark, "trips_by_zone", M.trips_by_zone(_trips(raw), _zones(raw)))
+    return _publish_mart(spark, "trips_by_zone", M.trips_by_zone(_trips(raw), _zones(raw), ordered=False))
 
 
 def mode_share(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +147,7 @@ def mode_share(spark: SparkSession, root: str) -> DataFrame:
 
 def mode_shift_yoy(spark: SparkSession, root: str) -> DataFrame:
     """Yearly trips, share and change per mode; written, then served from storage."""
-    return _publish_mart(spark, "mode_shift_yoy", M.mode_shift_yoy(_trips(_raw(spark, root))))
+    return _publish_mart(spark, "mode_shift_yoy", M.mode_shift_yoy(_trips(_raw(spark, root)), ordered=False))
 
 
 def hourly_zone_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +164,7 @@ def marts_single_scan(spark: SparkSession, root: str) -> DataFrame:
 def mart_readback(spark: SparkSession, root: str) -> DataFrame:
     """The stored monthly mart's first 20 rows in key order, read from storage."""
     path = fresh_location(spark, "trips_by_period")
-    write_table(M.trips_by_period(_trips(_raw(spark, root))), path)
+    write_table(M.trips_by_period(_trips(_raw(spark, root)), ordered=False), path)
     return read_back(spark, path).orderBy(*M.KEYS["trips_by_period"]).limit(20)
 
 
@@ -173,39 +173,39 @@ def mart_readback(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_average(spark: SparkSession, root: str) -> DataFrame:
     """Trips per calendar month of the window, per year and mode."""
-    return findings.monthly_average(M.mode_shift_yoy(_trips(_raw(spark, root), ("pickup_datetime",))))
+    return findings.monthly_average(M.mode_shift_yoy(_trips(_raw(spark, root), ("pickup_datetime",)), ordered=False))
 
 
 def recovery_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Monthly averages as a percent of the mode's 2019 baseline."""
-    return findings.recovery_vs_baseline(M.mode_shift_yoy(_trips(_raw(spark, root), ("pickup_datetime",))))
+    return findings.recovery_vs_baseline(M.mode_shift_yoy(_trips(_raw(spark, root), ("pickup_datetime",)), ordered=False))
 
 
 def share_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Share change in points against the mode's 2019 share."""
-    return findings.share_vs_baseline(M.mode_shift_yoy(_trips(_raw(spark, root), ("pickup_datetime",))))
+    return findings.share_vs_baseline(M.mode_shift_yoy(_trips(_raw(spark, root), ("pickup_datetime",)), ordered=False))
 
 
 def borough_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Each borough's share of a mode's matched pickups."""
     raw = _raw(spark, root)
-    return findings.borough_concentration(M.trips_by_zone(_trips(raw), _zones(raw)))
+    return findings.borough_concentration(M.trips_by_zone(_trips(raw), _zones(raw), ordered=False))
 
 
 def borough_mode_share(spark: SparkSession, root: str) -> DataFrame:
     """Each mode's share of a borough's matched pickups."""
     raw = _raw(spark, root)
-    return findings.borough_mode_share(M.trips_by_zone(_trips(raw), _zones(raw)))
+    return findings.borough_mode_share(M.trips_by_zone(_trips(raw), _zones(raw), ordered=False))
 
 
 def peak_trough_hours(spark: SparkSession, root: str) -> DataFrame:
     """Busiest and quietest hour per mode."""
-    return findings.peak_trough_hours(M.trips_by_hour(_trips(_raw(spark, root), ("pickup_datetime",))))
+    return findings.peak_trough_hours(M.trips_by_hour(_trips(_raw(spark, root), ("pickup_datetime",)), ordered=False))
 
 
 def hourly_dominance(spark: SparkSession, root: str) -> DataFrame:
     """Rideshare trips per yellow trip, by hour."""
-    return findings.hourly_dominance(M.trips_by_hour(_trips(_raw(spark, root), ("pickup_datetime",))))
+    return findings.hourly_dominance(M.trips_by_hour(_trips(_raw(spark, root), ("pickup_datetime",)), ordered=False))
 
 
 def borough_recovery(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmarts.functions.calendar import pickup_hour, pickup_month, pickup_year
+from tripmarts.sources.sinks import materialize
 from tripmarts.operators.relational import (
     count_by,
     join_dimension,
@@ -56,23 +57,24 @@ def _year() -> F.Column:
     return pickup_year("pickup_datetime").alias("year")
 
 
-def trips_by_year(silver_yellow: DataFrame) -> DataFrame:
+def _ordered(name: str, df: DataFrame, ordered: bool) -> DataFrame:
+    return df.orderBy(*KEYS[name]) if ordered else df
+
+
+def trips_by_year(silver_yellow: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Yellow trips per pickup year, from the silver yellow table alone."""
-    return count_by(silver_yellow, _year()).orderBy(*KEYS["trips_by_year"])
+    return _ordered("trips_by_year", count_by(silver_yellow, _year()), ordered)
 
 
-def trips_by_period(trips: DataFrame) -> DataFrame:
+def trips_by_period(trips: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Trips per pickup year, month and mode; empty months are absent."""
-    return count_by(
-        trips, _year(), pickup_month("pickup_datetime").alias("month"), "mode"
-    ).orderBy(*KEYS["trips_by_period"])
+    counts = count_by(trips, _year(), pickup_month("pickup_datetime").alias("month"), "mode")
+    return _ordered("trips_by_period", counts, ordered)
 
 
-def trips_by_hour(trips: DataFrame) -> DataFrame:
+def trips_by_hour(trips: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Trips per wall-clock hour of day and mode, pooled over the study years."""
-    return count_by(trips, pickup_hour("pickup_datetime").alias("hour"), "mode").orderBy(
-        *KEYS["trips_by_hour"]
-    )
+    return _ordered("trips_by_hour", count_by(trips, pickup_hour("pickup_datetime").alias("hour"), "mode"), ordered)
 
 
 def boroughs_from_zone_counts(zone_counts: DataFrame, zones: DataFrame, *, ordered: bool = True) -> DataFrame:
@@ -88,9 +90,9 @@ def boroughs_from_zone_counts(zone_counts: DataFrame, zones: DataFrame, *, order
     return out.orderBy(*KEYS["trips_by_zone"]) if ordered else out
 
 
-def trips_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def trips_by_zone(trips: DataFrame, zones: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Pickups per borough (lookup text as stored) and mode."""
-    return boroughs_from_zone_counts(count_by(trips, "pu_location_id", "mode"), zones)
+    return boroughs_from_zone_counts(count_by(trips, "pu_location_id", "mode"), zones, ordered=ordered)
 
 
 def shares_from_yearly(yearly: DataFrame) -> DataFrame:
@@ -116,9 +118,9 @@ def shift_from_yearly(yearly: DataFrame, *, ordered: bool = True) -> DataFrame:
     return out.orderBy(*KEYS["mode_shift_yoy"]) if ordered else out
 
 
-def mode_shift_yoy(trips: DataFrame) -> DataFrame:
+def mode_shift_yoy(trips: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Yearly trips and share per mode, and the change since its previous checkpoint."""
-    return shift_from_yearly(count_by(trips, _year(), "mode"))
+    return shift_from_yearly(count_by(trips, _year(), "mode"), ordered=ordered)
 
 
 def hourly_zone_counts(trips: DataFrame) -> DataFrame:
@@ -138,7 +140,11 @@ def hourly_zone_counts(trips: DataFrame) -> DataFrame:
 
 
 def marts_from_counts(counts: DataFrame, zones: DataFrame, *, ordered: bool = True) -> dict[str, DataFrame]:
-    """The four cross-mode marts rolled up from ``hourly_zone_counts``."""
+    """The four cross-mode marts rolled up from ``hourly_zone_counts``.
+
+    ``counts`` should be materialized (see ``materialize``) when several marts
+    are computed from it, so the trip fact is scanned once.
+    """
     marts = {
         "trips_by_period": sum_by(counts, "count", "year", "month", "mode"),
         "trips_by_hour": sum_by(counts, "count", "hour", "mode"),
@@ -186,10 +192,17 @@ def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def yellow_years_from_counts(counts: DataFrame) -> DataFrame:
+    """``trips_by_year`` rolled up from the pre-aggregate's yellow rows."""
+    return sum_by(counts.filter(F.col("mode") == "yellow"), "count", "year")
+
+
 def marts_single_scan(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The four cross-mode marts from one pass over the trip fact, stacked.
 
-    The pre-aggregate is built once; Spark reuses its shuffle output for all
-    four roll-ups, so each silver table is scanned once.
+    The pre-aggregate is computed once and checkpointed (a few hundred
+    thousand rows at most); the four roll-ups read it, so each silver table
+    is scanned once however the optimizer rewrites the branches.
     """
-    return stack_marts(marts_from_counts(hourly_zone_counts(trips), zones, ordered=False))
+    counts = materialize(hourly_zone_counts(trips))
+    return stack_marts(marts_from_counts(counts, zones, ordered=False))

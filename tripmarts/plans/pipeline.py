@@ -2,9 +2,11 @@
 
 Silver builds are narrow (scan, filter, project, write: no shuffle), so they
 scale with the number of read splits.  The marts are then built from the
-written silver tables, each written and counted back.  Stages run in order and
-the first failure stops the build; every table is written with ``overwrite``,
-so a rerun, including one after a failed run, rebuilds the same tables.
+written silver tables: one pass counts trips per (year, month, hour, zone,
+mode) into a small checkpointed pre-aggregate, and every mart is rolled up
+from it, written and counted back.  Stages run in order and the first failure
+stops the build; every table is written with ``overwrite``, so a rerun,
+including one after a failed run, rebuilds the same tables.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow
 from tripmarts.operators.conform import silver
 from tripmarts.plans import marts as M
 from tripmarts.sources.feeds import RIDESHARE, YELLOW
-from tripmarts.sources.sinks import SplitSize, audit_count, read_back, write_table
+from tripmarts.sources.sinks import SplitSize, audit_count, materialize, read_back, write_table
 from tripmarts.sources.tables import RawTables, zone_dimension
 
 log = logging.getLogger(__name__)
@@ -115,9 +117,12 @@ def full_build(
     yellow = read_back(spark, report.path("yellow"))
     trips = M.trips_with_mode({"yellow": yellow, "rideshare": read_back(spark, report.path("fhvhv"))})
     zones = zone_dimension(raw.zones)
-    stage("trips_by_year", lambda p: build_table(M.trips_by_year(yellow), p))
-    stage("trips_by_period", lambda p: build_table(M.trips_by_period(trips), p))
-    stage("trips_by_hour", lambda p: build_table(M.trips_by_hour(trips), p))
-    stage("trips_by_zone", lambda p: build_table(M.trips_by_zone(trips, zones), p))
-    stage("mode_shift_yoy", lambda p: build_table(M.mode_shift_yoy(trips), p))
+    # One pass over the written silver tables feeds all five marts.
+    t0 = time.perf_counter()
+    counts = materialize(M.hourly_zone_counts(trips))
+    report.seconds["hourly_zone_counts"] = round(time.perf_counter() - t0, 3)
+    marts = M.marts_from_counts(counts, zones, ordered=False)
+    stage("trips_by_year", lambda p: build_table(M.yellow_years_from_counts(counts), p))
+    for name in ("trips_by_period", "trips_by_hour", "trips_by_zone", "mode_shift_yoy"):
+        stage(name, lambda p, name=name: build_table(marts[name], p))
     return report

@@ -46,6 +46,17 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_work_root(spark)}/tripmarts/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For small intermediate results that several outputs read: each later use
+    reads the checkpointed files instead of recomputing from the sources, and
+    a lost executor does not force a rescan.
+    """
+    shared_work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_table(
     df: DataFrame,
     path: str,
