@@ -117,3 +117,16 @@ def test_overwrite_replaces_rather_than_appends(spark):
     write_table(df, path)
     write_table(df, path)
     assert read_back(spark, path).count() == 5
+
+
+def test_split_cap_applies_to_the_write_and_is_restored(spark, sf001):
+    from tripmarts.plans import pipeline
+    from tripmarts.sources.tables import RawTables
+
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    path = fresh_location(spark, "split-cap")
+    df = pipeline.silver_rideshare(RawTables.load(spark, sf001))
+    n = pipeline.build_table(df, path, split_bytes=pipeline.RIDESHARE_SPLIT_BYTES)
+    assert spark.conf.get(key) == before
+    assert n == df.count()

@@ -89,19 +89,19 @@ def study_window(spark: SparkSession, root: str) -> DataFrame:
 def silver_yellow(spark: SparkSession, root: str) -> DataFrame:
     """Build silver yellow, write it, log its audit count, return the stored rows."""
     path = fresh_location(spark, "silver-yellow")
-    n = pipeline.build_table(pipeline.silver_yellow(_raw(spark, root)), path)
+    df = pipeline.silver_yellow(_raw(spark, root))
+    n = pipeline.build_table(df, path)
     log.info("silver yellow written: %d rows", n)
-    return read_back(spark, path)
+    return read_back(spark, path, df.schema)
 
 
 def silver_rideshare(spark: SparkSession, root: str) -> DataFrame:
     """Build silver rideshare, write it, log its audit count, return the stored rows."""
     path = fresh_location(spark, "silver-rideshare")
-    n = pipeline.build_table(
-        pipeline.silver_rideshare(_raw(spark, root)), path, split_bytes=pipeline.RIDESHARE_SPLIT_BYTES
-    )
+    df = pipeline.silver_rideshare(_raw(spark, root))
+    n = pipeline.build_table(df, path)
     log.info("silver rideshare written: %d rows", n)
-    return read_back(spark, path)
+    return read_back(spark, path, df.schema)
 
 
 def trips_with_mode(spark: SparkSession, root: str) -> DataFrame:
@@ -164,8 +164,9 @@ def marts_single_scan(spark: SparkSession, root: str) -> DataFrame:
 def mart_readback(spark: SparkSession, root: str) -> DataFrame:
     """The stored monthly mart's first 20 rows in key order, read from storage."""
     path = fresh_location(spark, "trips_by_period")
-    write_table(M.trips_by_period(_trips(_raw(spark, root)), ordered=False), path)
-    return read_back(spark, path).orderBy(*M.KEYS["trips_by_period"]).limit(20)
+    mart = M.trips_by_period(_trips(_raw(spark, root)), ordered=False)
+    write_table(mart, path)
+    return read_back(spark, path, mart.schema).orderBy(*M.KEYS["trips_by_period"]).limit(20)
 
 
 # Findings -----------------------------------------------------------------
@@ -295,7 +296,7 @@ def sink_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     df = pipeline.silver_yellow(_raw(spark, root))
     write_table(df, path)
     write_table(df, path)
-    return read_back(spark, path)
+    return read_back(spark, path, df.schema)
 
 
 def sink_partitioned(spark: SparkSession, root: str) -> DataFrame:
@@ -310,5 +311,6 @@ def sink_partitioned(spark: SparkSession, root: str) -> DataFrame:
 def sink_rebalanced(spark: SparkSession, root: str, files: int = REBALANCED_FILES) -> DataFrame:
     """Silver rideshare written as ``files`` files of about equal row counts, read back."""
     path = fresh_location(spark, "silver-rideshare-rebalanced")
-    write_table(pipeline.silver_rideshare(_raw(spark, root)), path, files=files)
-    return read_back(spark, path)
+    df = pipeline.silver_rideshare(_raw(spark, root))
+    write_table(df, path, files=files)
+    return read_back(spark, path, df.schema)

@@ -26,7 +26,9 @@ from tripmarts.sources.tables import RawTables, zone_dimension
 
 log = logging.getLogger(__name__)
 
-# Read-split cap for the highly compressed rideshare feed.
+# Read-split cap for the highly compressed rideshare feed, for executors whose
+# Parquet writers run short of memory.  Smaller splits mean more tasks, so it
+# is opt-in.
 RIDESHARE_SPLIT_BYTES = 32 * 1024 * 1024
 
 # Names of the written tables, in build order.
@@ -64,7 +66,7 @@ def build_table(
     spark = df.sparkSession
     with SplitSize(spark, split_bytes):
         write_table(df, path, partition_by=partition_by, files=files, max_records_per_file=max_records_per_file)
-    return audit_count(spark, path)
+    return audit_count(spark, path, None if partition_by else df.schema)
 
 
 @dataclass
@@ -94,12 +96,15 @@ def full_build(
     root: str,
     window: StudyWindow = DEFAULT_WINDOW,
     *,
-    rideshare_split_bytes: int | None = RIDESHARE_SPLIT_BYTES,
+    rideshare_split_bytes: int | None = None,
 ) -> BuildReport:
     """Build both silver tables and the five marts under ``root``.
 
     The marts read the written silver tables, not the raw rows.  Seconds per
     table are logged and kept in the report, outside the row counts.
+    ``rideshare_split_bytes`` caps read splits for the rideshare silver write
+    (e.g. ``RIDESHARE_SPLIT_BYTES`` on executors short of memory); by default
+    the session's split size applies.
     """
     report = BuildReport(root)
 
@@ -109,13 +114,12 @@ def full_build(
         report.seconds[table] = round(time.perf_counter() - t0, 3)
         log.info("built %s: %d rows in %.1f s", table, report.row_counts[table], report.seconds[table])
 
-    stage("yellow", lambda p: build_table(silver_yellow(raw, window), p))
-    stage(
-        "fhvhv",
-        lambda p: build_table(silver_rideshare(raw, window), p, split_bytes=rideshare_split_bytes),
-    )
-    yellow = read_back(spark, report.path("yellow"))
-    trips = M.trips_with_mode({"yellow": yellow, "rideshare": read_back(spark, report.path("fhvhv"))})
+    yellow_rows, rideshare_rows = silver_yellow(raw, window), silver_rideshare(raw, window)
+    stage("yellow", lambda p: build_table(yellow_rows, p))
+    stage("fhvhv", lambda p: build_table(rideshare_rows, p, split_bytes=rideshare_split_bytes))
+    yellow = read_back(spark, report.path("yellow"), yellow_rows.schema)
+    rideshare = read_back(spark, report.path("fhvhv"), rideshare_rows.schema)
+    trips = M.trips_with_mode({"yellow": yellow, "rideshare": rideshare})
     zones = zone_dimension(raw.zones)
     # One pass over the written silver tables feeds all five marts.
     t0 = time.perf_counter()

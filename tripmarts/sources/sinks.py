@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_work_root(spark: SparkSession) -> str:
@@ -75,20 +76,24 @@ def write_table(
     writer.parquet(path)
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored layer table; nothing is recomputed."""
-    return spark.read.parquet(path)
+def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a stored layer table; nothing is recomputed.
+
+    Passing the schema it was written with skips schema inference.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
-def audit_count(spark: SparkSession, path: str) -> int:
+def audit_count(spark: SparkSession, path: str, schema: StructType | None = None) -> int:
     """Re-read what was written and count its rows."""
-    return read_back(spark, path).count()
+    return read_back(spark, path, schema).count()
 
 
 def publish(df: DataFrame, path: str, order_by: Sequence[str]) -> DataFrame:
     """Write a mart, replacing its earlier copy, and serve the stored copy sorted."""
     write_table(df, path)
-    return read_back(df.sparkSession, path).orderBy(*order_by)
+    return read_back(df.sparkSession, path, df.schema).orderBy(*order_by)
 
 
 class SplitSize:

@@ -10,8 +10,6 @@ lookup: ``yellow_trips_old`` (2019 and 2020 deliveries, double
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,21 +29,52 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The landed inputs of one build, as lazily read DataFrames."""
+    """The landed inputs of one build, as lazily read DataFrames.
+
+    Each table is opened (its schema read) only when first used, so a query
+    that needs two tables never lists the other two.
+    """
 
-    yellow_vintages: tuple[DataFrame, ...]
-    rideshare_vintages: tuple[DataFrame, ...]
-    zones: DataFrame
+    def __init__(
+        self,
+        yellow_vintages: tuple[DataFrame, ...] | None = None,
+        rideshare_vintages: tuple[DataFrame, ...] | None = None,
+        zones: DataFrame | None = None,
+        *,
+        spark: SparkSession | None = None,
+        root: str | None = None,
+    ):
+        self._spark, self._root = spark, root
+        self._yellow, self._rideshare, self._zones = yellow_vintages, rideshare_vintages, zones
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "RawTables":
-        return cls(
-            yellow_vintages=(read_table(spark, root, YELLOW_OLD), read_table(spark, root, YELLOW_NEW)),
-            rideshare_vintages=(read_table(spark, root, RIDESHARE),),
-            zones=read_table(spark, root, ZONES),
-        )
+        return cls(spark=spark, root=root)
+
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._root, name)
+
+    @property
+    def yellow_vintages(self) -> tuple[DataFrame, ...]:
+        """The yellow feed, one DataFrame per schema vintage."""
+        if self._yellow is None:
+            self._yellow = (self._read(YELLOW_OLD), self._read(YELLOW_NEW))
+        return self._yellow
+
+    @property
+    def rideshare_vintages(self) -> tuple[DataFrame, ...]:
+        """The rideshare feed, one DataFrame per schema vintage."""
+        if self._rideshare is None:
+            self._rideshare = (self._read(RIDESHARE),)
+        return self._rideshare
+
+    @property
+    def zones(self) -> DataFrame:
+        """The all-text zone lookup."""
+        if self._zones is None:
+            self._zones = self._read(ZONES)
+        return self._zones
 
     @property
     def trip_tables(self) -> dict[str, DataFrame]:
