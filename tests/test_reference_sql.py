@@ -46,6 +46,10 @@ CASES = {
     "zone_lookup_check": "zone_lookup_check",
     "raw_quality_report": "raw_quality_report",
     "full_build_audit": "build_row_counts",
+    "busiest_pickup_zones": "busiest_pickup_zones",
+    "weekday_hour_profile": "weekday_hour_profile",
+    "monthly_recovery_curve": "monthly_recovery_curve",
+    "fare_per_mile_by_mode": "fare_per_mile_by_mode",
 }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripmarts.functions.calendar import DEFAULT_WINDOW
 from tripmarts.operators.conform import in_study_window
 from tripmarts.operators.relational import join_dimension
-from tripmarts.plans import explore, findings, quality
+from tripmarts.plans import explore, findings, profiles, quality
 from tripmarts.plans import marts as M
 from tripmarts.plans import pipeline
 from tripmarts.sources.feeds import RIDESHARE, YELLOW
@@ -215,6 +215,32 @@ def borough_recovery(spark: SparkSession, root: str) -> DataFrame:
     return findings.borough_recovery(_trips(raw), _zones(raw))
 
 
+def busiest_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest pickup zones per mode and study year, with their share."""
+    return profiles.busiest_pickup_zones(_trips(_raw(spark, root)))
+
+
+def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Study trips per weekday, hour and mode."""
+    return profiles.weekday_hour_profile(_trips(_raw(spark, root), ("pickup_datetime",)))
+
+
+def monthly_recovery_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's trips as a percent of the same month in the baseline year."""
+    by_period = M.trips_by_period(_trips(_raw(spark, root), ("pickup_datetime",)), ordered=False)
+    return profiles.monthly_recovery_curve(by_period)
+
+
+def fare_per_mile_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Fares per mile per mode and year, over priced trips."""
+    return profiles.fare_per_mile_by_mode(_trips(_raw(spark, root), ("pickup_datetime", "trip_distance", "fare_amount")))
+
+
+def trip_duration_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile trip minutes per mode and year."""
+    return profiles.trip_duration_by_mode(_trips(_raw(spark, root), ("pickup_datetime", "dropoff_datetime")))
+
+
 # Quality ------------------------------------------------------------------
 
 
