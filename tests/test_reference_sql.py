@@ -50,6 +50,9 @@ CASES = {
     "weekday_hour_profile": "weekday_hour_profile",
     "monthly_recovery_curve": "monthly_recovery_curve",
     "fare_per_mile_by_mode": "fare_per_mile_by_mode",
+    "table_profile": "table_profile_rideshare",
+    "vintage_schema_diff": "vintage_schema_diff",
+    "trip_preview": "trip_preview_first_rows",
 }
 
 
@@ -63,3 +66,19 @@ def test_job_matches_reference(spark, request, dataset, job):
     expected = cur.fetchall()
     df = getattr(jobs, job)(spark, root)
     assert_same_rows(df, expected, cols)
+
+
+def test_preview_rows_are_raw_rows(spark, sf001):
+    """Whatever rows the preview picks, each occurs in the raw tables at least as often."""
+    from collections import Counter
+
+    con = duck(sf001)
+    raw = Counter(
+        con.execute(
+            "SELECT tpep_pickup_datetime, trip_distance, total_amount, PULocationID FROM yellow_trips_old "
+            "UNION ALL SELECT tpep_pickup_datetime, trip_distance, total_amount, PULocationID FROM yellow_trips_new"
+        ).fetchall()
+    )
+    shown = Counter(tuple(r) for r in jobs.trip_preview(spark, sf001).collect())
+    assert sum(shown.values()) == 10
+    assert not shown - raw

@@ -21,7 +21,7 @@ from tripmarts.plans import explore, findings, profiles, quality
 from tripmarts.plans import marts as M
 from tripmarts.plans import pipeline
 from tripmarts.sources.feeds import RIDESHARE, YELLOW
-from tripmarts.sources.sinks import fresh_location, publish, read_back, write_table
+from tripmarts.sources.sinks import fresh_location, materialize, publish, read_back, write_table
 from tripmarts.sources.tables import RawTables, zone_dimension
 
 log = logging.getLogger(__name__)
@@ -287,19 +287,14 @@ def unmatched_locations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_consistency_check(spark: SparkSession, root: str) -> DataFrame:
-    """Do the marts add up to the silver tables they came from?"""
+    """Do the marts, as the build rolls them up, add up to the silver trips?"""
     raw = _raw(spark, root)
-    yellow = pipeline.silver_yellow(raw)
     trips = _trips(raw)
     zones = _zones(raw)
-    built = {
-        "trips_by_year": M.trips_by_year(yellow),
-        "trips_by_period": M.trips_by_period(trips),
-        "trips_by_hour": M.trips_by_hour(trips),
-        "trips_by_zone": M.trips_by_zone(trips, zones),
-        "mode_shift_yoy": M.mode_shift_yoy(trips),
-    }
-    return quality.mart_consistency_check(yellow, trips, zones, built)
+    counts = materialize(M.hourly_zone_counts(trips))
+    built = M.marts_from_counts(counts, zones, ordered=False)
+    built["trips_by_year"] = M.yellow_years_from_counts(counts)
+    return quality.mart_consistency_check(trips, zones, built)
 
 
 # Build and layout ---------------------------------------------------------

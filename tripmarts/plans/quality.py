@@ -17,6 +17,7 @@ from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow, pickup_mon
 from tripmarts.operators.relational import count_by, join_dimension
 from tripmarts.sources.feeds import FeedSpec
 from tripmarts.sources.files import FILE_PERIOD_PATTERN
+from tripmarts.sources.sinks import materialize
 
 # Order of the raw checks in the report.
 RAW_CHECKS = (
@@ -128,24 +129,33 @@ def misfiled_trips(files: Mapping[str, list[tuple[DataFrame, str]]]) -> DataFram
 
     ``files`` maps a feed label to (raw table, pickup column) pairs.  A row is
     misfiled when its pickup's year and month differ from the file name's;
-    NULL pickups count in ``rows`` only.
+    NULL pickups count in ``rows`` only.  Rows are first counted per file and
+    pickup month (a partial aggregate), so the file name is parsed once per
+    group rather than once per row.
     """
     parts = []
     for label, tables in files.items():
         for df, ts in tables:
-            parts.append(df.select("source_file", F.col(ts).alias("pickup"), F.lit(label).alias("feed")))
+            parts.append(
+                df.select(
+                    "source_file",
+                    F.lit(label).alias("feed"),
+                    pickup_year(ts).alias("py"),
+                    pickup_month(ts).alias("pm"),
+                )
+            )
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
+    per_month = count_by(rows, "source_file", "feed", "py", "pm", name="n")
     fy = F.regexp_extract("source_file", FILE_PERIOD_PATTERN, 1).cast("int")
     fm = F.regexp_extract("source_file", FILE_PERIOD_PATTERN, 2).cast("int")
-    pk = F.col("pickup")
-    outside = pk.isNotNull() & ((pickup_year(pk) != fy) | (pickup_month(pk) != fm))
+    outside = F.col("py").isNotNull() & ((F.col("py") != fy) | (F.col("pm") != fm))
     return (
-        rows.groupBy("source_file", "feed")
+        per_month.groupBy("source_file", "feed")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum(F.when(outside, 1).otherwise(0)).cast("bigint").alias("outside_month"),
+            F.sum("n").cast("bigint").alias("rows"),
+            F.sum(F.when(outside, F.col("n")).otherwise(0)).cast("bigint").alias("outside_month"),
         )
         .orderBy("source_file")
     )
@@ -164,28 +174,26 @@ def unmatched_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def mart_consistency_check(
-    silver_yellow: DataFrame,
-    trips: DataFrame,
-    zones: DataFrame,
-    marts: Mapping[str, DataFrame],
-) -> DataFrame:
-    """``check, expected, actual, ok``: do the marts add up to their silver inputs?
+def mart_consistency_check(trips: DataFrame, zones: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
+    """``check, expected, actual, ok``: do the marts add up to the silver trips they came from?
 
-    Expected totals come straight from silver (and, for the borough mart, from
-    the number of trip and zone-row pairs); actual totals are sums over each
-    mart.  All totals are stacked and compared in one small aggregate.
+    Expected totals come from one count of the trip fact per (zone, mode):
+    silver yellow rows, all study trips, and trip and zone-row pairs (each
+    zone's trips times its number of lookup rows).  Actual totals are sums
+    over each mart.  All totals are stacked and compared in one small
+    aggregate.
     """
+    per_zone = materialize(count_by(trips, "pu_location_id", "mode"))
     zone_rows = count_by(zones, "location_id", name="listings")
-    per_zone = count_by(trips, "pu_location_id")
     pairs = join_dimension(per_zone, zone_rows, "pu_location_id", "location_id")
+    yellow = per_zone.filter(F.col("mode") == "yellow").agg(F.sum("count").alias("n"))
+    study = per_zone.agg(F.sum("count").alias("n"))
     totals = [
-        ("trips_by_year_total", "expected", silver_yellow.agg(F.count(F.lit(1)).alias("n"))),
+        ("trips_by_year_total", "expected", yellow),
         ("trips_by_year_total", "actual", marts["trips_by_year"].agg(F.sum("count").alias("n"))),
         ("trips_by_zone_total", "expected", pairs.agg(F.sum(F.col("count") * F.col("listings")).alias("n"))),
         ("trips_by_zone_total", "actual", marts["trips_by_zone"].agg(F.sum("count").alias("n"))),
     ]
-    study = trips.agg(F.count(F.lit(1)).alias("n"))
     for name, col in (("trips_by_period", "count"), ("trips_by_hour", "count"), ("mode_shift_yoy", "trips")):
         totals.append((f"{name}_total", "expected", study))
         totals.append((f"{name}_total", "actual", marts[name].agg(F.sum(col).alias("n"))))

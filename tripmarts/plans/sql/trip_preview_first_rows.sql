@@ -1,0 +1,8 @@
+SELECT tpep_pickup_datetime, trip_distance, total_amount, PULocationID
+FROM (
+    SELECT tpep_pickup_datetime, trip_distance, total_amount, PULocationID FROM yellow_trips_old
+    UNION ALL
+    SELECT tpep_pickup_datetime, trip_distance, total_amount, PULocationID FROM yellow_trips_new
+) AS raw_yellow
+ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST, 4 NULLS FIRST
+LIMIT 10
