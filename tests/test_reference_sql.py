@@ -52,7 +52,6 @@ CASES = {
     "fare_per_mile_by_mode": "fare_per_mile_by_mode",
     "table_profile": "table_profile_rideshare",
     "vintage_schema_diff": "vintage_schema_diff",
-    "trip_preview": "trip_preview_first_rows",
 }
 
 

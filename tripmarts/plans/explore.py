@@ -40,12 +40,11 @@ PREVIEW_COLUMNS = ("tpep_pickup_datetime", "trip_distance", "total_amount", "PUL
 def trip_preview(yellow_parts: Sequence[DataFrame], n: int = 10, cols: Sequence[str] = PREVIEW_COLUMNS) -> DataFrame:
     """``n`` raw yellow rows projected to ``cols``, values unchanged.
 
-    The rows are the first ``n`` in a total order of the projected values, so
-    the preview is repeatable; Spark runs it as a per-task top-``n`` and a
-    merge, never a full sort.
+    A first look, so it reads as little as possible: Spark's limit scans the
+    first read split and stops as soon as it has ``n`` rows, whatever the
+    table size.  Which rows appear is not specified.
     """
-    projected = stack([p.select(*cols) for p in yellow_parts])
-    return projected.orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(n)
+    return stack([p.select(*cols) for p in yellow_parts]).limit(n)
 
 
 def long_trips(yellow_parts: Sequence[DataFrame], min_miles: float = 10.0) -> DataFrame:

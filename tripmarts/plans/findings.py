@@ -9,15 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow
+from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow, pickup_year
 from tripmarts.functions.ratios import percent, ratio
-from tripmarts.operators.relational import (
-    count_by,
-    join_dimension,
-    with_baseline_change,
-    with_share,
-)
-from tripmarts.functions.calendar import pickup_year
+from tripmarts.operators.relational import count_by, join_dimension, with_baseline_change, with_share
 
 
 def _months_of(year: Column, window: StudyWindow) -> Column:

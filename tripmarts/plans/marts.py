@@ -19,15 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmarts.functions.calendar import pickup_hour, pickup_month, pickup_year
+from tripmarts.operators.relational import count_by, join_dimension, sum_by, tag_union, with_change, with_share
 from tripmarts.sources.sinks import materialize
-from tripmarts.operators.relational import (
-    count_by,
-    join_dimension,
-    sum_by,
-    tag_union,
-    with_change,
-    with_share,
-)
 
 # Projection the cross-mode marts need from silver.
 MART_COLUMNS = ("pickup_datetime", "pu_location_id")
