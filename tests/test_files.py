@@ -130,3 +130,21 @@ def test_split_cap_applies_to_the_write_and_is_restored(spark, sf001):
     n = pipeline.build_table(df, path, split_bytes=pipeline.RIDESHARE_SPLIT_BYTES)
     assert spark.conf.get(key) == before
     assert n == df.count()
+
+
+def test_casts_are_strict_even_without_ansi(spark):
+    zones = spark.createDataFrame([("12a", "Queens")], "LocationID string, Borough string")
+    big = spark.createDataFrame([(2**40,)], "PULocationID bigint")
+    saved = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="cannot cast"):
+            zone_dimension(zones).collect()
+        from tripmarts.functions.casts import strict_cast
+
+        with pytest.raises(Exception, match="cannot cast"):
+            big.select(strict_cast(F.col("PULocationID"), "int", "PULocationID")).collect()
+        ok = spark.createDataFrame([(" 7",), (None,)], "LocationID string")
+        assert [r[0] for r in ok.select(strict_cast(F.col("LocationID"), "int", "LocationID")).collect()] == [7, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", saved)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow
+from tripmarts.functions.casts import strict_cast
 from tripmarts.sources.feeds import FeedSpec
 
 
@@ -15,11 +16,11 @@ def conform(df: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ()) -> DataFr
     """Cast and rename the mapped raw columns to silver; drop the rest.
 
     Columns are matched by name, so column order in a file does not matter.
-    Casts are strict (ANSI): an id outside ``int`` range raises rather than
-    turning into NULL.  ``keep`` names raw columns to carry along unchanged,
-    such as a provenance column.
+    Casts are strict whatever the session's ANSI setting: an id outside
+    ``int`` range raises rather than turning into NULL.  ``keep`` names raw
+    columns to carry along unchanged, such as a provenance column.
     """
-    cols = [F.col(c.source).cast(c.dtype).alias(c.target) for c in spec.columns]
+    cols = [strict_cast(F.col(c.source), c.dtype, c.source).alias(c.target) for c in spec.columns]
     cols += [F.col(k) for k in keep]
     return df.select(*cols)
 

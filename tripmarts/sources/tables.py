@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmarts.functions.casts import strict_cast
+
 # Table names inside a raw root folder.
 YELLOW_OLD = "yellow_trips_old"
 YELLOW_NEW = "yellow_trips_new"
@@ -89,12 +91,12 @@ class RawTables:
 def zone_dimension(zones: DataFrame) -> DataFrame:
     """``location_id int, Borough string`` from the all-text zone lookup.
 
-    The id cast is strict: a non-integer ``LocationID`` raises instead of
-    silently becoming NULL.  ``Borough`` is kept exactly as stored (case,
+    The id cast is strict whatever the session's ANSI setting: a non-integer
+    ``LocationID`` raises instead of silently becoming NULL.  ``Borough`` is kept exactly as stored (case,
     spaces, 'Unknown' and 'N/A' included).  Repeated ids stay repeated.
     """
     return zones.select(
-        F.col("LocationID").cast("int").alias("location_id"),
+        strict_cast(F.col("LocationID"), "int", "LocationID").alias("location_id"),
         F.col("Borough"),
     )
 
