@@ -26,14 +26,18 @@ def shared_work_root(spark: SparkSession) -> str:
     storage.  Only a local-mode session without one gets a fresh local
     temporary folder.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = None
     if not root:
-        current = sc.getCheckpointDir()
+        try:
+            sc = spark.sparkContext
+        except Exception:
+            sc = None
+        current = sc.getCheckpointDir() if sc is not None else None
         if current:
             root = current.rsplit("/", 1)[0]
     if not root:
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for the build outputs")
         import tempfile
 
@@ -54,7 +58,14 @@ def materialize(df: DataFrame) -> DataFrame:
     reads the checkpointed files instead of recomputing from the sources, and
     a lost executor does not force a rescan.
     """
-    shared_work_root(df.sparkSession)
+    spark = df.sparkSession
+    root = shared_work_root(spark)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
 
