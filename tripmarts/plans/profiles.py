@@ -73,6 +73,7 @@ def fare_per_mile_by_mode(trips: DataFrame) -> DataFrame:
 
     Total fares over total miles (a ratio of sums, so a few absurd distances
     cannot dominate as they would an average of ratios), rounded to cents.
+    The totals are reported to a thousandth of a mile and to the cent.
     """
     priced = trips.filter((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
     sums = priced.groupBy(pickup_year("pickup_datetime").alias("year"), "mode").agg(
@@ -80,7 +81,14 @@ def fare_per_mile_by_mode(trips: DataFrame) -> DataFrame:
         F.sum("trip_distance").alias("miles"),
         F.sum("fare_amount").alias("fares"),
     )
-    return sums.withColumn("fare_per_mile", F.round(F.col("fares") / F.col("miles"), 2)).orderBy("year", "mode")
+    return sums.select(
+        "year",
+        "mode",
+        "priced_trips",
+        F.round("miles", 3).alias("miles"),
+        F.round("fares", 2).alias("fares"),
+        F.round(F.col("fares") / F.col("miles"), 2).alias("fare_per_mile"),
+    ).orderBy("year", "mode")
 
 
 def trip_duration_by_mode(trips: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-SELECT year, mode, rank, pu_location_id, count, pct
+SELECT year, mode, CAST(rank AS INTEGER) AS rank, pu_location_id, count, pct
 FROM (
     SELECT year, mode, pu_location_id, count,
            round(100 * count / CAST(SUM(count) OVER (PARTITION BY year, mode) AS BIGINT), 1) AS pct,

@@ -1,4 +1,5 @@
-SELECT year, mode, priced_trips, miles, fares, round(fares / miles, 2) AS fare_per_mile
+SELECT year, mode, priced_trips, round(miles, 3) AS miles, round(fares, 2) AS fares,
+       round(fares / miles, 2) AS fare_per_mile
 FROM (
     SELECT CAST(year(pickup_datetime) AS INTEGER) AS year, mode, COUNT(*) AS priced_trips,
            SUM(trip_distance) AS miles, SUM(fare_amount) AS fares
