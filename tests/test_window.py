@@ -53,3 +53,14 @@ def test_cutoff_shortfall(spark):
     ).select(F.col("t").cast("timestamp_ntz").alias("ts"))
     got = [r[0] for r in df.select(w.cutoff_shortfall("ts")).collect()]
     assert got == [True, False, False]
+
+
+def test_jobs_take_another_window(spark, sf001):
+    from tripmarts import jobs
+
+    default = {r.year: r["count"] for r in jobs.trips_by_year(spark, sf001).collect()}
+    only_2020 = StudyWindow((2020,), None)
+    got = [tuple(r) for r in jobs.trips_by_year(spark, sf001, only_2020).collect()]
+    assert got == [(2020, default[2020])]
+    months = {r.year: r.months for r in jobs.monthly_average(spark, sf001, only_2020).collect()}
+    assert months == {2020: 12}

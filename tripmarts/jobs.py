@@ -2,7 +2,9 @@
 
 Each job takes a session and the raw root folder (holding ``yellow_trips_old``,
 ``yellow_trips_new``, ``rideshare_trips`` and ``taxi_zones`` as Parquet) and
-returns a DataFrame.  Jobs that store tables write them under a fresh folder
+returns a DataFrame; jobs over study trips also take the study ``window``
+(checkpoint years and cutoff), whose default is 2019, 2020 and 2025 from
+2019-02-01.  Jobs that store tables write them under a fresh folder
 of the session's shared work root (``spark.checkpoint.dir``), replacing any
 earlier copy, and return what they read back from storage.
 """
@@ -14,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmarts.functions.calendar import DEFAULT_WINDOW
+from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow
 from tripmarts.operators.conform import in_study_window
 from tripmarts.operators.relational import join_dimension
 from tripmarts.plans import explore, findings, profiles, quality
@@ -34,16 +36,25 @@ def _raw(spark: SparkSession, root: str) -> RawTables:
     return RawTables.load(spark, root)
 
 
-def _trips(raw: RawTables, cols: tuple[str, ...] = M.MART_COLUMNS) -> DataFrame:
-    return M.trips_with_mode(
-        {"yellow": pipeline.silver_yellow(raw), "rideshare": pipeline.silver_rideshare(raw)}, cols
-    )
+def _trips(
+    raw: RawTables, cols: tuple[str, ...] = M.MART_COLUMNS, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    silver = {"yellow": pipeline.silver_yellow(raw, window), "rideshare": pipeline.silver_rideshare(raw, window)}
+    return M.trips_with_mode(silver, cols)
 
 
 def _zones(raw: RawTables) -> DataFrame:
     return zone_dimension(raw.zones)
 
 
+def _yearly_shift(spark: SparkSession, root: str, window: StudyWindow) -> DataFrame:
+    return M.mode_shift_yoy(_trips(_raw(spark, root), ("pickup_datetime",), window), ordered=False)
+
+
+def _hourly(spark: SparkSession, root: str, window: StudyWindow) -> DataFrame:
+    return M.trips_by_hour(_trips(_raw(spark, root), ("pickup_datetime",), window), ordered=False)
+
+
 def _publish_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return publish(df, fresh_location(spark, name), M.KEYS[name])
 
@@ -68,9 +79,9 @@ def long_trips(spark: SparkSession, root: str) -> DataFrame:
     return explore.long_trips(_raw(spark, root).yellow_vintages)
 
 
-def raw_study_year_counts(spark: SparkSession, root: str) -> DataFrame:
+def raw_study_year_counts(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Raw yellow trips per study year, January 2019 included."""
-    return explore.raw_study_year_counts(_raw(spark, root).yellow_vintages)
+    return explore.raw_study_year_counts(_raw(spark, root).yellow_vintages, window=window)
 
 
 def raw_year_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -78,93 +89,97 @@ def raw_year_counts(spark: SparkSession, root: str) -> DataFrame:
     return explore.raw_year_counts(_raw(spark, root).yellow_vintages)
 
 
-def study_window(spark: SparkSession, root: str) -> DataFrame:
+def study_window(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Raw old-vintage yellow rows whose pickup is in the study window."""
-    return in_study_window(_raw(spark, root).yellow_vintages[0], YELLOW.pickup_column, DEFAULT_WINDOW)
+    return in_study_window(_raw(spark, root).yellow_vintages[0], YELLOW.pickup_column, window)
 
 
 # Silver -------------------------------------------------------------------
 
 
-def silver_yellow(spark: SparkSession, root: str) -> DataFrame:
+def silver_yellow(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Build silver yellow, write it, log its audit count, return the stored rows."""
     path = fresh_location(spark, "silver-yellow")
-    df = pipeline.silver_yellow(_raw(spark, root))
+    df = pipeline.silver_yellow(_raw(spark, root), window)
     n = pipeline.build_table(df, path)
     log.info("silver yellow written: %d rows", n)
     return read_back(spark, path, df.schema)
 
 
-def silver_rideshare(spark: SparkSession, root: str) -> DataFrame:
+def silver_rideshare(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Build silver rideshare, write it, log its audit count, return the stored rows."""
     path = fresh_location(spark, "silver-rideshare")
-    df = pipeline.silver_rideshare(_raw(spark, root))
+    df = pipeline.silver_rideshare(_raw(spark, root), window)
     n = pipeline.build_table(df, path)
     log.info("silver rideshare written: %d rows", n)
     return read_back(spark, path, df.schema)
 
 
-def trips_with_mode(spark: SparkSession, root: str) -> DataFrame:
+def trips_with_mode(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The tagged trip fact: pickup time, pickup zone, mode."""
-    return _trips(_raw(spark, root))
+    return _trips(_raw(spark, root), window=window)
 
 
-def zone_enrich(spark: SparkSession, root: str) -> DataFrame:
+def zone_enrich(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each study trip with its pickup borough."""
     raw = _raw(spark, root)
-    return join_dimension(_trips(raw), _zones(raw), "pu_location_id", "location_id")
+    return join_dimension(_trips(raw, window=window), _zones(raw), "pu_location_id", "location_id")
 
 
 # Marts --------------------------------------------------------------------
 
 
-def trips_by_year(spark: SparkSession, root: str) -> DataFrame:
+def trips_by_year(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Yellow trips per study year; written, then served from storage."""
     raw = _raw(spark, root)
-    return _publish_mart(spark, "trips_by_year", M.trips_by_year(pipeline.silver_yellow(raw), ordered=False))
+    return _publish_mart(spark, "trips_by_year", M.trips_by_year(pipeline.silver_yellow(raw, window), ordered=False))
 
 
-def trips_by_period(spark: SparkSession, root: str) -> DataFrame:
+def trips_by_period(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Monthly trips per mode; written, then served from storage."""
-    return _publish_mart(spark, "trips_by_period", M.trips_by_period(_trips(_raw(spark, root)), ordered=False))
+    trips = _trips(_raw(spark, root), window=window)
+    return _publish_mart(spark, "trips_by_period", M.trips_by_period(trips, ordered=False))
 
 
-def trips_by_hour(spark: SparkSession, root: str) -> DataFrame:
+def trips_by_hour(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Trips per hour of day and mode; written, then served from storage."""
-    return _publish_mart(spark, "trips_by_hour", M.trips_by_hour(_trips(_raw(spark, root)), ordered=False))
+    trips = _trips(_raw(spark, root), window=window)
+    return _publish_mart(spark, "trips_by_hour", M.trips_by_hour(trips, ordered=False))
 
 
-def trips_by_zone(spark: SparkSession, root: str) -> DataFrame:
+def trips_by_zone(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Pickups per borough and mode; written, then served from storage."""
     raw = _raw(spark, root)
-    return _publish_mart(spark, "trips_by_zone", M.trips_by_zone(_trips(raw), _zones(raw), ordered=False))
+    mart = M.trips_by_zone(_trips(raw, window=window), _zones(raw), ordered=False)
+    return _publish_mart(spark, "trips_by_zone", mart)
 
 
-def mode_share(spark: SparkSession, root: str) -> DataFrame:
+def mode_share(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each mode's share of its year's trips."""
-    return M.mode_share(_trips(_raw(spark, root)))
+    return M.mode_share(_trips(_raw(spark, root), window=window))
 
 
-def mode_shift_yoy(spark: SparkSession, root: str) -> DataFrame:
+def mode_shift_yoy(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Yearly trips, share and change per mode; written, then served from storage."""
-    return _publish_mart(spark, "mode_shift_yoy", M.mode_shift_yoy(_trips(_raw(spark, root)), ordered=False))
+    trips = _trips(_raw(spark, root), window=window)
+    return _publish_mart(spark, "mode_shift_yoy", M.mode_shift_yoy(trips, ordered=False))
 
 
-def hourly_zone_counts(spark: SparkSession, root: str) -> DataFrame:
+def hourly_zone_counts(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The shared pre-aggregate per year, month, hour, pickup zone and mode."""
-    return M.hourly_zone_counts(_trips(_raw(spark, root))).orderBy(*M.KEYS["hourly_zone_counts"])
+    return M.hourly_zone_counts(_trips(_raw(spark, root), window=window)).orderBy(*M.KEYS["hourly_zone_counts"])
 
 
-def marts_single_scan(spark: SparkSession, root: str) -> DataFrame:
+def marts_single_scan(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The four cross-mode marts from one pass over silver, stacked."""
     raw = _raw(spark, root)
-    return M.marts_single_scan(_trips(raw), _zones(raw))
+    return M.marts_single_scan(_trips(raw, window=window), _zones(raw))
 
 
-def mart_readback(spark: SparkSession, root: str) -> DataFrame:
+def mart_readback(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The stored monthly mart's first 20 rows in key order, read from storage."""
     path = fresh_location(spark, "trips_by_period")
-    mart = M.trips_by_period(_trips(_raw(spark, root)), ordered=False)
+    mart = M.trips_by_period(_trips(_raw(spark, root), window=window), ordered=False)
     write_table(mart, path)
     return read_back(spark, path, mart.schema).orderBy(*M.KEYS["trips_by_period"]).limit(20)
 
@@ -172,73 +187,74 @@ def mart_readback(spark: SparkSession, root: str) -> DataFrame:
 # Findings -----------------------------------------------------------------
 
 
-def monthly_average(spark: SparkSession, root: str) -> DataFrame:
+def monthly_average(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Trips per calendar month of the window, per year and mode."""
-    return findings.monthly_average(M.mode_shift_yoy(_trips(_raw(spark, root), ("pickup_datetime",)), ordered=False))
+    return findings.monthly_average(_yearly_shift(spark, root, window), window)
 
 
-def recovery_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
+def recovery_vs_baseline(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Monthly averages as a percent of the mode's 2019 baseline."""
-    return findings.recovery_vs_baseline(M.mode_shift_yoy(_trips(_raw(spark, root), ("pickup_datetime",)), ordered=False))
+    return findings.recovery_vs_baseline(_yearly_shift(spark, root, window), window)
 
 
-def share_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
+def share_vs_baseline(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Share change in points against the mode's 2019 share."""
-    return findings.share_vs_baseline(M.mode_shift_yoy(_trips(_raw(spark, root), ("pickup_datetime",)), ordered=False))
+    return findings.share_vs_baseline(_yearly_shift(spark, root, window), window)
 
 
-def borough_concentration(spark: SparkSession, root: str) -> DataFrame:
+def borough_concentration(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each borough's share of a mode's matched pickups."""
     raw = _raw(spark, root)
-    return findings.borough_concentration(M.trips_by_zone(_trips(raw), _zones(raw), ordered=False))
+    return findings.borough_concentration(M.trips_by_zone(_trips(raw, window=window), _zones(raw), ordered=False))
 
 
-def borough_mode_share(spark: SparkSession, root: str) -> DataFrame:
+def borough_mode_share(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each mode's share of a borough's matched pickups."""
     raw = _raw(spark, root)
-    return findings.borough_mode_share(M.trips_by_zone(_trips(raw), _zones(raw), ordered=False))
+    return findings.borough_mode_share(M.trips_by_zone(_trips(raw, window=window), _zones(raw), ordered=False))
 
 
-def peak_trough_hours(spark: SparkSession, root: str) -> DataFrame:
+def peak_trough_hours(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Busiest and quietest hour per mode."""
-    return findings.peak_trough_hours(M.trips_by_hour(_trips(_raw(spark, root), ("pickup_datetime",)), ordered=False))
+    return findings.peak_trough_hours(_hourly(spark, root, window))
 
 
-def hourly_dominance(spark: SparkSession, root: str) -> DataFrame:
+def hourly_dominance(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Rideshare trips per yellow trip, by hour."""
-    return findings.hourly_dominance(M.trips_by_hour(_trips(_raw(spark, root), ("pickup_datetime",)), ordered=False))
+    return findings.hourly_dominance(_hourly(spark, root, window))
 
 
-def borough_recovery(spark: SparkSession, root: str) -> DataFrame:
+def borough_recovery(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per borough and mode, latest-year monthly pickups against the baseline year."""
     raw = _raw(spark, root)
-    return findings.borough_recovery(_trips(raw), _zones(raw))
+    return findings.borough_recovery(_trips(raw, window=window), _zones(raw), window)
 
 
-def busiest_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+def busiest_pickup_zones(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The ten busiest pickup zones per mode and study year, with their share."""
-    return profiles.busiest_pickup_zones(_trips(_raw(spark, root)))
+    return profiles.busiest_pickup_zones(_trips(_raw(spark, root), window=window))
 
 
-def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+def weekday_hour_profile(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Study trips per weekday, hour and mode."""
-    return profiles.weekday_hour_profile(_trips(_raw(spark, root), ("pickup_datetime",)))
+    return profiles.weekday_hour_profile(_trips(_raw(spark, root), ("pickup_datetime",), window))
 
 
-def monthly_recovery_curve(spark: SparkSession, root: str) -> DataFrame:
+def monthly_recovery_curve(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each month's trips as a percent of the same month in the baseline year."""
-    by_period = M.trips_by_period(_trips(_raw(spark, root), ("pickup_datetime",)), ordered=False)
-    return profiles.monthly_recovery_curve(by_period)
+    by_period = M.trips_by_period(_trips(_raw(spark, root), ("pickup_datetime",), window), ordered=False)
+    return profiles.monthly_recovery_curve(by_period, window)
 
 
-def fare_per_mile_by_mode(spark: SparkSession, root: str) -> DataFrame:
+def fare_per_mile_by_mode(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Fares per mile per mode and year, over priced trips."""
-    return profiles.fare_per_mile_by_mode(_trips(_raw(spark, root), ("pickup_datetime", "trip_distance", "fare_amount")))
+    trips = _trips(_raw(spark, root), ("pickup_datetime", "trip_distance", "fare_amount"), window)
+    return profiles.fare_per_mile_by_mode(trips)
 
 
-def trip_duration_by_mode(spark: SparkSession, root: str) -> DataFrame:
+def trip_duration_by_mode(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Approximate median and 90th-percentile trip minutes per mode and year."""
-    return profiles.trip_duration_by_mode(_trips(_raw(spark, root), ("pickup_datetime", "dropoff_datetime")))
+    return profiles.trip_duration_by_mode(_trips(_raw(spark, root), ("pickup_datetime", "dropoff_datetime"), window))
 
 
 # Quality ------------------------------------------------------------------
@@ -260,14 +276,14 @@ def zone_lookup_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.zone_lookup_check(_raw(spark, root).zones)
 
 
-def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
+def raw_quality_report(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Raw rows failing each data-quality check, per feed."""
     raw = _raw(spark, root)
     feeds = {
         "yellow": (YELLOW, list(raw.yellow_vintages)),
         "rideshare": (RIDESHARE, list(raw.rideshare_vintages)),
     }
-    return quality.raw_quality_report(feeds, _zones(raw))
+    return quality.raw_quality_report(feeds, _zones(raw), window)
 
 
 def misfiled_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -280,16 +296,16 @@ def misfiled_trips(spark: SparkSession, root: str) -> DataFrame:
     return quality.misfiled_trips(files)
 
 
-def unmatched_locations(spark: SparkSession, root: str) -> DataFrame:
+def unmatched_locations(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Study trips per mode and zone id that the borough mart cannot place."""
     raw = _raw(spark, root)
-    return quality.unmatched_locations(_trips(raw), _zones(raw))
+    return quality.unmatched_locations(_trips(raw, window=window), _zones(raw))
 
 
-def mart_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+def mart_consistency_check(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Do the marts, as the build rolls them up, add up to the silver trips?"""
     raw = _raw(spark, root)
-    trips = _trips(raw)
+    trips = _trips(raw, window=window)
     zones = _zones(raw)
     counts = materialize(M.hourly_zone_counts(trips))
     built = M.marts_from_counts(counts, zones, ordered=False)
@@ -300,38 +316,40 @@ def mart_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 # Build and layout ---------------------------------------------------------
 
 
-def full_build_audit(spark: SparkSession, root: str) -> DataFrame:
+def full_build_audit(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Run the whole build; one row per written table with its read-back row count.
 
     Elapsed seconds per table are printed beside the rows.
     """
-    report = pipeline.full_build(spark, _raw(spark, root), fresh_location(spark, "build"))
+    report = pipeline.full_build(spark, _raw(spark, root), fresh_location(spark, "build"), window)
     for table in pipeline.BUILD_ORDER:
         print(f"{table}: {report.row_counts[table]} rows, {report.seconds[table]:.2f} s")
     return report.as_frame(spark)
 
 
-def sink_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+def sink_roundtrip(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Silver yellow written twice to one place; the read-back holds it once."""
     path = fresh_location(spark, "silver-yellow")
-    df = pipeline.silver_yellow(_raw(spark, root))
+    df = pipeline.silver_yellow(_raw(spark, root), window)
     write_table(df, path)
     write_table(df, path)
     return read_back(spark, path, df.schema)
 
 
-def sink_partitioned(spark: SparkSession, root: str) -> DataFrame:
+def sink_partitioned(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Silver yellow stored by pickup year; only the 2020 partition is read back."""
     path = fresh_location(spark, "silver-yellow-by-year")
-    df = pipeline.silver_yellow(_raw(spark, root))
+    df = pipeline.silver_yellow(_raw(spark, root), window)
     write_table(df.withColumn("pickup_year", F.year("pickup_datetime")), path, partition_by=("pickup_year",))
     stored = read_back(spark, path)
     return stored.filter(F.col("pickup_year") == 2020).withColumn("pickup_year", F.col("pickup_year").cast("int"))
 
 
-def sink_rebalanced(spark: SparkSession, root: str, files: int = REBALANCED_FILES) -> DataFrame:
+def sink_rebalanced(
+    spark: SparkSession, root: str, files: int = REBALANCED_FILES, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Silver rideshare written as ``files`` files of about equal row counts, read back."""
     path = fresh_location(spark, "silver-rideshare-rebalanced")
-    df = pipeline.silver_rideshare(_raw(spark, root))
+    df = pipeline.silver_rideshare(_raw(spark, root), window)
     write_table(df, path, files=files)
     return read_back(spark, path, df.schema)
