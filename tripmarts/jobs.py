@@ -11,8 +11,6 @@ earlier copy, and return what they read back from storage.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +24,6 @@ from tripmarts.sources.feeds import RIDESHARE, YELLOW
 from tripmarts.sources.sinks import fresh_location, materialize, publish, read_back, write_table
 from tripmarts.sources.tables import RawTables, zone_dimension
 
-log = logging.getLogger(__name__)
-
 # Output files of a rebalanced silver write.
 REBALANCED_FILES = 8
 
@@ -98,20 +94,20 @@ def study_window(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_W
 
 
 def silver_yellow(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Build silver yellow, write it, log its audit count, return the stored rows."""
+    """Build silver yellow, write it, print its audit count, return the stored rows."""
     path = fresh_location(spark, "silver-yellow")
     df = pipeline.silver_yellow(_raw(spark, root), window)
     n = pipeline.build_table(df, path)
-    log.info("silver yellow written: %d rows", n)
+    print(f"silver yellow written: {n} rows")
     return read_back(spark, path, df.schema)
 
 
 def silver_rideshare(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Build silver rideshare, write it, log its audit count, return the stored rows."""
+    """Build silver rideshare, write it, print its audit count, return the stored rows."""
     path = fresh_location(spark, "silver-rideshare")
     df = pipeline.silver_rideshare(_raw(spark, root), window)
     n = pipeline.build_table(df, path)
-    log.info("silver rideshare written: %d rows", n)
+    print(f"silver rideshare written: {n} rows")
     return read_back(spark, path, df.schema)
 
 
