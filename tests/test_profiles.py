@@ -1,18 +1,21 @@
-"""Approximate trip durations against an exact brute-force quantile."""
+"""Trip duration quantiles against a brute-force nearest-rank computation."""
 
 from __future__ import annotations
 
 import math
 
+import pytest
+
 from tests.conftest import duck
 from tripmarts import jobs
 from tripmarts.plans import profiles
 
 
-def test_duration_quantiles_are_within_the_rank_error(spark, sf001):
-    got = {(r.year, r.mode): r for r in jobs.trip_duration_by_mode(spark, sf001).collect()}
-    con = duck(sf001)
-    rows = con.execute(
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_duration_quantiles_are_exact_nearest_ranks(spark, request, dataset):
+    root = request.getfixturevalue(dataset)
+    got = {(r.year, r.mode): r for r in jobs.trip_duration_by_mode(spark, root).collect()}
+    rows = duck(root).execute(
         """
         WITH t AS (
             SELECT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d, 'yellow' AS mode FROM yellow_trips_old
@@ -33,8 +36,13 @@ def test_duration_quantiles_are_within_the_rank_error(spark, sf001):
         n = len(values)
         assert got[key].timed_trips == n
         for q, minutes in zip(profiles.DURATION_QUANTILES, (got[key].median_minutes, got[key].p90_minutes)):
-            target = q * n
-            slack = n / profiles.QUANTILE_ACCURACY + 1
-            lo = values[max(0, math.floor(target - slack) - 1)]
-            hi = values[min(n - 1, math.ceil(target + slack))]
-            assert lo / 60 - 0.01 <= minutes <= hi / 60 + 0.01, (key, q, minutes, lo, hi)
+            rank = math.ceil(round(q * n, 9))
+            assert minutes == round(values[rank - 1] / 60.0, 2), (key, q)
+
+
+def test_rank_uses_integer_arithmetic(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(n,) for n in (1, 2, 10, 70, 71, 1000)], "n bigint")
+    got = [r[0] for r in df.select(profiles._rank_at(0.9, F.col("n"))).collect()]
+    assert got == [math.ceil(9 * n / 10) for n in (1, 2, 10, 70, 71, 1000)]

@@ -50,6 +50,7 @@ CASES = {
     "weekday_hour_profile": "weekday_hour_profile",
     "monthly_recovery_curve": "monthly_recovery_curve",
     "fare_per_mile_by_mode": "fare_per_mile_by_mode",
+    "trip_duration_by_mode": "trip_duration_by_mode",
     "table_profile": "table_profile_rideshare",
     "vintage_schema_diff": "vintage_schema_diff",
 }

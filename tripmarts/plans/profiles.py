@@ -6,6 +6,8 @@ shuffle), with windows applied only to the aggregate.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,8 @@ from tripmarts.operators.relational import count_by
 
 # Zones listed per mode and year in the busiest-zones report.
 TOP_ZONES = 10
-# Quantiles of trip duration, and the accuracy of their approximation.
+# Quantiles of trip duration reported (median and 90th percentile).
 DURATION_QUANTILES = (0.5, 0.9)
-QUANTILE_ACCURACY = 10_000
 
 
 def busiest_pickup_zones(trips: DataFrame, k: int = TOP_ZONES) -> DataFrame:
@@ -91,24 +92,37 @@ def fare_per_mile_by_mode(trips: DataFrame) -> DataFrame:
     ).orderBy("year", "mode")
 
 
-def trip_duration_by_mode(trips: DataFrame) -> DataFrame:
+def _rank_at(q: float, total: F.Column) -> F.Column:
+    """Nearest rank ``ceil(q * total)`` in integer arithmetic (q as a fraction)."""
+    frac = Fraction(q).limit_denominator(10_000)
+    return ((total * frac.numerator + (frac.denominator - 1)) / frac.denominator).cast("bigint")
+
+
+def trip_duration_by_mode(trips: DataFrame, quantiles: tuple[float, ...] = DURATION_QUANTILES) -> DataFrame:
     """``year, mode, timed_trips, median_minutes, p90_minutes`` over trips whose dropoff follows pickup.
 
-    Quantiles are approximate (``percentile_approx``, relative rank error
-    about 1 / 10,000), computed with a mergeable sketch per task, so no
-    group is ever gathered into one place.
+    Exact nearest-rank quantiles: the smallest duration whose running count
+    reaches ``ceil(q * n)``.  Trips are first counted per (year, mode,
+    duration in seconds), a partially aggregated histogram whose size is
+    bounded by the number of distinct durations, not by the trip count, so
+    even a group holding most trips never sends its rows to one task; the
+    running sums then run over that histogram.
     """
     seconds = F.expr("timestampdiff(SECOND, pickup_datetime, dropoff_datetime)")
-    timed = trips.filter(F.col("dropoff_datetime") > F.col("pickup_datetime")).withColumn("seconds", seconds)
-    q = F.percentile_approx("seconds", list(DURATION_QUANTILES), QUANTILE_ACCURACY)
-    out = timed.groupBy(pickup_year("pickup_datetime").alias("year"), "mode").agg(
-        F.count(F.lit(1)).alias("timed_trips"), q.alias("q")
-    )
+    timed = trips.filter(F.col("dropoff_datetime") > F.col("pickup_datetime"))
+    hist = count_by(timed, pickup_year("pickup_datetime").alias("year"), "mode", seconds.alias("seconds"))
+    group = Window.partitionBy("year", "mode")
+    running = F.sum("count").over(group.orderBy("seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = hist.withColumn("cum", running).withColumn("total", F.sum("count").over(group))
+    picks = [
+        F.min(F.when(F.col("cum") >= _rank_at(q, F.col("total")), F.col("seconds"))).alias(f"q{i}")
+        for i, q in enumerate(quantiles)
+    ]
+    out = cum.groupBy("year", "mode").agg(F.max("total").cast("bigint").alias("timed_trips"), *picks)
     return out.select(
         "year",
         "mode",
         "timed_trips",
-        F.round(F.col("q")[0] / 60.0, 2).alias("median_minutes"),
-        F.round(F.col("q")[1] / 60.0, 2).alias("p90_minutes"),
+        F.round(F.col("q0") / 60.0, 2).alias("median_minutes"),
+        F.round(F.col("q1") / 60.0, 2).alias("p90_minutes"),
     ).orderBy("year", "mode")
-
