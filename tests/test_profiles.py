@@ -22,7 +22,7 @@ def test_duration_quantiles_are_exact_nearest_ranks(spark, request, dataset):
             UNION ALL SELECT tpep_pickup_datetime, tpep_dropoff_datetime, 'yellow' FROM yellow_trips_new
             UNION ALL SELECT pickup_datetime, dropoff_datetime, 'rideshare' FROM rideshare_trips
         )
-        SELECT CAST(year(p) AS INTEGER), mode, date_diff('second', p, d)
+        SELECT CAST(year(p) AS INTEGER), mode, date_diff('microsecond', p, d) // 1000000
         FROM t
         WHERE year(p) IN (2019, 2020, 2025) AND p >= TIMESTAMP '2019-02-01 00:00:00' AND d > p
         """

@@ -64,3 +64,22 @@ def test_jobs_take_another_window(spark, sf001):
     assert got == [(2020, default[2020])]
     months = {r.year: r.months for r in jobs.monthly_average(spark, sf001, only_2020).collect()}
     assert months == {2020: 12}
+
+
+def test_wall_clock_seconds_ignore_daylight_saving(spark):
+    from tripmarts.functions.calendar import wall_clock_seconds
+
+    pairs = [
+        ("2019-03-10 02:49:23", "2019-03-10 03:07:41", 1098),
+        ("2019-03-10 01:50:00", "2019-03-10 03:10:00", 4800),
+        ("2019-11-03 01:10:00", "2019-11-03 01:50:00", 2400),
+        ("2019-12-31 23:59:59.900000", "2020-01-01 00:00:01.100000", 1),
+        ("2020-01-01 00:00:01.100000", "2019-12-31 23:59:59.900000", -1),
+        ("2019-02-01 00:00:00", "2058-02-01 00:00:00", 1230768000),
+    ]
+    df = spark.createDataFrame([(a, b) for a, b, _ in pairs], "a string, b string").select(
+        F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b")
+    )
+    got = [r[0] for r in df.select(wall_clock_seconds("a", "b")).collect()]
+    assert got == [want for _, _, want in pairs]
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"

@@ -128,3 +128,22 @@ def pickup_month(ts: Column | str) -> Column:
 def pickup_hour(ts: Column | str) -> Column:
     """Hour of day of a wall-clock time; no zone shift on DST change days."""
     return F.hour(ts)
+
+
+def _micros_of_day(c: Column) -> Column:
+    whole = (F.hour(c) * 3600 + F.minute(c) * 60).cast("bigint") * 1_000_000
+    return whole + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
+def wall_clock_seconds(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` on the wall clock, truncated toward zero.
+
+    Built from calendar days and time of day only, so no session time zone
+    takes part: a trip across a daylight-saving change lasts what its two
+    wall-clock readings say.
+    """
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("bigint")
+    micros = days * 86_400_000_000 + _micros_of_day(e) - _micros_of_day(s)
+    return ((micros - micros % 1_000_000) / 1_000_000).cast("bigint")

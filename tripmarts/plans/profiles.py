@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow, pickup_hour, pickup_year
+from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow, pickup_hour, pickup_year, wall_clock_seconds
 from tripmarts.functions.ratios import percent
 from tripmarts.operators.relational import count_by
 
@@ -101,14 +101,14 @@ def _rank_at(q: float, total: F.Column) -> F.Column:
 def trip_duration_by_mode(trips: DataFrame, quantiles: tuple[float, ...] = DURATION_QUANTILES) -> DataFrame:
     """``year, mode, timed_trips, median_minutes, p90_minutes`` over trips whose dropoff follows pickup.
 
-    Exact nearest-rank quantiles: the smallest duration whose running count
-    reaches ``ceil(q * n)``.  Trips are first counted per (year, mode,
+    Exact nearest-rank quantiles: the smallest duration (wall-clock seconds,
+    truncated) whose running count reaches ``ceil(q * n)``.  Trips are first counted per (year, mode,
     duration in seconds), a partially aggregated histogram whose size is
     bounded by the number of distinct durations, not by the trip count, so
     even a group holding most trips never sends its rows to one task; the
     running sums then run over that histogram.
     """
-    seconds = F.expr("timestampdiff(SECOND, pickup_datetime, dropoff_datetime)")
+    seconds = wall_clock_seconds("pickup_datetime", "dropoff_datetime")
     timed = trips.filter(F.col("dropoff_datetime") > F.col("pickup_datetime"))
     hist = count_by(timed, pickup_year("pickup_datetime").alias("year"), "mode", seconds.alias("seconds"))
     group = Window.partitionBy("year", "mode")

@@ -7,7 +7,7 @@ FROM (
            list_sort(list(seconds))[CAST((COUNT(*) * 9 + 9) // 10 AS BIGINT)] AS q90
     FROM (
         SELECT CAST(year(pickup_datetime) AS INTEGER) AS year, mode,
-               date_diff('second', pickup_datetime, dropoff_datetime) AS seconds
+               date_diff('microsecond', pickup_datetime, dropoff_datetime) // 1000000 AS seconds
         FROM (
             SELECT pickup_datetime, dropoff_datetime, 'yellow' AS mode FROM silver_yellow
             UNION ALL
