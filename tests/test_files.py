@@ -148,3 +148,28 @@ def test_casts_are_strict_even_without_ansi(spark):
         assert [r[0] for r in ok.select(strict_cast(F.col("LocationID"), "int", "LocationID")).collect()] == [7, None]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", saved)
+
+
+def test_delivery_layout_reads_years_apart_and_names_files(spark):
+    from tripmarts.plans import quality
+    from tripmarts.sources.tables import RawTables
+
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    _yellow_file(folder, "yellow_tripdata_2019-03.parquet", [dt.datetime(2019, 3, 1), dt.datetime(2019, 2, 28)], pa.float64())
+    _yellow_file(folder, "yellow_tripdata_2025-01.parquet", [dt.datetime(2025, 1, 2)], pa.int64(), extra=True)
+    _rideshare_file(folder, "fhvhv_tripdata_2019-02.parquet", [dt.datetime(2019, 2, 3)])
+    with open(os.path.join(folder, "taxi_zone_lookup.csv"), "w") as fh:
+        fh.write("LocationID,Borough,Zone,service_zone\n7,Queens,Somewhere,Boro Zone\n")
+    raw = RawTables.from_deliveries(spark, folder)
+    assert sorted(raw.trip_tables) == ["fhvhv_tripdata_2019", "yellow_tripdata_2019", "yellow_tripdata_2025"]
+    assert pipeline_silver_count(raw) == 4
+    got = {r.source_file: (r.rows, r.outside_month) for r in quality.misfiled_trips(
+        {"yellow": [(df, "tpep_pickup_datetime") for df in raw.yellow_vintages]}
+    ).collect()}
+    assert got == {"yellow_tripdata_2019-03.parquet": (2, 1), "yellow_tripdata_2025-01.parquet": (1, 0)}
+
+
+def pipeline_silver_count(raw):
+    from tripmarts.plans import pipeline
+
+    return pipeline.silver_yellow(raw).count() + pipeline.silver_rideshare(raw).count()

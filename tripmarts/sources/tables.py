@@ -46,14 +46,54 @@ class RawTables:
         *,
         spark: SparkSession | None = None,
         root: str | None = None,
+        names: dict[str, DataFrame] | None = None,
     ):
         self._spark, self._root = spark, root
         self._yellow, self._rideshare, self._zones = yellow_vintages, rideshare_vintages, zones
+        self._names = names
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "RawTables":
+        """The table layout: one Parquet table per feed vintage under ``root``."""
         return cls(spark=spark, root=root)
 
+    @classmethod
+    def from_deliveries(
+        cls,
+        spark: SparkSession,
+        root: str,
+        years: tuple[int, ...] | None = None,
+        zones_csv: str | None = None,
+    ) -> "RawTables":
+        """The delivery layout: monthly files ``{feed}_tripdata_{YYYY}-{MM}.parquet`` plus the zone CSV.
+
+        Each delivery year is read on its own (schemas drift between years)
+        and ``source_file`` is taken from the file name.  ``years`` defaults to
+        every year delivered; years without files are skipped.
+        """
+        from tripmarts.sources.feeds import RIDESHARE as RIDESHARE_FEED
+        from tripmarts.sources.feeds import YELLOW as YELLOW_FEED
+        from tripmarts.sources.files import delivery_years, monthly_pattern, read_if_present
+
+        names: dict[str, DataFrame] = {}
+
+        def parts(prefix: str) -> tuple[DataFrame, ...]:
+            found = []
+            for y in years if years is not None else delivery_years(spark, root, prefix):
+                df = read_if_present(spark, monthly_pattern(root, prefix, y))
+                if df is not None:
+                    if "source_file" not in df.columns:
+                        df = df.withColumn("source_file", F.col("_metadata.file_name"))
+                    names[f"{prefix}_{y}"] = df
+                    found.append(df)
+            if not found:
+                raise FileNotFoundError(f"no {prefix} deliveries under {root}")
+            return tuple(found)
+
+        yellow, rideshare = parts(YELLOW_FEED.file_prefix), parts(RIDESHARE_FEED.file_prefix)
+        zones = read_zone_csv(spark, zones_csv or f"{root.rstrip('/')}/taxi_zone_lookup.csv")
+        return cls(yellow, rideshare, zones, names=names)
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self._spark, self._root, name)
 
@@ -80,7 +120,14 @@ class RawTables:
 
     @property
     def trip_tables(self) -> dict[str, DataFrame]:
-        """Each raw trip table under its own name, for per-table checks."""
+        """Each raw trip table under its own name, for per-table checks.
+
+        In the table layout these are the three landed tables; in the
+        delivery layout, one entry per feed and delivery year (for example
+        ``yellow_tripdata_2019``).
+        """
+        if self._names is not None:
+            return dict(self._names)
         return {
             YELLOW_OLD: self.yellow_vintages[0],
             YELLOW_NEW: self.yellow_vintages[1],
