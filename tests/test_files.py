@@ -79,8 +79,9 @@ def test_missing_months_are_skipped_and_files_count_under_their_names(spark):
     _rideshare_file(folder, "fhvhv_tripdata_2025-01.parquet", [dt.datetime(2025, 1, 1)] * 3)
     counts = files.rows_per_file(files.read_monthly_files(spark, folder, RIDESHARE.file_prefix, (2019, 2020, 2025)))
     assert [tuple(r) for r in counts.collect()] == [(2019, 2, 2), (2019, 3, 1), (2025, 1, 3)]
+    assert files.rows_per_file(files.read_monthly_files(spark, folder, RIDESHARE.file_prefix, (2021,))).count() == 0
     with pytest.raises(FileNotFoundError):
-        files.read_monthly_files(spark, folder, RIDESHARE.file_prefix, (2021,))
+        files.read_monthly_files(spark, folder, YELLOW.file_prefix, (2019,))
 
 
 def test_a_misfiled_row_counts_under_its_own_pickup(spark):

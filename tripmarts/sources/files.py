@@ -89,16 +89,20 @@ def read_monthly_files(
 ) -> DataFrame:
     """The delivered files of one feed for the given years and months.
 
-    Months that were never delivered are skipped, not an error; the read
-    fails only when the feed has no file at all in the selection.  Adds
-    ``file_year`` and ``file_month`` parsed from each row's file name.
+    Months that were never delivered are skipped, not an error.  The read
+    fails only when the feed has no file at all; a feed whose files all lie
+    outside the selection gives no rows.  Adds ``file_year`` and
+    ``file_month`` parsed from each row's file name.
     """
     years_alt = ",".join(f"{y:04d}" for y in years)
     months_alt = ",".join(f"{m:02d}" for m in months)
     name_filter = f"{prefix}_{{{years_alt}}}-{{{months_alt}}}.parquet"
     df = read_if_present(spark, root, pathGlobFilter=name_filter)
     if df is None:
-        raise FileNotFoundError(f"feed {prefix!r} has no file for {list(years)} under {root}")
+        any_file = read_if_present(spark, root, pathGlobFilter=f"{prefix}_*.parquet")
+        if any_file is None:
+            raise FileNotFoundError(f"feed {prefix!r} has no file under {root}")
+        df = any_file.filter(F.lit(False))
     name = F.col("_metadata.file_name")
     return df.withColumns(
         {
