@@ -122,3 +122,30 @@ def test_monthly_counts_keep_growing_with_late_rows(spark):
     _land_yellow(yellow_dir, "yellow_tripdata_2025-01.parquet", _days(2025, 1, 3, 1) + _days(2019, 2, 9, 2))
     assert run() == {(2019, 2, "yellow"): 6, (2019, 2, "rideshare"): 2, (2025, 1, "yellow"): 1}
     assert run() == {(2019, 2, "yellow"): 6, (2019, 2, "rideshare"): 2, (2025, 1, "yellow"): 1}
+
+
+def test_incremental_batch_survives_type_drift_between_years(spark):
+    landing = tempfile.mkdtemp(prefix="drift-landing-")
+    silver_dir = fresh_location(spark, "drift-silver")
+    manifest = fresh_location(spark, "drift-manifest")
+    _land_rideshare(landing, "fhvhv_tripdata_2025-02.parquet", _days(2025, 2, 1, 2))
+    n = 3
+    old = pa.table(
+        {
+            "pickup_datetime": pa.array(_days(2019, 5, 1, n), pa.timestamp("us")),
+            "dropoff_datetime": pa.array(_days(2019, 5, 1, n), pa.timestamp("us")),
+            "PULocationID": pa.array([5] * n, pa.int64()),
+            "DOLocationID": pa.array([6] * n, pa.int64()),
+            "trip_miles": pa.array([2] * n, pa.int64()),
+            "base_passenger_fare": pa.array([9.5] * n, pa.float64()),
+            "tips": pa.array([0] * n, pa.int64()),
+        }
+    )
+    pq.write_table(old, os.path.join(landing, "fhvhv_tripdata_2019-05.parquet"))
+    loaded = incremental.load_pending(spark, landing, silver_dir, manifest)
+    assert loaded == ["fhvhv_tripdata_2019-05.parquet", "fhvhv_tripdata_2025-02.parquet"]
+    rows = incremental.read_silver(spark, silver_dir, manifest)
+    assert dict(rows.dtypes)["trip_distance"] == "double"
+    got = rows.collect()
+    assert len(got) == 5
+    assert sorted(r.trip_distance for r in got if r.trip_distance is not None) == [2.0, 2.0, 2.0]

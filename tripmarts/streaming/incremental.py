@@ -20,6 +20,7 @@ Safety against re-deliveries and interruptions:
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Sequence
 
@@ -28,10 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow
-from tripmarts.operators.conform import conform, in_study_window
+from tripmarts.operators.conform import conform, in_study_window, stack
 from tripmarts.operators.relational import BROADCAST_ROW_LIMIT, join_dimension, row_limit_holds
 from tripmarts.sources.feeds import RIDESHARE, FeedSpec
-from tripmarts.sources.files import list_deliveries
+from tripmarts.sources.files import FILE_PERIOD_PATTERN, list_deliveries
 
 # One row per file load; ``modified`` is the file time in epoch microseconds.
 MANIFEST_SCHEMA = "source_file string, modified bigint, size bigint, batch_id bigint"
@@ -72,16 +73,23 @@ def write_files(
 ) -> None:
     """Conform the given files' rows and overwrite their partitions in silver.
 
-    ``files`` are ``(path, source_file, modified, size)`` tuples.  Each row
+    ``files`` are ``(path, source_file, modified, size)`` tuples.  Each
+    delivery year is read on its own and conformed before the years are
+    stacked, so schema drift between years cannot break a batch.  Each row
     carries its file name and the file version it was loaded from.
     """
     versions = spark.createDataFrame(
         [(name, modified, size) for _, name, modified, size in files],
         "version_file string, load_modified bigint, load_size bigint",
     )
-    raw = spark.read.parquet(*[p for p, _, _, _ in files])
-    rows = conform(raw.withColumn("__file", F.col("_metadata.file_name")), spec, keep=("__file",))
-    rows = in_study_window(rows, "pickup_datetime", window).withColumnRenamed("__file", "source_file")
+    by_year: dict[str, list[str]] = {}
+    for path, name, _, _ in files:
+        by_year.setdefault(_delivery_year(name), []).append(path)
+    parts = [
+        conform(spark.read.parquet(*paths).withColumn("__file", F.col("_metadata.file_name")), spec, keep=("__file",))
+        for _, paths in sorted(by_year.items())
+    ]
+    rows = in_study_window(stack(parts), "pickup_datetime", window).withColumnRenamed("__file", "source_file")
     stamped = join_dimension(rows, versions, "source_file", "version_file")
     (
         stamped.write.mode("overwrite")
@@ -91,6 +99,11 @@ def write_files(
     )
 
 
+def _delivery_year(name: str) -> str:
+    found = re.search(FILE_PERIOD_PATTERN, name)
+    return found.group(1) if found else ""
+
+
 def record_loads(
     spark: SparkSession, files: Sequence[tuple[str, str, object, int]], manifest_dir: str, batch_id: int
 ) -> None:
