@@ -40,9 +40,17 @@ def silver_stream(
     schema: StructType = RIDESHARE_RAW_SCHEMA,
     window: StudyWindow = DEFAULT_WINDOW,
     max_files_per_trigger: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
-    """Silver rows of a feed's landed files, as a streaming DataFrame."""
-    raw = landed_files(spark, landing_dir, schema, f"{spec.file_prefix}_*.parquet", max_files_per_trigger)
+    """Silver rows of a feed's landed files, as a streaming DataFrame.
+
+    The declared schema must match the physical types of every file the
+    stream picks up.  When a later delivery year changes a type, give each
+    schema vintage its own stream with ``pattern`` (for example
+    ``fhvhv_tripdata_2025-*.parquet``) and its own checkpoint.
+    """
+    name_filter = pattern or f"{spec.file_prefix}_*.parquet"
+    raw = landed_files(spark, landing_dir, schema, name_filter, max_files_per_trigger)
     return silver([raw], spec, window)
 
 
