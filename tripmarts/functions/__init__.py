@@ -9,7 +9,9 @@ from tripmarts.functions.calendar import (
     pickup_hour,
     pickup_month,
     pickup_year,
+    wall_clock_seconds,
 )
+from tripmarts.functions.casts import strict_cast
 from tripmarts.functions.ratios import difference, percent, ratio
 
 __all__ = [
@@ -24,4 +26,6 @@ __all__ = [
     "pickup_month",
     "pickup_year",
     "ratio",
+    "strict_cast",
+    "wall_clock_seconds",
 ]
