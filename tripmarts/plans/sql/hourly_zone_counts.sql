@@ -6,3 +6,4 @@ SELECT CAST(year(pickup_datetime) AS INTEGER) AS year,
        COUNT(*) AS count
 FROM study_trips
 GROUP BY 1, 2, 3, 4, 5
+ORDER BY 1, 2, 3, 4 NULLS FIRST, 5

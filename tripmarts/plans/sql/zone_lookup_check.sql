@@ -7,3 +7,4 @@ SELECT LocationID, Borough, Zone, service_zone, 'missing_borough' FROM zones WHE
 UNION ALL
 SELECT LocationID, Borough, Zone, service_zone, 'untrimmed_text' FROM zones
 WHERE starts_with(Borough, ' ') OR ends_with(Borough, ' ') OR starts_with(Zone, ' ') OR ends_with(Zone, ' ')
+ORDER BY 1, 5
