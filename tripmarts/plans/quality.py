@@ -112,8 +112,7 @@ def raw_quality_report(
             )
             stacked = part if stacked is None else stacked.unionByName(part)
     per_feed = stacked.groupBy("feed").agg(*[F.sum(k).cast("bigint").alias(k) for k in RAW_CHECKS])
-    labels = ", ".join(f"'{k}', `{k}`" for k in RAW_CHECKS)
-    long = per_feed.select("feed", F.expr(f"stack({len(RAW_CHECKS)}, {labels}) as (`check`, `rows`)"))
+    long = per_feed.unpivot("feed", list(RAW_CHECKS), "check", "rows")
     # Feeds with no rows at all still report every check as zero.
     grid = (
         zones.sparkSession.createDataFrame([(f, c) for f in feeds for c in RAW_CHECKS], "feed string, check string")
