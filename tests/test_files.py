@@ -174,3 +174,13 @@ def pipeline_silver_count(raw):
     from tripmarts.plans import pipeline
 
     return pipeline.silver_yellow(raw).count() + pipeline.silver_rideshare(raw).count()
+
+
+def test_one_group_per_file(spark):
+    folder = tempfile.mkdtemp(prefix="per-file-")
+    _yellow_file(folder, "yellow_tripdata_2019-03.parquet", [dt.datetime(2019, 3, 1)], pa.float64())
+    _yellow_file(folder, "yellow_tripdata_2019-04.parquet", [dt.datetime(2019, 4, 1)], pa.int64())
+    groups = files.file_groups(spark, folder, YELLOW.file_prefix)
+    assert len(groups) == 2
+    df = files.read_drift_safe(spark, groups, lambda d: conform(d, YELLOW))
+    assert sorted(r.passenger_count for r in df.collect()) == [1.0, 1.0]

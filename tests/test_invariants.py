@@ -60,3 +60,15 @@ def test_layouts_never_change_rows(spark, sf001):
     write_table(rideshare.withColumn("pickup_year", F.year("pickup_datetime")), by_year, partition_by=("pickup_year",))
     back = read_back(spark, by_year).drop("pickup_year").select(*rideshare.columns)
     assert sorted(map(tuple, back.collect()), key=repr) == want
+
+
+def test_rebuilding_into_the_same_place_gives_the_same_tables(spark, sf001):
+    raw = RawTables.load(spark, sf001)
+    root = fresh_location(spark, "rebuild")
+    first = pipeline.full_build(spark, raw, root)
+    marts_before = {t: sorted(map(tuple, read_back(spark, first.path(t)).collect()), key=repr) for t in pipeline.BUILD_ORDER[2:]}
+    second = pipeline.full_build(spark, raw, root)
+    assert second.row_counts == first.row_counts
+    for t, rows in marts_before.items():
+        assert sorted(map(tuple, read_back(spark, second.path(t)).collect()), key=repr) == rows
+    assert read_back(spark, second.path("yellow")).count() == first.row_counts["yellow"]

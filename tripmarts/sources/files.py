@@ -40,6 +40,11 @@ def year_groups(root: str, prefix: str, years: Sequence[int]) -> list[list[str]]
     return [[monthly_pattern(root, prefix, y)] for y in years]
 
 
+def file_groups(spark: SparkSession, root: str, prefix: str) -> list[list[str]]:
+    """The finest schema groups: one per delivered file (for feeds that drift within a year)."""
+    return [[r.path] for r in list_deliveries(spark, root, prefix).select("path").orderBy("path").collect()]
+
+
 def read_drift_safe(
     spark: SparkSession,
     groups: Sequence[Sequence[str]],
