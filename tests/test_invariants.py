@@ -72,3 +72,22 @@ def test_rebuilding_into_the_same_place_gives_the_same_tables(spark, sf001):
     for t, rows in marts_before.items():
         assert sorted(map(tuple, read_back(spark, second.path(t)).collect()), key=repr) == rows
     assert read_back(spark, second.path("yellow")).count() == first.row_counts["yellow"]
+
+
+def test_build_stops_at_the_failing_stage_and_reruns_cleanly(spark, sf001):
+    import os
+
+    import pytest
+
+    good = RawTables.load(spark, sf001)
+    # Made up for the test: a zone lookup whose id is not an integer.
+    bad_zones = spark.createDataFrame([("12a", "Queens")], "LocationID string, Borough string")
+    bad = RawTables(good.yellow_vintages, good.rideshare_vintages, bad_zones)
+    root = fresh_location(spark, "failing-build")
+    with pytest.raises(Exception):
+        pipeline.full_build(spark, bad, root)
+    written = {t for t in pipeline.BUILD_ORDER if os.path.exists(os.path.join(pipeline.table_location(root, t), "_SUCCESS"))}
+    assert written == {"yellow", "fhvhv", "trips_by_year", "trips_by_period", "trips_by_hour"}
+    rerun = pipeline.full_build(spark, good, root)
+    clean = pipeline.full_build(spark, good, fresh_location(spark, "clean-build"))
+    assert rerun.row_counts == clean.row_counts

@@ -132,6 +132,26 @@ def hourly_zone_counts(trips: DataFrame) -> DataFrame:
     )
 
 
+def period_from_counts(counts: DataFrame) -> DataFrame:
+    """``trips_by_period`` rolled up from ``hourly_zone_counts``."""
+    return sum_by(counts, "count", "year", "month", "mode")
+
+
+def hour_from_counts(counts: DataFrame) -> DataFrame:
+    """``trips_by_hour`` rolled up from ``hourly_zone_counts``."""
+    return sum_by(counts, "count", "hour", "mode")
+
+
+def zone_from_counts(counts: DataFrame, zones: DataFrame) -> DataFrame:
+    """``trips_by_zone`` rolled up from ``hourly_zone_counts`` and joined to boroughs."""
+    return boroughs_from_zone_counts(sum_by(counts, "count", "pu_location_id", "mode"), zones, ordered=False)
+
+
+def shift_from_counts(counts: DataFrame) -> DataFrame:
+    """``mode_shift_yoy`` rolled up from ``hourly_zone_counts``."""
+    return shift_from_yearly(sum_by(counts, "count", "year", "mode"), ordered=False)
+
+
 def marts_from_counts(counts: DataFrame, zones: DataFrame, *, ordered: bool = True) -> dict[str, DataFrame]:
     """The four cross-mode marts rolled up from ``hourly_zone_counts``.
 
@@ -139,12 +159,10 @@ def marts_from_counts(counts: DataFrame, zones: DataFrame, *, ordered: bool = Tr
     are computed from it, so the trip fact is scanned once.
     """
     marts = {
-        "trips_by_period": sum_by(counts, "count", "year", "month", "mode"),
-        "trips_by_hour": sum_by(counts, "count", "hour", "mode"),
-        "trips_by_zone": boroughs_from_zone_counts(
-            sum_by(counts, "count", "pu_location_id", "mode"), zones, ordered=False
-        ),
-        "mode_shift_yoy": shift_from_yearly(sum_by(counts, "count", "year", "mode"), ordered=False),
+        "trips_by_period": period_from_counts(counts),
+        "trips_by_hour": hour_from_counts(counts),
+        "trips_by_zone": zone_from_counts(counts, zones),
+        "mode_shift_yoy": shift_from_counts(counts),
     }
     if ordered:
         marts = {name: df.orderBy(*KEYS[name]) for name, df in marts.items()}

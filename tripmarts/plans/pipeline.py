@@ -125,8 +125,15 @@ def full_build(
     t0 = time.perf_counter()
     counts = materialize(M.hourly_zone_counts(trips))
     report.seconds["hourly_zone_counts"] = round(time.perf_counter() - t0, 3)
-    marts = M.marts_from_counts(counts, zones, ordered=False)
-    stage("trips_by_year", lambda p: build_table(M.yellow_years_from_counts(counts), p))
-    for name in ("trips_by_period", "trips_by_hour", "trips_by_zone", "mode_shift_yoy"):
-        stage(name, lambda p, name=name: build_table(marts[name], p))
+    # Each mart's plan is made inside its own stage, so a failure (a bad zone
+    # id, say) stops the build exactly there.
+    rollups = {
+        "trips_by_year": lambda: M.yellow_years_from_counts(counts),
+        "trips_by_period": lambda: M.period_from_counts(counts),
+        "trips_by_hour": lambda: M.hour_from_counts(counts),
+        "trips_by_zone": lambda: M.zone_from_counts(counts, zones),
+        "mode_shift_yoy": lambda: M.shift_from_counts(counts),
+    }
+    for name, make in rollups.items():
+        stage(name, lambda p, make=make: build_table(make(), p))
     return report
