@@ -82,5 +82,8 @@ def start_monthly_counts(
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
