@@ -149,3 +149,20 @@ def test_incremental_batch_survives_type_drift_between_years(spark):
     got = rows.collect()
     assert len(got) == 5
     assert sorted(r.trip_distance for r in got if r.trip_distance is not None) == [2.0, 2.0, 2.0]
+
+
+def test_silver_stream_keeps_polling_until_stopped(spark):
+    landing = tempfile.mkdtemp(prefix="poll-")
+    sink = fresh_location(spark, "poll-sink")
+    checkpoint = fresh_location(spark, "poll-ckpt")
+    query = silver_stream.start_silver_sink(
+        silver_stream.silver_stream(spark, landing), sink, checkpoint, available_now=False, processing_time="1 second"
+    )
+    try:
+        _land_rideshare(landing, "fhvhv_tripdata_2020-07.parquet", _days(2020, 7, 4, 2))
+        query.processAllAvailable()
+        _land_rideshare(landing, "fhvhv_tripdata_2020-08.parquet", _days(2020, 8, 4, 3))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_back(spark, sink).count() == 5
