@@ -166,3 +166,16 @@ def test_silver_stream_keeps_polling_until_stopped(spark):
     finally:
         query.stop()
     assert read_back(spark, sink).count() == 5
+
+
+def test_incremental_silver_is_empty_until_a_row_falls_in_the_window(spark):
+    landing = tempfile.mkdtemp(prefix="empty-landing-")
+    silver_dir = fresh_location(spark, "empty-silver")
+    manifest = fresh_location(spark, "empty-manifest")
+    _land_rideshare(landing, "fhvhv_tripdata_2021-06.parquet", _days(2021, 6, 1, 2))
+    assert incremental.load_pending(spark, landing, silver_dir, manifest) == ["fhvhv_tripdata_2021-06.parquet"]
+    empty = incremental.read_silver(spark, silver_dir, manifest)
+    assert empty.count() == 0 and empty.columns == RIDESHARE.silver_columns + ["source_file"]
+    _land_rideshare(landing, "fhvhv_tripdata_2020-06.parquet", _days(2020, 6, 1, 2))
+    incremental.load_pending(spark, landing, silver_dir, manifest)
+    assert incremental.read_silver(spark, silver_dir, manifest).count() == 2

@@ -32,7 +32,7 @@ from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow
 from tripmarts.operators.conform import conform, in_study_window, stack
 from tripmarts.operators.relational import BROADCAST_ROW_LIMIT, join_dimension, row_limit_holds
 from tripmarts.sources.feeds import RIDESHARE, FeedSpec
-from tripmarts.sources.files import FILE_PERIOD_PATTERN, list_deliveries
+from tripmarts.sources.files import FILE_PERIOD_PATTERN, list_deliveries, read_if_present
 
 # One row per file load; ``modified`` is the file time in epoch microseconds.
 MANIFEST_SCHEMA = "source_file string, modified bigint, size bigint, batch_id bigint"
@@ -133,8 +133,14 @@ def load_pending(
 
 
 def read_silver(spark: SparkSession, silver_dir: str, manifest_dir: str, spec: FeedSpec = RIDESHARE) -> DataFrame:
-    """Silver rows of each file's latest loaded version, with ``source_file``."""
-    stored = spark.read.parquet(silver_dir)
+    """Silver rows of each file's latest loaded version, with ``source_file``.
+
+    Empty (with the silver columns) while no loaded row lies in the window.
+    """
+    stored = read_if_present(spark, silver_dir)
+    if stored is None:
+        schema = ", ".join(f"{c.target} {c.dtype}" for c in spec.columns) + ", source_file string"
+        return spark.createDataFrame([], schema)
     latest = current_versions(read_manifest(spark, manifest_dir)).select(
         "source_file", F.col("modified").alias("load_modified"), F.col("size").alias("load_size")
     )
