@@ -3,6 +3,7 @@
     spark-submit --master yarn --py-files tripmarts.zip tripmarts/__main__.py full_build_audit /data/raw
     python -m tripmarts mode_shift_yoy /data/raw --show 50
     python -m tripmarts trips_by_zone /data/raw --out /data/exports/trips_by_zone
+    python -m tripmarts full_build_audit /data/deliveries --deliveries
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are whatever spark-submit or the
@@ -18,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tripmarts import jobs
+from tripmarts.sources.tables import RawTables
 
 
 def available_jobs() -> dict[str, object]:
@@ -35,6 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--out", help="write the result as Parquet here instead of printing it")
+    parser.add_argument(
+        "--deliveries",
+        action="store_true",
+        help="raw_root holds monthly delivery files and taxi_zone_lookup.csv instead of the raw tables",
+    )
     args = parser.parse_args(argv)
 
     found = available_jobs()
@@ -46,7 +53,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing raw_root")
 
     spark = SparkSession.builder.appName(f"tripmarts-{args.job}").getOrCreate()
-    result = found[args.job](spark, args.raw_root)
+    raw = RawTables.from_deliveries(spark, args.raw_root) if args.deliveries else args.raw_root
+    result = found[args.job](spark, raw)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
         print(f"{args.job}: written to {args.out}")

@@ -1,7 +1,8 @@
 """Ready-to-run jobs over a folder of raw tables.
 
 Each job takes a session and the raw root folder (holding ``yellow_trips_old``,
-``yellow_trips_new``, ``rideshare_trips`` and ``taxi_zones`` as Parquet) and
+``yellow_trips_new``, ``rideshare_trips`` and ``taxi_zones`` as Parquet), or an
+opened ``RawTables`` such as ``RawTables.from_deliveries(...)``, and
 returns a DataFrame; jobs over study trips also take the study ``window``
 (checkpoint years and cutoff), whose default is 2019, 2020 and 2025 from
 2019-02-01.  Jobs that store tables write them under a fresh folder
@@ -28,8 +29,9 @@ from tripmarts.sources.tables import RawTables, zone_dimension
 REBALANCED_FILES = 8
 
 
-def _raw(spark: SparkSession, root: str) -> RawTables:
-    return RawTables.load(spark, root)
+def _raw(spark: SparkSession, root: str | RawTables) -> RawTables:
+    """The raw inputs: a folder in the table layout, or already opened tables."""
+    return root if isinstance(root, RawTables) else RawTables.load(spark, root)
 
 
 def _trips(
@@ -58,9 +60,16 @@ def _publish_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 # First look ---------------------------------------------------------------
 
 
-def table_profile(spark: SparkSession, root: str, table: str = "rideshare_trips") -> DataFrame:
-    """Columns, types and row count of a raw table; prints five sample rows."""
-    df = read_back(spark, f"{root.rstrip('/')}/{table}.parquet")
+def table_profile(spark: SparkSession, root: str | RawTables, table: str = "rideshare_trips") -> DataFrame:
+    """Columns, types and row count of a raw table; prints five sample rows.
+
+    With opened tables, ``table`` names one of their trip tables; the default
+    falls back to the first rideshare vintage.
+    """
+    if isinstance(root, RawTables):
+        df = root.trip_tables.get(table, root.rideshare_vintages[0])
+    else:
+        df = read_back(spark, f"{root.rstrip('/')}/{table}.parquet")
     explore.table_sample(df, 5).show(truncate=False)
     return explore.table_profile(df)
 
