@@ -45,11 +45,11 @@ def _zones(raw: RawTables) -> DataFrame:
     return zone_dimension(raw.zones)
 
 
-def _yearly_shift(spark: SparkSession, root: str, window: StudyWindow) -> DataFrame:
+def _yearly_shift(spark: SparkSession, root: str | RawTables, window: StudyWindow) -> DataFrame:
     return M.mode_shift_yoy(_trips(_raw(spark, root), ("pickup_datetime",), window), ordered=False)
 
 
-def _hourly(spark: SparkSession, root: str, window: StudyWindow) -> DataFrame:
+def _hourly(spark: SparkSession, root: str | RawTables, window: StudyWindow) -> DataFrame:
     return M.trips_by_hour(_trips(_raw(spark, root), ("pickup_datetime",), window), ordered=False)
 
 
@@ -74,27 +74,29 @@ def table_profile(spark: SparkSession, root: str | RawTables, table: str = "ride
     return explore.table_profile(df)
 
 
-def trip_preview(spark: SparkSession, root: str) -> DataFrame:
+def trip_preview(spark: SparkSession, root: str | RawTables) -> DataFrame:
     """Ten raw yellow rows, four columns."""
     return explore.trip_preview(_raw(spark, root).yellow_vintages)
 
 
-def long_trips(spark: SparkSession, root: str) -> DataFrame:
+def long_trips(spark: SparkSession, root: str | RawTables) -> DataFrame:
     """Raw yellow trips over ten miles: distance and total charge."""
     return explore.long_trips(_raw(spark, root).yellow_vintages)
 
 
-def raw_study_year_counts(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def raw_study_year_counts(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Raw yellow trips per study year, January 2019 included."""
     return explore.raw_study_year_counts(_raw(spark, root).yellow_vintages, window=window)
 
 
-def raw_year_counts(spark: SparkSession, root: str) -> DataFrame:
+def raw_year_counts(spark: SparkSession, root: str | RawTables) -> DataFrame:
     """Raw yellow trips per pickup year, unfiltered."""
     return explore.raw_year_counts(_raw(spark, root).yellow_vintages)
 
 
-def study_window(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def study_window(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Raw old-vintage yellow rows whose pickup is in the study window."""
     return in_study_window(_raw(spark, root).yellow_vintages[0], YELLOW.pickup_column, window)
 
@@ -102,7 +104,7 @@ def study_window(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_W
 # Silver -------------------------------------------------------------------
 
 
-def silver_yellow(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def silver_yellow(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Build silver yellow, write it, print its audit count, return the stored rows."""
     path = fresh_location(spark, "silver-yellow")
     df = pipeline.silver_yellow(_raw(spark, root), window)
@@ -111,7 +113,7 @@ def silver_yellow(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_
     return read_back(spark, path, df.schema)
 
 
-def silver_rideshare(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def silver_rideshare(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Build silver rideshare, write it, print its audit count, return the stored rows."""
     path = fresh_location(spark, "silver-rideshare")
     df = pipeline.silver_rideshare(_raw(spark, root), window)
@@ -120,12 +122,12 @@ def silver_rideshare(spark: SparkSession, root: str, window: StudyWindow = DEFAU
     return read_back(spark, path, df.schema)
 
 
-def trips_with_mode(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def trips_with_mode(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The tagged trip fact: pickup time, pickup zone, mode."""
     return _trips(_raw(spark, root), window=window)
 
 
-def zone_enrich(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def zone_enrich(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each study trip with its pickup borough."""
     raw = _raw(spark, root)
     return join_dimension(_trips(raw, window=window), _zones(raw), "pu_location_id", "location_id")
@@ -134,54 +136,54 @@ def zone_enrich(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WI
 # Marts --------------------------------------------------------------------
 
 
-def trips_by_year(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def trips_by_year(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Yellow trips per study year; written, then served from storage."""
     raw = _raw(spark, root)
     return _publish_mart(spark, "trips_by_year", M.trips_by_year(pipeline.silver_yellow(raw, window), ordered=False))
 
 
-def trips_by_period(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def trips_by_period(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Monthly trips per mode; written, then served from storage."""
     trips = _trips(_raw(spark, root), window=window)
     return _publish_mart(spark, "trips_by_period", M.trips_by_period(trips, ordered=False))
 
 
-def trips_by_hour(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def trips_by_hour(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Trips per hour of day and mode; written, then served from storage."""
     trips = _trips(_raw(spark, root), window=window)
     return _publish_mart(spark, "trips_by_hour", M.trips_by_hour(trips, ordered=False))
 
 
-def trips_by_zone(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def trips_by_zone(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Pickups per borough and mode; written, then served from storage."""
     raw = _raw(spark, root)
     mart = M.trips_by_zone(_trips(raw, window=window), _zones(raw), ordered=False)
     return _publish_mart(spark, "trips_by_zone", mart)
 
 
-def mode_share(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def mode_share(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each mode's share of its year's trips."""
     return M.mode_share(_trips(_raw(spark, root), window=window))
 
 
-def mode_shift_yoy(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def mode_shift_yoy(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Yearly trips, share and change per mode; written, then served from storage."""
     trips = _trips(_raw(spark, root), window=window)
     return _publish_mart(spark, "mode_shift_yoy", M.mode_shift_yoy(trips, ordered=False))
 
 
-def hourly_zone_counts(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def hourly_zone_counts(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The shared pre-aggregate per year, month, hour, pickup zone and mode."""
     return M.hourly_zone_counts(_trips(_raw(spark, root), window=window)).orderBy(*M.KEYS["hourly_zone_counts"])
 
 
-def marts_single_scan(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def marts_single_scan(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The four cross-mode marts from one pass over silver, stacked."""
     raw = _raw(spark, root)
     return M.marts_single_scan(_trips(raw, window=window), _zones(raw))
 
 
-def mart_readback(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def mart_readback(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The stored monthly mart's first 20 rows in key order, read from storage."""
     path = fresh_location(spark, "trips_by_period")
     mart = M.trips_by_period(_trips(_raw(spark, root), window=window), ordered=False)
@@ -192,72 +194,80 @@ def mart_readback(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_
 # Findings -----------------------------------------------------------------
 
 
-def monthly_average(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def monthly_average(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Trips per calendar month of the window, per year and mode."""
     return findings.monthly_average(_yearly_shift(spark, root, window), window)
 
 
-def recovery_vs_baseline(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def recovery_vs_baseline(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Monthly averages as a percent of the mode's 2019 baseline."""
     return findings.recovery_vs_baseline(_yearly_shift(spark, root, window), window)
 
 
-def share_vs_baseline(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def share_vs_baseline(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Share change in points against the mode's 2019 share."""
     return findings.share_vs_baseline(_yearly_shift(spark, root, window), window)
 
 
-def borough_concentration(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def borough_concentration(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Each borough's share of a mode's matched pickups."""
     raw = _raw(spark, root)
     return findings.borough_concentration(M.trips_by_zone(_trips(raw, window=window), _zones(raw), ordered=False))
 
 
-def borough_mode_share(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def borough_mode_share(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each mode's share of a borough's matched pickups."""
     raw = _raw(spark, root)
     return findings.borough_mode_share(M.trips_by_zone(_trips(raw, window=window), _zones(raw), ordered=False))
 
 
-def peak_trough_hours(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def peak_trough_hours(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Busiest and quietest hour per mode."""
     return findings.peak_trough_hours(_hourly(spark, root, window))
 
 
-def hourly_dominance(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def hourly_dominance(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Rideshare trips per yellow trip, by hour."""
     return findings.hourly_dominance(_hourly(spark, root, window))
 
 
-def borough_recovery(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def borough_recovery(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per borough and mode, latest-year monthly pickups against the baseline year."""
     raw = _raw(spark, root)
     return findings.borough_recovery(_trips(raw, window=window), _zones(raw), window)
 
 
-def busiest_pickup_zones(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def busiest_pickup_zones(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The ten busiest pickup zones per mode and study year, with their share."""
     return profiles.busiest_pickup_zones(_trips(_raw(spark, root), window=window))
 
 
-def weekday_hour_profile(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def weekday_hour_profile(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Study trips per weekday, hour and mode."""
     return profiles.weekday_hour_profile(_trips(_raw(spark, root), ("pickup_datetime",), window))
 
 
-def monthly_recovery_curve(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def monthly_recovery_curve(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Each month's trips as a percent of the same month in the baseline year."""
     by_period = M.trips_by_period(_trips(_raw(spark, root), ("pickup_datetime",), window), ordered=False)
     return profiles.monthly_recovery_curve(by_period, window)
 
 
-def fare_per_mile_by_mode(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def fare_per_mile_by_mode(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Fares per mile per mode and year, over priced trips."""
     trips = _trips(_raw(spark, root), ("pickup_datetime", "trip_distance", "fare_amount"), window)
     return profiles.fare_per_mile_by_mode(trips)
 
 
-def trip_duration_by_mode(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def trip_duration_by_mode(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Approximate median and 90th-percentile trip minutes per mode and year."""
     return profiles.trip_duration_by_mode(_trips(_raw(spark, root), ("pickup_datetime", "dropoff_datetime"), window))
 
@@ -265,23 +275,23 @@ def trip_duration_by_mode(spark: SparkSession, root: str, window: StudyWindow =
 # Quality ------------------------------------------------------------------
 
 
-def vintage_schema_diff(spark: SparkSession, root: str) -> DataFrame:
+def vintage_schema_diff(spark: SparkSession, root: str | RawTables) -> DataFrame:
     """Columns whose type differs between the yellow vintages, or that one lacks."""
     old, new = _raw(spark, root).yellow_vintages
     return quality.vintage_schema_diff(spark, old, new)
 
 
-def duplicate_trip_groups(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_trip_groups(spark: SparkSession, root: str | RawTables) -> DataFrame:
     """Exact repeats per trip table and copy count."""
     return quality.duplicate_trip_groups(_raw(spark, root).trip_tables)
 
 
-def zone_lookup_check(spark: SparkSession, root: str) -> DataFrame:
+def zone_lookup_check(spark: SparkSession, root: str | RawTables) -> DataFrame:
     """Zone lookup rows with repeated ids, missing boroughs or untrimmed text."""
     return quality.zone_lookup_check(_raw(spark, root).zones)
 
 
-def raw_quality_report(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def raw_quality_report(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Raw rows failing each data-quality check, per feed."""
     raw = _raw(spark, root)
     feeds = {
@@ -291,7 +301,7 @@ def raw_quality_report(spark: SparkSession, root: str, window: StudyWindow = DEF
     return quality.raw_quality_report(feeds, _zones(raw), window)
 
 
-def misfiled_trips(spark: SparkSession, root: str) -> DataFrame:
+def misfiled_trips(spark: SparkSession, root: str | RawTables) -> DataFrame:
     """Rows per delivered file whose pickup lies outside the file's month."""
     raw = _raw(spark, root)
     files = {
@@ -301,13 +311,15 @@ def misfiled_trips(spark: SparkSession, root: str) -> DataFrame:
     return quality.misfiled_trips(files)
 
 
-def unmatched_locations(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def unmatched_locations(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Study trips per mode and zone id that the borough mart cannot place."""
     raw = _raw(spark, root)
     return quality.unmatched_locations(_trips(raw, window=window), _zones(raw))
 
 
-def mart_consistency_check(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def mart_consistency_check(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Do the marts, as the build rolls them up, add up to the silver trips?"""
     raw = _raw(spark, root)
     trips = _trips(raw, window=window)
@@ -321,7 +333,7 @@ def mart_consistency_check(spark: SparkSession, root: str, window: StudyWindow =
 # Build and layout ---------------------------------------------------------
 
 
-def full_build_audit(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def full_build_audit(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Run the whole build; one row per written table with its read-back row count.
 
     Elapsed seconds per table are printed beside the rows.
@@ -332,7 +344,7 @@ def full_build_audit(spark: SparkSession, root: str, window: StudyWindow = DEFAU
     return report.as_frame(spark)
 
 
-def sink_roundtrip(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def sink_roundtrip(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Silver yellow written twice to one place; the read-back holds it once."""
     path = fresh_location(spark, "silver-yellow")
     df = pipeline.silver_yellow(_raw(spark, root), window)
@@ -341,7 +353,7 @@ def sink_roundtrip(spark: SparkSession, root: str, window: StudyWindow = DEFAULT
     return read_back(spark, path, df.schema)
 
 
-def sink_partitioned(spark: SparkSession, root: str, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+def sink_partitioned(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Silver yellow stored by pickup year; only the 2020 partition is read back."""
     path = fresh_location(spark, "silver-yellow-by-year")
     df = pipeline.silver_yellow(_raw(spark, root), window)
@@ -351,7 +363,7 @@ def sink_partitioned(spark: SparkSession, root: str, window: StudyWindow = DEFAU
 
 
 def sink_rebalanced(
-    spark: SparkSession, root: str, files: int = REBALANCED_FILES, window: StudyWindow = DEFAULT_WINDOW
+    spark: SparkSession, root: str | RawTables, files: int = REBALANCED_FILES, window: StudyWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Silver rideshare written as ``files`` files of about equal row counts, read back."""
     path = fresh_location(spark, "silver-rideshare-rebalanced")
