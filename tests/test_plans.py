@@ -68,3 +68,11 @@ def test_partitioned_read_prunes_to_one_year(spark, raw):
     plan = plan_text(read_back(spark, path).filter(F.col("pickup_year") == 2020))
     assert "PartitionFilters: [isnotnull(pickup_year" in plan
     assert "(pickup_year" in plan and "= 2020)" in plan
+
+
+def test_silver_and_marts_run_inside_whole_stage_codegen(raw, trips):
+    for df in (pipeline.silver_yellow(raw), M.trips_by_hour(trips, ordered=False)):
+        df.collect()  # adaptive plans show their code-generation stages once final
+        plan = plan_text(df)
+        assert "[codegen id :" in plan
+        assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

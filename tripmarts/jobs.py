@@ -79,9 +79,9 @@ def trip_preview(spark: SparkSession, root: str | RawTables) -> DataFrame:
     return explore.trip_preview(_raw(spark, root).yellow_vintages)
 
 
-def long_trips(spark: SparkSession, root: str | RawTables) -> DataFrame:
-    """Raw yellow trips over ten miles: distance and total charge."""
-    return explore.long_trips(_raw(spark, root).yellow_vintages)
+def long_trips(spark: SparkSession, root: str | RawTables, min_miles: float = 10.0) -> DataFrame:
+    """Raw yellow trips over ``min_miles`` (ten by default): distance and total charge."""
+    return explore.long_trips(_raw(spark, root).yellow_vintages, min_miles)
 
 
 def raw_study_year_counts(
@@ -353,13 +353,15 @@ def sink_roundtrip(spark: SparkSession, root: str | RawTables, window: StudyWind
     return read_back(spark, path, df.schema)
 
 
-def sink_partitioned(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Silver yellow stored by pickup year; only the 2020 partition is read back."""
+def sink_partitioned(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW, year: int = 2020
+) -> DataFrame:
+    """Silver yellow stored by pickup year; only one year's partition (2020 by default) is read back."""
     path = fresh_location(spark, "silver-yellow-by-year")
     df = pipeline.silver_yellow(_raw(spark, root), window)
     write_table(df.withColumn("pickup_year", F.year("pickup_datetime")), path, partition_by=("pickup_year",))
     stored = read_back(spark, path)
-    return stored.filter(F.col("pickup_year") == 2020).withColumn("pickup_year", F.col("pickup_year").cast("int"))
+    return stored.filter(F.col("pickup_year") == year).withColumn("pickup_year", F.col("pickup_year").cast("int"))
 
 
 def sink_rebalanced(
