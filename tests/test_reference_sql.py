@@ -51,6 +51,8 @@ CASES = {
     "monthly_recovery_curve": "monthly_recovery_curve",
     "fare_per_mile_by_mode": "fare_per_mile_by_mode",
     "trip_duration_by_mode": "trip_duration_by_mode",
+    "borough_flows": "borough_flows",
+    "yellow_payment_mix": "yellow_payment_mix",
     "table_profile": "table_profile_rideshare",
     "vintage_schema_diff": "vintage_schema_diff",
 }

@@ -272,6 +272,22 @@ def trip_duration_by_mode(
     return profiles.trip_duration_by_mode(_trips(_raw(spark, root), ("pickup_datetime", "dropoff_datetime"), window))
 
 
+def borough_flows(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Study trips per pickup borough, dropoff borough and mode."""
+    raw = _raw(spark, root)
+    trips = _trips(raw, ("pickup_datetime", "pu_location_id", "do_location_id"), window)
+    return profiles.borough_flows(trips, _zones(raw))
+
+
+def yellow_payment_mix(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Each payment type's share of a study year's yellow trips."""
+    return profiles.yellow_payment_mix(pipeline.silver_yellow(_raw(spark, root), window))
+
+
 # Quality ------------------------------------------------------------------
 
 

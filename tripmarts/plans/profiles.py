@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow, pickup_hour, pickup_year, wall_clock_seconds
 from tripmarts.functions.ratios import percent
-from tripmarts.operators.relational import count_by
+from tripmarts.operators.relational import count_by, join_dimension, sum_by, with_share
 
 # Zones listed per mode and year in the busiest-zones report.
 TOP_ZONES = 10
@@ -126,3 +126,28 @@ def trip_duration_by_mode(trips: DataFrame, quantiles: tuple[float, ...] = DURAT
         F.round(F.col("q0") / 60.0, 2).alias("median_minutes"),
         F.round(F.col("q1") / 60.0, 2).alias("p90_minutes"),
     ).orderBy("year", "mode")
+
+
+def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """``pickup_borough, dropoff_borough, mode, count``: trips between boroughs.
+
+    Trips are counted per (pickup zone, dropoff zone, mode) first, so both
+    zone joins probe at most zones x zones x modes rows; each join broadcasts
+    the zone table behind its size check.  A trip whose pickup or dropoff
+    zone has no lookup row is left out; a zone listed twice counts twice, as
+    in the borough mart.
+    """
+    pairs = count_by(trips, "pu_location_id", "do_location_id", "mode")
+    picked = join_dimension(pairs, zones.withColumnRenamed("Borough", "pickup_borough"), "pu_location_id", "location_id")
+    dropped = join_dimension(
+        picked, zones.withColumnRenamed("Borough", "dropoff_borough"), "do_location_id", "location_id"
+    )
+    return sum_by(dropped, "count", "pickup_borough", "dropoff_borough", "mode").orderBy(
+        "pickup_borough", "dropoff_borough", "mode"
+    )
+
+
+def yellow_payment_mix(silver_yellow: DataFrame) -> DataFrame:
+    """``year, payment_type, count, pct``: each payment type's share of a year's yellow trips."""
+    per_type = count_by(silver_yellow, pickup_year("pickup_datetime").alias("year"), "payment_type")
+    return with_share(per_type, "count", ["year"], "pct").orderBy("year", "payment_type")
