@@ -53,6 +53,7 @@ CASES = {
     "trip_duration_by_mode": "trip_duration_by_mode",
     "borough_flows": "borough_flows",
     "yellow_payment_mix": "yellow_payment_mix",
+    "late_deliveries_by_month": "late_deliveries_by_month",
     "table_profile": "table_profile_rideshare",
     "vintage_schema_diff": "vintage_schema_diff",
 }

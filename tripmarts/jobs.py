@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow
 from tripmarts.operators.conform import in_study_window
+from tripmarts.operators.conform import silver as conform_silver
 from tripmarts.operators.relational import join_dimension
 from tripmarts.plans import explore, findings, profiles, quality
 from tripmarts.plans import marts as M
@@ -288,6 +289,18 @@ def yellow_payment_mix(
     return profiles.yellow_payment_mix(pipeline.silver_yellow(_raw(spark, root), window))
 
 
+def late_deliveries_by_month(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Study trips per pickup month and mode, and how many arrived in a later month's file."""
+    raw = _raw(spark, root)
+    silver = {
+        "yellow": conform_silver(list(raw.yellow_vintages), YELLOW, window, keep=("source_file",)),
+        "rideshare": conform_silver(list(raw.rideshare_vintages), RIDESHARE, window, keep=("source_file",)),
+    }
+    return profiles.late_deliveries_by_month(M.trips_with_mode(silver, ("pickup_datetime", "source_file")))
+
+
 # Quality ------------------------------------------------------------------
 
 

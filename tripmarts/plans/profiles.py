@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow, pickup_hour, pickup_year, wall_clock_seconds
 from tripmarts.functions.ratios import percent
 from tripmarts.operators.relational import count_by, join_dimension, sum_by, with_share
+from tripmarts.sources.files import FILE_PERIOD_PATTERN
 
 # Zones listed per mode and year in the busiest-zones report.
 TOP_ZONES = 10
@@ -151,3 +152,31 @@ def yellow_payment_mix(silver_yellow: DataFrame) -> DataFrame:
     """``year, payment_type, count, pct``: each payment type's share of a year's yellow trips."""
     per_type = count_by(silver_yellow, pickup_year("pickup_datetime").alias("year"), "payment_type")
     return with_share(per_type, "count", ["year"], "pct").orderBy("year", "payment_type")
+
+
+def late_deliveries_by_month(trips_with_files: DataFrame) -> DataFrame:
+    """``year, month, mode, trips, late_trips``: study trips per pickup month, and how many came late.
+
+    ``trips_with_files`` is the trip fact with each row's ``source_file``.
+    A trip is late when its delivery file's month (from the file name) is
+    after its own pickup month.  Rows are first counted per (pickup month,
+    mode, file), so the file name is parsed once per group.
+    """
+    per_file = count_by(
+        trips_with_files,
+        pickup_year("pickup_datetime").alias("year"),
+        F.month("pickup_datetime").alias("month"),
+        "mode",
+        "source_file",
+    )
+    fy = F.regexp_extract("source_file", FILE_PERIOD_PATTERN, 1).cast("int")
+    fm = F.regexp_extract("source_file", FILE_PERIOD_PATTERN, 2).cast("int")
+    late = (fy * 12 + fm) > (F.col("year") * 12 + F.col("month"))
+    return (
+        per_file.groupBy("year", "month", "mode")
+        .agg(
+            F.sum("count").cast("bigint").alias("trips"),
+            F.sum(F.when(late, F.col("count")).otherwise(0)).cast("bigint").alias("late_trips"),
+        )
+        .orderBy("year", "month", "mode")
+    )
