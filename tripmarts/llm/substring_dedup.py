@@ -119,15 +119,14 @@ def repeated_cells(docs: DataFrame, window: int, cells: int) -> np.ndarray:
     return gather_bitmap(merged.where("documents > 1").select("cell"), 2 * cells)
 
 
-_SCAN = (
-    "doc_id bigint, n_words bigint, whole_sha256 string, text binary, "
-    "starts array<int>, ones array<bigint>, twos array<int>"
-)
-_NONE = np.zeros(0, dtype=np.int64)
+def _starts(hashes: np.ndarray, window: int, cells: int, repeated: np.ndarray) -> np.ndarray:
+    """Where the windows begin that the sketch finds in two documents or more."""
+    one, other = _cells(_parts(hashes, window), cells)
+    return np.flatnonzero(marked(repeated, one) & marked(repeated, other))
 
 
-def _candidates(window: int, cells: int, repeated: np.ndarray):
-    """Word count and hash of every document, and its windows that seem to repeat."""
+def _scan(window: int, cells: int, repeated: np.ndarray):
+    """Word count and hash of each document, and its words if some of its windows seem to repeat."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -136,21 +135,31 @@ def _candidates(window: int, cells: int, repeated: np.ndarray):
                 for doc_id, text in zip(batch["doc_id"][low : low + 512], batch["text"][low : low + 512]):
                     words = text.split() if text else []
                     joined = b" ".join(words)
-                    start = one = two = _NONE
-                    if len(words) >= window:
-                        hashes = _word_hashes(words)
-                        cell, other = _cells(_parts(hashes, window), cells)
-                        start = np.flatnonzero(marked(repeated, cell) & marked(repeated, other))
-                        if len(start):
-                            one, two = (window_hashes(hashes, window, b)[start].view(np.int64) for b in _BASES)
-                    text = joined if len(start) else None
-                    digest = hashlib.sha256(joined).hexdigest()
-                    rows.append((doc_id, len(words), digest, text, start.astype(np.int32), one, two.astype(np.int32)))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_words", "whole_sha256", "text", "starts", "ones", "twos"])
+                    seen = len(words) >= window and len(_starts(_word_hashes(words), window, cells, repeated))
+                    rows.append((doc_id, len(words), hashlib.sha256(joined).hexdigest(), joined if seen else None))
+                yield pd.DataFrame(rows, columns=["doc_id", "n_words", "sha256", "words"])
 
     return scan
 
 
+def _windows(window: int, cells: int, repeated: np.ndarray):
+    """The windows that seem to repeat, each with the hash of all its words."""
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, doc_id, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "words"))):
+                hashes = _word_hashes(text.split())
+                start = _starts(hashes, window, cells, repeated)
+                one, two = (window_hashes(hashes, window, base)[start].view(np.int64) for base in _BASES)
+                same = np.ones(len(start), dtype=np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (one, two.astype(np.int32), same * doc_id, same * row, start.astype(np.int32))],
+                    ["one", "two", "doc_id", "row", "start"],
+                )
+
+    return list_windows
+
+
 def _cut(window: int):
     """Leave out the words that the given windows cover."""
 
@@ -159,6 +168,9 @@ def _cut(window: int):
         for texts, starts in batches:
             rows = []
             for text, begin in zip(texts, starts):
+                if begin is None:
+                    rows.append((0, None))
+                    continue
                 words = text.split(b" ")
                 edge = np.zeros(len(words) + 1, dtype=np.int64)
                 np.add.at(edge, begin, 1)
@@ -188,24 +200,34 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
     cells = min(MOST_CELLS, max(LEAST_CELLS, 1 << (size // 8).bit_length()))
     repeated = repeated_cells(texts, window, cells)
     scanned = materialize(
-        texts.mapInPandas(_candidates(window, cells, repeated), _SCAN).withColumn("row", F.monotonically_increasing_id())
+        texts.mapInPandas(_scan(window, cells, repeated), "doc_id bigint, n_words bigint, sha256 string, words binary")
+    )
+    # Equal texts are judged once, as the one with the smallest id.
+    different = materialize(
+        scanned.where("words is not null and doc_id is not null")
+        .groupBy("sha256")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words"))
+        .withColumn("row", F.monotonically_increasing_id())
+    )
+    windows = different.select("row", "doc_id", "words").mapInArrow(
+        _windows(window, cells, repeated), "one bigint, two int, doc_id bigint, row bigint, start int"
     )
-    windows = (
-        scanned.where("doc_id is not null")
-        .select("row", "doc_id", F.explode(F.arrays_zip("starts", "ones", "twos")).alias("w"))
-        .select("row", "doc_id", "w.starts", "w.ones", "w.twos")
+    first = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"))
+    later = windows.join(first, ["one", "two"]).where("doc_id > first")
+    covers = later.groupBy("row").agg(F.collect_list("start").alias("covers"))  # at most a document's words
+    cut = different.join(covers, "row", "left").select(
+        "sha256", F.col("doc_id").alias("first"), F.when(F.col("covers").isNotNull(), _cut(window)("words", "covers")).alias("cut")
     )
-    key = ["ones", "twos"]
-    first = windows.groupBy(*key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = windows.join(first.drop("last"), key).where("doc_id > first")
-    covers = later.groupBy("row").agg(F.collect_list("starts").alias("covers"))  # at most a document's words
-    touched = scanned.select("row", "text").join(covers, "row").select("row", _cut(window)("text", "covers").alias("cut"))
-    return scanned.select("row", "doc_id", "n_words", "whole_sha256").join(touched, "row", "left").select(
+    nothing = F.lit(0).cast("bigint")
+    copied = F.col("first") < F.col("doc_id")
+    own = F.col("first") == F.col("doc_id")
+    kept = F.when(copied, "").when(own, F.col("cut.kept"))
+    return scanned.drop("words").join(cut, "sha256", "left").select(
         "doc_id",
         "n_words",
-        F.coalesce("cut.n_removed", F.lit(0).cast("bigint")).alias("n_removed"),
-        F.col("cut.kept").alias("kept"),
-        F.coalesce(F.sha2(F.col("cut.kept").cast("binary"), 256), "whole_sha256").alias("kept_sha256"),
+        F.when(copied, F.col("n_words")).when(own, F.coalesce("cut.n_removed", nothing)).otherwise(nothing).alias("n_removed"),
+        kept.alias("kept"),
+        F.coalesce(F.sha2(kept.cast("binary"), 256), "sha256").alias("kept_sha256"),
     )
 
 
