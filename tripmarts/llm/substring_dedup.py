@@ -1,11 +1,12 @@
 """Remove long word sequences that an earlier document already has.
 
-Pass one counts, pass two decides.  A 50-word window can only repeat if its 25-word parts do, so
+Pass one counts, pass two decides.  A 50-word window can only repeat if its 34-word parts do, so
 each window is represented by the part with the lowest hash (neighbouring windows mostly share
 it), and each partition of documents sketches the parts it holds, once per document.  Adding the
 partitions' sketches gives a count-min sketch of the corpus.  It may overestimate how many
 documents hold a part, never underestimate.  The second pass takes only windows whose part seems to
-occur in two documents, and groups those exactly, by a 96-bit hash of all their words.
+occur in two documents, and groups those exactly, by a 64-bit hash of all their words (a chance of one in 10^5 that any two of 20 million differ
+unseen).
 
 The sketch grows with the corpus up to a fixed size.  Past that size it lets more windows through
 to the exact pass, and the result stays the same.
@@ -25,12 +26,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tripmarts.llm.bitmaps import gather_bitmap, marked
-from tripmarts.sources.sinks import materialize
+from tripmarts.sources.sinks import fresh_location, read_back, write_table
 
 WINDOW_WORDS = 50
 # Cells per row of the sketch: about one per 8 bytes of text, within these bounds (powers of two).
 LEAST_CELLS, MOST_CELLS = 1 << 16, 1 << 29
-_BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+_BASE = 0x9E3779B97F4A7C15
 
 
 @lru_cache(maxsize=4)
@@ -48,13 +49,13 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
-def window_hashes(words: np.ndarray, length: int, base: int = _BASES[0]) -> np.ndarray:
+def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of each run of ``length`` consecutive word hashes, in time independent of ``length``."""
     n = len(words) - length + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
     size = 1 << max(10, int(len(words)).bit_length())
-    up, down = _powers(base, size)
+    up, down = _powers(_BASE, size)
     sums = np.zeros(len(words) + 1, dtype=np.uint64)
     np.cumsum(words * up[: len(words)], out=sums[1:])
     return _mixed((sums[length:] - sums[:-length]) * down[:n])
@@ -75,8 +76,8 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def _parts(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For each window, the lowest hash among its parts of half its length."""
-    part = (window + 1) // 2
+    """For each window, the lowest hash among its parts of two thirds its length."""
+    part = (2 * window + 2) // 3
     return _lowest(window_hashes(hashes, part), window - part + 1)
 
 
@@ -150,11 +151,11 @@ def _windows(window: int, cells: int, repeated: np.ndarray):
             for row, doc_id, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "words"))):
                 hashes = _word_hashes(text.split())
                 start = _starts(hashes, window, cells, repeated)
-                one, two = (window_hashes(hashes, window, base)[start].view(np.int64) for base in _BASES)
+                words = window_hashes(hashes, window)[start].view(np.int64)
                 same = np.ones(len(start), dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (one, two.astype(np.int32), same * doc_id, same * row, start.astype(np.int32))],
-                    ["one", "two", "doc_id", "row", "start"],
+                    [pa.array(x) for x in (words, same * doc_id, same * row, start.astype(np.int32))],
+                    ["words", "doc_id", "row", "start"],
                 )
 
     return list_windows
@@ -183,6 +184,13 @@ def _cut(window: int):
     return cut
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as Parquet in the shared work folder, where texts take half the space of a checkpoint."""
+    path = fresh_location(df.sparkSession, name)
+    write_table(df, path)
+    return read_back(df.sparkSession, path, df.schema)
+
+
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per document, what is left once passages that an earlier document has are removed.
 
@@ -199,21 +207,23 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cells = min(MOST_CELLS, max(LEAST_CELLS, 1 << (size // 8).bit_length()))
     repeated = repeated_cells(texts, window, cells)
-    scanned = materialize(
-        texts.mapInPandas(_scan(window, cells, repeated), "doc_id bigint, n_words bigint, sha256 string, words binary")
+    scanned = _stored(
+        texts.mapInPandas(_scan(window, cells, repeated), "doc_id bigint, n_words bigint, sha256 string, words binary"),
+        "scanned-texts",
     )
     # Equal texts are judged once, as the one with the smallest id.
-    different = materialize(
+    different = _stored(
         scanned.where("words is not null and doc_id is not null")
         .groupBy("sha256")
         .agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words"))
-        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("row", F.monotonically_increasing_id()),
+        "different-texts",
     )
     windows = different.select("row", "doc_id", "words").mapInArrow(
-        _windows(window, cells, repeated), "one bigint, two int, doc_id bigint, row bigint, start int"
+        _windows(window, cells, repeated), "words bigint, doc_id bigint, row bigint, start int"
     )
-    first = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"))
-    later = windows.join(first, ["one", "two"]).where("doc_id > first")
+    first = windows.groupBy("words").agg(F.min("doc_id").alias("first"))
+    later = windows.join(first, "words").where("doc_id > first")
     covers = later.groupBy("row").agg(F.collect_list("start").alias("covers"))  # at most a document's words
     cut = different.join(covers, "row", "left").select(
         "sha256", F.col("doc_id").alias("first"), F.when(F.col("covers").isNotNull(), _cut(window)("words", "covers")).alias("cut")
