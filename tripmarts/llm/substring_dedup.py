@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from tripmarts.llm.bitmaps import gather_bitmap, marked
 from tripmarts.sources.sinks import fresh_location, read_back, write_table
@@ -130,6 +131,7 @@ def _scan(window: int, cells: int, repeated: np.ndarray):
     """Word count and hash of each document, and its words if some of its windows seem to repeat."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pack = ZstdCompressor().compress  # these words are stored and shuffled
         for batch in batches:
             for low in range(0, len(batch), 512):
                 rows = []
@@ -137,24 +139,26 @@ def _scan(window: int, cells: int, repeated: np.ndarray):
                     words = text.split() if text else []
                     joined = b" ".join(words)
                     seen = len(words) >= window and len(_starts(_word_hashes(words), window, cells, repeated))
-                    rows.append((doc_id, len(words), hashlib.sha256(joined).hexdigest(), joined if seen else None))
+                    rows.append((doc_id, len(words), hashlib.sha256(joined).hexdigest(), pack(joined) if seen else None))
                 yield pd.DataFrame(rows, columns=["doc_id", "n_words", "sha256", "words"])
 
     return scan
 
 
 def _windows(window: int, cells: int, repeated: np.ndarray):
-    """The windows that seem to repeat, each with the hash of all its words."""
+    """The different windows of a text that seem to repeat, each with the hash of all its words."""
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = ZstdDecompressor().decompress
         for batch in batches:
             for row, doc_id, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "words"))):
-                hashes = _word_hashes(text.split())
+                hashes = _word_hashes(unpack(text).split(b" "))
                 start = _starts(hashes, window, cells, repeated)
-                words = window_hashes(hashes, window)[start].view(np.int64)
+                words, once = np.unique(window_hashes(hashes, window)[start], return_index=True)
+                start = start[once]
                 same = np.ones(len(start), dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (words, same * doc_id, same * row, start.astype(np.int32))],
+                    [pa.array(x) for x in (words.view(np.int64), same * doc_id, same * row, start.astype(np.int32))],
                     ["words", "doc_id", "row", "start"],
                 )
 
@@ -162,20 +166,23 @@ def _windows(window: int, cells: int, repeated: np.ndarray):
 
 
 def _cut(window: int):
-    """Leave out the words that the given windows cover."""
+    """Leave out the words covered by the windows that start at the given places, or by equal ones."""
 
     @F.pandas_udf("n_removed bigint, kept string")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        unpack = ZstdDecompressor().decompress
         for texts, starts in batches:
             rows = []
             for text, begin in zip(texts, starts):
                 if begin is None:
                     rows.append((0, None))
                     continue
-                words = text.split(b" ")
+                words = unpack(text).split(b" ")
+                found = window_hashes(_word_hashes(words), window)
+                begin = np.flatnonzero(np.isin(found, found[begin]))
                 edge = np.zeros(len(words) + 1, dtype=np.int64)
                 np.add.at(edge, begin, 1)
-                np.add.at(edge, np.asarray(begin) + window, -1)
+                np.add.at(edge, begin + window, -1)
                 keep = np.cumsum(edge[:-1]) == 0
                 kept = b" ".join(w for w, k in zip(words, keep.tolist()) if k)
                 rows.append((len(words) - int(keep.sum()), kept.decode()))
