@@ -5,9 +5,9 @@ Each job takes a session and the raw root folder (holding ``yellow_trips_old``,
 opened ``RawTables`` such as ``RawTables.from_deliveries(...)``, and
 returns a DataFrame; jobs over study trips also take the study ``window``
 (checkpoint years and cutoff), whose default is 2019, 2020 and 2025 from
-2019-02-01.  Jobs that store tables write them under a fresh folder
-of the session's shared work root (``spark.checkpoint.dir``), replacing any
-earlier copy, and return what they read back from storage.
+2019-02-01.  Jobs that store tables keep them in one folder per table and raw root
+(``place``), under the session's shared work root (``spark.checkpoint.dir``).  They replace any
+earlier copy and return what they read back, so a rerun invalidates DataFrames returned earlier.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ from tripmarts.plans import explore, findings, profiles, quality
 from tripmarts.plans import marts as M
 from tripmarts.plans import pipeline
 from tripmarts.sources.feeds import RIDESHARE, YELLOW
-from tripmarts.sources.sinks import fresh_location, materialize, publish, read_back, write_table
+from tripmarts.sources.sinks import fixed_location, fresh_location, publish, read_back, write_table
 from tripmarts.sources.tables import RawTables, zone_dimension
 
-# Output files of a rebalanced silver write.
-REBALANCED_FILES = 8
+# A rebalanced silver write aims at this many rows per file, and at some files however small it is.
+ROWS_PER_FILE = 5_000_000
+LEAST_FILES = 8
 
 
 def _raw(spark: SparkSession, root: str | RawTables) -> RawTables:
@@ -35,6 +36,12 @@ def _raw(spark: SparkSession, root: str | RawTables) -> RawTables:
     return root if isinstance(root, RawTables) else RawTables.load(spark, root)
 
 
+def place(spark: SparkSession, root: str | RawTables, name: str) -> str:
+    """Where the jobs store table ``name`` built from ``root``; tables opened elsewhere get a new folder."""
+    source = root.root if isinstance(root, RawTables) else root.rstrip("/")
+    return fixed_location(spark, name, source) if source else fresh_location(spark, name)
+
+
 def _trips(
     raw: RawTables, cols: tuple[str, ...] = M.MART_COLUMNS, window: StudyWindow = DEFAULT_WINDOW
 ) -> DataFrame:
@@ -54,8 +61,8 @@ def _hourly(spark: SparkSession, root: str | RawTables, window: StudyWindow) ->
     return M.trips_by_hour(_trips(_raw(spark, root), ("pickup_datetime",), window), ordered=False)
 
 
-def _publish_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    return publish(df, fresh_location(spark, name), M.KEYS[name])
+def _publish_mart(spark: SparkSession, root: str | RawTables, name: str, df: DataFrame) -> DataFrame:
+    return publish(df, place(spark, root, name), M.KEYS[name])
 
 
 # First look ---------------------------------------------------------------
@@ -64,11 +71,17 @@ def _publish_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 def table_profile(spark: SparkSession, root: str | RawTables, table: str = "rideshare_trips") -> DataFrame:
     """Columns, types and row count of a raw table; prints five sample rows.
 
-    With opened tables, ``table`` names one of their trip tables; the default
-    falls back to the first rideshare vintage.
+    Opened tables also know their deliveries by name, such as ``yellow_tripdata_2019``.  An unknown name is an error.
     """
     if isinstance(root, RawTables):
-        df = root.trip_tables.get(table, root.rideshare_vintages[0])
+        known = root.trip_tables | {
+            "yellow_trips_old": root.yellow_vintages[0],
+            "yellow_trips_new": root.yellow_vintages[-1],
+            "rideshare_trips": root.rideshare_vintages[0],
+        }
+        if table not in known:
+            raise ValueError(f"no table {table!r}; there are {sorted(known)}")
+        df = known[table]
     else:
         df = read_back(spark, f"{root.rstrip('/')}/{table}.parquet")
     explore.table_sample(df, 5).show(truncate=False)
@@ -107,7 +120,7 @@ def study_window(spark: SparkSession, root: str | RawTables, window: StudyWindow
 
 def silver_yellow(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Build silver yellow, write it, print its audit count, return the stored rows."""
-    path = fresh_location(spark, "silver-yellow")
+    path = place(spark, root, "silver-yellow")
     df = pipeline.silver_yellow(_raw(spark, root), window)
     n = pipeline.build_table(df, path)
     print(f"silver yellow written: {n} rows")
@@ -116,7 +129,7 @@ def silver_yellow(spark: SparkSession, root: str | RawTables, window: StudyWindo
 
 def silver_rideshare(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Build silver rideshare, write it, print its audit count, return the stored rows."""
-    path = fresh_location(spark, "silver-rideshare")
+    path = place(spark, root, "silver-rideshare")
     df = pipeline.silver_rideshare(_raw(spark, root), window)
     n = pipeline.build_table(df, path)
     print(f"silver rideshare written: {n} rows")
@@ -140,26 +153,26 @@ def zone_enrich(spark: SparkSession, root: str | RawTables, window: StudyWindow
 def trips_by_year(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Yellow trips per study year; written, then served from storage."""
     raw = _raw(spark, root)
-    return _publish_mart(spark, "trips_by_year", M.trips_by_year(pipeline.silver_yellow(raw, window), ordered=False))
+    return _publish_mart(spark, root, "trips_by_year", M.trips_by_year(pipeline.silver_yellow(raw, window), ordered=False))
 
 
 def trips_by_period(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Monthly trips per mode; written, then served from storage."""
     trips = _trips(_raw(spark, root), window=window)
-    return _publish_mart(spark, "trips_by_period", M.trips_by_period(trips, ordered=False))
+    return _publish_mart(spark, root, "trips_by_period", M.trips_by_period(trips, ordered=False))
 
 
 def trips_by_hour(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Trips per hour of day and mode; written, then served from storage."""
     trips = _trips(_raw(spark, root), window=window)
-    return _publish_mart(spark, "trips_by_hour", M.trips_by_hour(trips, ordered=False))
+    return _publish_mart(spark, root, "trips_by_hour", M.trips_by_hour(trips, ordered=False))
 
 
 def trips_by_zone(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Pickups per borough and mode; written, then served from storage."""
     raw = _raw(spark, root)
     mart = M.trips_by_zone(_trips(raw, window=window), _zones(raw), ordered=False)
-    return _publish_mart(spark, "trips_by_zone", mart)
+    return _publish_mart(spark, root, "trips_by_zone", mart)
 
 
 def mode_share(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -170,7 +183,7 @@ def mode_share(spark: SparkSession, root: str | RawTables, window: StudyWindow =
 def mode_shift_yoy(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Yearly trips, share and change per mode; written, then served from storage."""
     trips = _trips(_raw(spark, root), window=window)
-    return _publish_mart(spark, "mode_shift_yoy", M.mode_shift_yoy(trips, ordered=False))
+    return _publish_mart(spark, root, "mode_shift_yoy", M.mode_shift_yoy(trips, ordered=False))
 
 
 def hourly_zone_counts(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -186,7 +199,7 @@ def marts_single_scan(spark: SparkSession, root: str | RawTables, window: StudyW
 
 def mart_readback(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """The stored monthly mart's first 20 rows in key order, read from storage."""
-    path = fresh_location(spark, "trips_by_period")
+    path = place(spark, root, "trips_by_period")
     mart = M.trips_by_period(_trips(_raw(spark, root), window=window), ordered=False)
     write_table(mart, path)
     return read_back(spark, path, mart.schema).orderBy(*M.KEYS["trips_by_period"]).limit(20)
@@ -305,9 +318,9 @@ def late_deliveries_by_month(
 
 
 def vintage_schema_diff(spark: SparkSession, root: str | RawTables) -> DataFrame:
-    """Columns whose type differs between the yellow vintages, or that one lacks."""
-    old, new = _raw(spark, root).yellow_vintages
-    return quality.vintage_schema_diff(spark, old, new)
+    """Columns whose type differs between the first and the last yellow vintage, or that one lacks."""
+    vintages = _raw(spark, root).yellow_vintages
+    return quality.vintage_schema_diff(spark, vintages[0], vintages[-1])
 
 
 def duplicate_trip_groups(spark: SparkSession, root: str | RawTables) -> DataFrame:
@@ -349,14 +362,17 @@ def unmatched_locations(spark: SparkSession, root: str | RawTables, window: Stud
 def mart_consistency_check(
     spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Do the marts, as the build rolls them up, add up to the silver trips?"""
+    """Build and store all tables, then check the stored marts against the stored silver."""
     raw = _raw(spark, root)
-    trips = _trips(raw, window=window)
-    zones = _zones(raw)
-    counts = materialize(M.hourly_zone_counts(trips))
-    built = M.marts_from_counts(counts, zones, ordered=False)
-    built["trips_by_year"] = M.yellow_years_from_counts(counts)
-    return quality.mart_consistency_check(trips, zones, built)
+    report = pipeline.full_build(spark, raw, place(spark, root, "build"), window)
+    return stored_marts_check(spark, report.root, _zones(raw))
+
+
+def stored_marts_check(spark: SparkSession, build: str, zones: DataFrame) -> DataFrame:
+    """Do the marts stored under ``build`` add up to the silver tables stored there?"""
+    tables = {t: read_back(spark, pipeline.table_location(build, t)) for t in pipeline.BUILD_ORDER}
+    trips = M.trips_with_mode({"yellow": tables.pop("yellow"), "rideshare": tables.pop("fhvhv")})
+    return quality.mart_consistency_check(trips, zones, tables)
 
 
 # Build and layout ---------------------------------------------------------
@@ -367,7 +383,7 @@ def full_build_audit(spark: SparkSession, root: str | RawTables, window: StudyWi
 
     Elapsed seconds per table are printed beside the rows.
     """
-    report = pipeline.full_build(spark, _raw(spark, root), fresh_location(spark, "build"), window)
+    report = pipeline.full_build(spark, _raw(spark, root), place(spark, root, "build"), window)
     for table in pipeline.BUILD_ORDER:
         print(f"{table}: {report.row_counts[table]} rows, {report.seconds[table]:.2f} s")
     return report.as_frame(spark)
@@ -375,7 +391,7 @@ def full_build_audit(spark: SparkSession, root: str | RawTables, window: StudyWi
 
 def sink_roundtrip(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Silver yellow written twice to one place; the read-back holds it once."""
-    path = fresh_location(spark, "silver-yellow")
+    path = place(spark, root, "silver-yellow-twice")
     df = pipeline.silver_yellow(_raw(spark, root), window)
     write_table(df, path)
     write_table(df, path)
@@ -386,7 +402,7 @@ def sink_partitioned(
     spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW, year: int = 2020
 ) -> DataFrame:
     """Silver yellow stored by pickup year; only one year's partition (2020 by default) is read back."""
-    path = fresh_location(spark, "silver-yellow-by-year")
+    path = place(spark, root, "silver-yellow-by-year")
     df = pipeline.silver_yellow(_raw(spark, root), window)
     write_table(df.withColumn("pickup_year", F.year("pickup_datetime")), path, partition_by=("pickup_year",))
     stored = read_back(spark, path)
@@ -394,10 +410,13 @@ def sink_partitioned(
 
 
 def sink_rebalanced(
-    spark: SparkSession, root: str | RawTables, files: int = REBALANCED_FILES, window: StudyWindow = DEFAULT_WINDOW
+    spark: SparkSession, root: str | RawTables, files: int | None = None, window: StudyWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Silver rideshare written as ``files`` files of about equal row counts, read back."""
-    path = fresh_location(spark, "silver-rideshare-rebalanced")
+    """Silver rideshare written as ``files`` files of about equal row counts, read back.
+
+    By default the number of files follows the number of rows.
+    """
+    path = place(spark, root, "silver-rideshare-rebalanced")
     df = pipeline.silver_rideshare(_raw(spark, root), window)
-    write_table(df, path, files=files)
+    write_table(df, path, files=files or max(LEAST_FILES, -(-df.count() // ROWS_PER_FILE)))
     return read_back(spark, path, df.schema)

@@ -37,19 +37,19 @@ def monthly_average(shift: DataFrame, window: StudyWindow = DEFAULT_WINDOW) -> D
 def recovery_vs_baseline(shift: DataFrame, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """``year, mode, trips_per_month, recovery_pct`` against the baseline year.
 
-    The percent divides unrounded monthly averages; it is NULL for a mode
-    with no baseline-year trips.
+    The percent compares unrounded monthly averages, in one division of whole numbers so that
+    ties round exactly; it is NULL for a mode with no baseline-year trips.
     """
     base = window.baseline_year()
     months = _months_of(F.col("year"), window)
-    unrounded = F.try_divide(F.col("trips"), months)
-    per_month = shift.select("year", "mode", "trips", unrounded.alias("tpm"))
-    base_tpm = F.max(F.when(F.col("year") == base, F.col("tpm"))).over(Window.partitionBy("mode"))
+    base_months = window.months_per_year()[base]
+    base_trips = F.max(F.when(F.col("year") == base, F.col("trips"))).over(Window.partitionBy("mode"))
+    per_month = shift.select("year", "mode", "trips", months.alias("months"), base_trips.alias("base_trips"))
     return per_month.select(
         "year",
         "mode",
-        F.round(F.col("tpm"), 1).alias("trips_per_month"),
-        percent(F.col("tpm"), base_tpm).alias("recovery_pct"),
+        F.round(F.try_divide(F.col("trips"), F.col("months")), 1).alias("trips_per_month"),
+        percent(F.col("trips") * base_months, F.col("base_trips") * F.col("months")).alias("recovery_pct"),
     ).orderBy("year", "mode")
 
 
@@ -128,7 +128,5 @@ def borough_recovery(trips: DataFrame, zones: DataFrame, window: StudyWindow = D
         F.sum(F.when(F.col("year") == base, F.col("count")).otherwise(0)).cast("bigint").alias(base_col),
         F.sum(F.when(F.col("year") == latest, F.col("count")).otherwise(0)).cast("bigint").alias(latest_col),
     )
-    base_rate = F.try_divide(F.col(base_col), F.lit(months[base]))
-    latest_rate = F.try_divide(F.col(latest_col), F.lit(months[latest]))
-    rate = F.when(F.col(base_col) > 0, percent(latest_rate, base_rate))
+    rate = percent(F.col(latest_col) * months[base], F.col(base_col) * months[latest])
     return wide.withColumn("recovery_pct", rate).orderBy("Borough", "mode")

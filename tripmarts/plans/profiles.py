@@ -80,8 +80,8 @@ def fare_per_mile_by_mode(trips: DataFrame) -> DataFrame:
     priced = trips.filter((F.col("trip_distance") > 0) & (F.col("fare_amount") > 0))
     sums = priced.groupBy(pickup_year("pickup_datetime").alias("year"), "mode").agg(
         F.count(F.lit(1)).alias("priced_trips"),
-        F.sum("trip_distance").alias("miles"),
-        F.sum("fare_amount").alias("fares"),
+        F.sum(F.col("trip_distance").cast("decimal(20, 6)")).cast("double").alias("miles"),
+        F.sum(F.col("fare_amount").cast("decimal(20, 6)")).cast("double").alias("fares"),
     )
     return sums.select(
         "year",
@@ -95,7 +95,7 @@ def fare_per_mile_by_mode(trips: DataFrame) -> DataFrame:
 
 def _rank_at(q: float, total: F.Column) -> F.Column:
     """Nearest rank ``ceil(q * total)`` in integer arithmetic (q as a fraction)."""
-    frac = Fraction(q).limit_denominator(10_000)
+    frac = Fraction(str(q))
     return ((total * frac.numerator + (frac.denominator - 1)) / frac.denominator).cast("bigint")
 
 

@@ -1,5 +1,5 @@
 SELECT Borough, mode, trips_2019, trips_2025,
-       CASE WHEN trips_2019 > 0 THEN round(100 * (trips_2025 / 12) / (trips_2019 / 11), 1) END AS recovery_pct
+       CASE WHEN trips_2019 > 0 THEN round(100 * trips_2025 * 11 / (trips_2019 * 12), 1) END AS recovery_pct
 FROM (
     SELECT z.Borough, t.mode,
            CAST(SUM(CASE WHEN year(t.pickup_datetime) = 2019 THEN 1 ELSE 0 END) AS BIGINT) AS trips_2019,

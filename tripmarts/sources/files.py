@@ -149,6 +149,18 @@ def list_deliveries(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     )
 
 
+def delivered_row_counts(spark: SparkSession, root: str, prefix: str, years: Sequence[int]) -> DataFrame:
+    """``year, month, count`` for every delivered file of the given years, 0 for a file without rows."""
+    counts = rows_per_file(read_monthly_files(spark, root, prefix, years))
+    delivered = list_deliveries(spark, root, prefix).select(F.col("file_year").alias("year"), F.col("file_month").alias("month"))
+    return (
+        delivered.where(F.col("year").isin(list(years)))
+        .join(counts, ["year", "month"], "left")
+        .select("year", "month", F.coalesce("count", F.lit(0).cast("bigint")).alias("count"))
+        .orderBy("year", "month")
+    )
+
+
 def delivery_years(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """The distinct delivery years of a feed, from file names (a short list)."""
     rows = list_deliveries(spark, root, prefix).select("file_year").distinct().collect()

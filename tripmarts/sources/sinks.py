@@ -12,6 +12,7 @@ after a failed run, leaves the same table.  Layout options are opt-in:
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -51,6 +52,14 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_work_root(spark)}/tripmarts/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def fixed_location(spark: SparkSession, name: str, source: str) -> str:
+    """The one folder for table ``name`` built from ``source``, under the shared work root.
+
+    Building the table again replaces it, which invalidates DataFrames that still read the old copy.
+    """
+    return f"{shared_work_root(spark)}/tripmarts/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

@@ -67,8 +67,8 @@ class RawTables:
     ) -> "RawTables":
         """The delivery layout: monthly files ``{feed}_tripdata_{YYYY}-{MM}.parquet`` plus the zone CSV.
 
-        Each delivery year is read on its own (schemas drift between years)
-        and ``source_file`` is taken from the file name.  ``years`` defaults to
+        Each delivery year is read on its own (schemas drift between years), years of
+        one schema make one vintage, and ``source_file`` is taken from the file name.  ``years`` defaults to
         every year delivered; years without files are skipped.
         """
         from tripmarts.sources.feeds import RIDESHARE as RIDESHARE_FEED
@@ -78,21 +78,29 @@ class RawTables:
         names: dict[str, DataFrame] = {}
 
         def parts(prefix: str) -> tuple[DataFrame, ...]:
-            found = []
+            found: list[DataFrame] = []
             for y in years if years is not None else delivery_years(spark, root, prefix):
                 df = read_if_present(spark, monthly_pattern(root, prefix, y))
                 if df is not None:
                     if "source_file" not in df.columns:
                         df = df.withColumn("source_file", F.col("_metadata.file_name"))
                     names[f"{prefix}_{y}"] = df
-                    found.append(df)
+                    if found and sorted(found[-1].dtypes) == sorted(df.dtypes):
+                        found[-1] = found[-1].unionByName(df)
+                    else:
+                        found.append(df)
             if not found:
                 raise FileNotFoundError(f"no {prefix} deliveries under {root}")
             return tuple(found)
 
         yellow, rideshare = parts(YELLOW_FEED.file_prefix), parts(RIDESHARE_FEED.file_prefix)
         zones = read_zone_csv(spark, zones_csv or f"{root.rstrip('/')}/taxi_zone_lookup.csv")
-        return cls(yellow, rideshare, zones, names=names)
+        return cls(yellow, rideshare, zones, root=root, names=names)
+
+    @property
+    def root(self) -> str | None:
+        """The folder that the tables were opened from, if any."""
+        return self._root
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self._spark, self._root, name)
@@ -158,5 +166,6 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
+        .option("escape", '"')  # a quote inside a quoted field is doubled
         .csv(path)
     )

@@ -26,8 +26,11 @@ def landed_files(
     pattern: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the rows of newly landed Parquet files matching ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of the rows of newly landed Parquet files matching ``pattern``.
+
+    Files count however old they are: one that is moved into the folder keeps its modification time.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
