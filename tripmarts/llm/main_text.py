@@ -2,8 +2,8 @@
 
 A page is read as tokens: elements, told apart by their path, and runs of text in them.  Tokens of
 a site that occur equally often on each of its pages share an occurrence vector and form an
-equivalence class.  A class that holds an element together with its text, on most pages of the
-site, belongs to the site's template and nests where its path says.  What lies between the template's tokens
+equivalence class.  A class of several tokens, on most pages of the site,
+belongs to the site's template and nests where its paths say.  What lies between the template's tokens
 are slots.  The article's slots are extracted; those of menus, notices, adverts and the
 like are known by their elements and left out.
 
@@ -115,7 +115,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
     """``host, template``: the repeated texts of each site, as token hashes.
 
     ``pages`` needs ``host``, ``page_id`` and ``html``.  A class counts if it is on at least half of
-    the site's pages (and on three), and if it holds a text together with an element, so that it can nest.
+    the site's pages (and on three), and if it holds two tokens or more: one token alone may recur by chance.
     """
     tokens = pages.mapInPandas(_page_tokens, "host string, page_id bigint, token bigint, is_text boolean, n int")
     vectors = tokens.groupBy("host", "token", "is_text").agg(
@@ -126,7 +126,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
     )
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
     return (
-        classes.where((F.col("pages") >= LEAST_PAGES) & (F.col("elements") > 0) & (F.size("texts") > 0))
+        classes.where((F.col("pages") >= LEAST_PAGES) & (F.col("elements") + F.size("texts") > 1))
         .join(sizes, "host")
         .where("2 * pages >= all_pages")
         .groupBy("host")
