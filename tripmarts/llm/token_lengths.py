@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmarts.sources.sinks import materialize
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,7 +76,7 @@ def context_limits(lengths: DataFrame) -> DataFrame:
     ``quantile``, the share of documents that fit.  For a limit between two rows, documents and
     tokens within are those of the row below it.  An empty table has no rows.
     """
-    histogram = lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents"))
+    histogram = materialize(lengths.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("documents")))  # encode once
     histogram = histogram.withColumn("tokens", F.col("n_tokens") * F.col("documents"))
     whole = histogram.agg(F.sum("documents").alias("all_documents"), F.sum("tokens").alias("total_tokens"))
     summed = _sums_up_to(histogram, ["documents", "tokens"]).join(F.broadcast(whole))
