@@ -38,6 +38,16 @@ def test_texts_that_a_site_repeats_are_its_template(spark):
     assert with_main_text(pages.limit(0)).count() == 0
 
 
+def test_article_slots_come_from_the_site_template(spark):
+    # Made-up pages: one of four also shows a teaser article that is no part of the site's template.
+    page = "<body><nav>Menu</nav><article><p>Story {0}</p></article>{1}<footer>End</footer></body>"
+    teaser = '<article class="teaser">Read this next</article>'
+    rows = [(i, "http://site.example/a", page.format(i, teaser if i == 3 else "")) for i in range(4)]
+    rows += [(9, "http://small.example/", page.format(9, teaser)), (10, None, None)]
+    got = {r["page_id"]: r["text"] for r in with_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {0: "Story 0", 1: "Story 1", 2: "Story 2", 3: "Story 3", 9: "Story 9\nRead this next", 10: ""}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = dt.datetime(2024, 1, 1)
 
@@ -124,6 +134,17 @@ def test_shards_are_equally_full_and_gapless(spark):
     assert assign_shards(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_or_with_one_id_fill_shards_evenly(spark):
+    rows = [(None, f"text {i}") for i in range(500)] + [(7, "same")] * 300 + [(i, None) for i in range(100, 303)]
+    got = assign_shards(spark.createDataFrame(rows, "doc_id bigint, text string"), 8).collect()
+    slots = {}
+    for row in got:
+        slots.setdefault(row["shard"], []).append(row["slot"])
+    assert len(got) == len(rows) and len(slots) == 8
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+
+
 def test_most_documents_stay_when_a_shard_is_added():
     def homes(shards):
         nodes = [(p, s) for p, s in ring_nodes(shards, 128)]

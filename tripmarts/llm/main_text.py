@@ -1,11 +1,11 @@
 """Main text of web pages, with the parts that a site repeats deduced from its own pages.
 
-A page is read as tokens: elements, told apart by their path, and runs of text in them.  Tokens of
-a site that occur equally often on each of its pages share an occurrence vector and form an
-equivalence class.  A class of several tokens, on most pages of the site,
-belongs to the site's template and nests where its paths say.  What lies between the template's tokens
-are slots.  The article's slots are extracted; those of menus, notices, adverts and the
-like are known by their elements and left out.
+A page is read as tokens: elements, told apart by their path, and runs of text outside articles.
+Tokens of a site that occur equally often on each of its pages share an occurrence vector and form
+an equivalence class.  A class of several tokens, on most pages of the site, belongs to the site's
+template and nests where its paths say.  What lies between the template's tokens are slots.  The
+template's article slots are extracted, or, where a site marks no articles, all its slots but those
+of menus, notices, adverts and the like, which are known by their elements.
 
 Occurrence vectors are never built.  Each page adds a hash of its id and the count to a token's
 signature, and equal vectors have equal signatures, so even a site with a third of all pages is
@@ -56,17 +56,18 @@ _NOT_TEXT_NAMES = frozenset(
 )
 
 
-def text_runs(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """``(path, text, in article, starts a block)`` of each run of text outside boilerplate elements.
+def page_parts(page: str) -> Iterator[tuple[str, str | None, str, bool]]:
+    """``(path, text, article, starts a block)`` of each element and of each run of text.
 
-    Inline markup splits a run without starting a block.  Unclosed elements end with the element
+    ``text`` is None for an element, and ``article`` is the path of the outermost article element
+    around, if any.  Text in boilerplate elements is left out.  Inline markup splits a run without starting a block.  Unclosed elements end with the element
     around them, and stray end tags are ignored.
     """
-    stack: list[tuple[str, str, bool, bool]] = []  # name, path, in article, boilerplate
-    path, inside, skipped, fresh, at = "", False, False, True, 0
+    stack: list[tuple[str, str, str, bool]] = []  # name, and the path, article and boilerplate flag around it
+    path, article, skipped, fresh, at = "", "", False, True, 0
     for tag in _MARKUP.finditer(page):
         if tag.start() > at and not skipped:
-            yield path, page[at : tag.start()], inside, fresh
+            yield path, page[at : tag.start()], article, fresh
             fresh = False
         at = tag.end()
         name = (tag["name"] or "").lower()
@@ -75,22 +76,24 @@ def text_runs(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             if not tag["end"]:
                 named = " ".join("".join(found) for found in _NAMES.findall(tag["rest"])).lower()
                 words = set(re.findall(r"[a-z]+", named))
-                page_header = name == "header" and not inside
-                stack.append((name, path, inside, skipped))
+                page_header = name == "header" and not article
+                stack.append((name, path, article, skipped))
                 path = f"{path}/{name}.{named}" if named else f"{path}/{name}"
                 skipped = skipped or page_header or name in _NOT_TEXT or bool(words & _NOT_TEXT_NAMES)
-                inside = inside or name in _ARTICLE or "main" in words and "role" in tag["rest"].lower()
+                if not article and (name in _ARTICLE or "main" in words and "role" in tag["rest"].lower()):
+                    article = path
+                yield path, None, article, False
             elif any(name == opened[0] for opened in stack):
                 while True:
-                    opened, path, inside, skipped = stack.pop()
+                    opened, path, article, skipped = stack.pop()
                     if opened == name:
                         break
         elif name in _BLOCKS:
             fresh = True
         elif name == "br" and not skipped:
-            yield path, " ", inside, fresh
+            yield path, " ", article, fresh
     if at < len(page) and not skipped:
-        yield path, page[at:], inside, fresh
+        yield path, page[at:], article, fresh
 
 
 def _token(*parts: str) -> int:
@@ -98,57 +101,52 @@ def _token(*parts: str) -> int:
 
 
 def _page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Elements outside articles and the texts in them, with their counts on the page."""
+    """The page's elements down to its articles and the texts outside them, with their counts."""
     for batch in batches:
         rows = []
         for host, page_id, page in zip(batch["host"], batch["page_id"], batch["html"]):
-            counts: Counter[tuple[int, bool]] = Counter()
-            for path, text, inside, _ in text_runs(page or ""):
-                if not inside and text.strip():
-                    counts[_token(path), False] += 1
-                    counts[_token(path, " ".join(text.split())), True] += 1
-            rows += [(host, page_id, token, is_text, n) for (token, is_text), n in counts.items()]
-        yield pd.DataFrame(rows, columns=["host", "page_id", "token", "is_text", "n"])
+            counts: Counter[int] = Counter()
+            for path, text, article, _ in page_parts(page or ""):
+                if text is None and article in ("", path):
+                    counts[_token(path)] += 1
+                elif text and not article and text.strip():
+                    counts[_token(path, " ".join(text.split()))] += 1
+            rows += [(host, page_id, token, n) for token, n in counts.items()]
+        yield pd.DataFrame(rows, columns=["host", "page_id", "token", "n"])
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """``host, template``: the repeated texts of each site, as token hashes.
+    """``host, template``: the elements and texts of each site's template, as token hashes.
 
     ``pages`` needs ``host``, ``page_id`` and ``html``.  A class counts if it is on at least half of
     the site's pages (and on three), and if it holds two tokens or more: one token alone may recur by chance.
     """
-    tokens = pages.mapInPandas(_page_tokens, "host string, page_id bigint, token bigint, is_text boolean, n int")
-    vectors = tokens.groupBy("host", "token", "is_text").agg(
+    tokens = pages.mapInPandas(_page_tokens, "host string, page_id bigint, token bigint, n int")
+    vectors = tokens.groupBy("host", "token").agg(
         F.bit_xor(F.xxhash64("page_id", "n")).alias("signature"), F.count(F.lit(1)).alias("pages")
     )
-    classes = vectors.groupBy("host", "signature", "pages").agg(
-        F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"), F.count_if(~F.col("is_text")).alias("elements")
-    )
     sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
-    return (
-        classes.where((F.col("pages") >= LEAST_PAGES) & (F.col("elements") + F.size("texts") > 1))
-        .join(sizes, "host")
-        .where("2 * pages >= all_pages")
-        .groupBy("host")
-        .agg(F.flatten(F.collect_list("texts")).alias("template"))
-    )
+    # Half of the pages hold each token that is left, so a site has few of them.
+    common = vectors.where(F.col("pages") >= LEAST_PAGES).join(sizes, "host").where("2 * pages >= all_pages")
+    classes = common.groupBy("host", "signature", "pages").agg(F.collect_list("token").alias("tokens"))
+    return classes.where(F.size("tokens") > 1).groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
 def extract_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
-    """The article's blocks, one per line; the whole page's where no element is marked as the article."""
-    runs = list(text_runs(page or ""))
-    if any(inside and text.strip() for _, text, inside, _ in runs):
-        runs = [(path, text if inside else "", True, fresh) for path, text, inside, fresh in runs]
-    elif template:
-        runs = [
-            (path, "" if _token(path, " ".join(text.split())) in template else text, inside, fresh)
-            for path, text, inside, fresh in runs
-        ]
+    """The blocks in the template's article slots, one per line.
+
+    Articles that the template doesn't know count only on pages with none that it knows.  On pages
+    without articles, everything outside the template is taken.
+    """
+    runs = [run for run in page_parts(page or "") if run[1] is not None]
+    articles = {article for _, text, article, _ in runs if article and text.strip()}
+    slots = {article for article in articles if _token(article) in template} or articles
     blocks: list[list[str]] = []
-    for _, text, _, fresh in runs:
+    for path, text, article, fresh in runs:
         if fresh or not blocks:
             blocks.append([])
-        blocks[-1].append(text)
+        if article in slots if slots else _token(path, " ".join(text.split())) not in template:
+            blocks[-1].append(text)
     lines = (" ".join(html.unescape("".join(block)).split()) for block in blocks)
     return "\n".join(line for line in lines if line)
 

@@ -27,7 +27,7 @@ RULES: dict[str, str] = {
     "repeated lines": "2 * n_dup_lines > size(split(text, '\\n', -1))",
     "few different words": "50 * size(array_distinct(_words)) < n_words",
     "shouting": "10 * length(regexp_replace(text, '[^\\\\p{Lu}]+', '')) > 3 * word_chars",
-    "few letters": "10 * length(regexp_replace(text, '[^\\\\p{L}]+', '')) < 6 * word_chars",
+    "few letters": "10 * length(regexp_replace(text, '[^\\\\p{L}\\\\p{M}]+', '')) < 6 * word_chars",
     "bullet list": "10 * size(regexp_extract_all(text, '(?m)^[ \\t]*[-*\\u2022]', 0)) > 9 * size(split(text, '\\n', -1))",
     "cut-off lines": "10 * size(regexp_extract_all(text, '(?m)(\\\\.\\\\.\\\\.|\\u2026)[ \\t]*$', 0)) > 3 * size(split(text, '\\n', -1))",
 }

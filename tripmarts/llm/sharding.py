@@ -8,7 +8,8 @@ the input or the number of shards changes.
 
 Where the documents of an arc go depends only on how many documents each arc holds.  That table
 has one row per virtual node, whatever the input, so the overflow is settled on it, and documents
-then look up their place by their rank within their arc.
+then look up their place by their rank within their arc.  Ranks are counted within short pieces of
+an arc, so no task sorts more than about one document in 65,536.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 SHARDS = 40
 NODES_PER_SHARD = 128
 SEED = 7
+# The ring has 2^32 points; a piece is 2^16 of them.
+_PIECE_POINTS_LOG2 = 16
 
 
 def ring_nodes(shards: int, nodes_per_shard: int) -> list[tuple[int, int]]:
@@ -68,8 +71,8 @@ def assign_shards(
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (place within the shard, from 0).
 
     ``docs`` needs ``doc_id``; columns already called ``shard`` or ``slot`` are replaced, all
-    others are kept.  Rows that repeat an id, or have none, lie together on the ring and may be
-    split by a full shard.  Ties are broken by the row's content, and equal rows are
+    others are kept.  Rows that repeat an id lie together on the ring and may be split by a full
+    shard.  Rows without an id are placed by their content.  Ties are broken by the row's content, and equal rows are
     interchangeable.  An empty table gives an empty table.
     """
     spark = docs.sparkSession
@@ -80,13 +83,20 @@ def assign_shards(
     def next_node(points: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(places, points.to_numpy()) % len(places)).astype("int32")
 
-    point = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 32)
     rest = [c for c in docs.columns if c not in ("shard", "slot")]
-    placed = docs.select(*rest, point.alias("_point")).withColumn("_arc", next_node("_point"))
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64(*rest)).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    placed = (
+        docs.select(*rest, F.shiftrightunsigned(key, 32).alias("_point"))
+        .withColumn("_arc", next_node("_point"))
+        .withColumn("_piece", F.shiftright("_point", _PIECE_POINTS_LOG2).cast("int"))
+    )
 
     counts = [0] * len(nodes)
-    for row in placed.groupBy("_arc").count().collect():  # at most one row per virtual node
-        counts[row["_arc"]] = row["count"]
+    pieces = []
+    # At most one row per piece of the ring and one more per virtual node.
+    for arc, piece, n in sorted(placed.groupBy("_arc", "_piece").count().collect()):
+        pieces.append((arc, piece, counts[arc]))
+        counts[arc] += n
     plan = settle_overflow([s for _, s in nodes], counts, shards)
     ranges: dict[int, list[tuple[int, int, int]]] = {}
     for a, rank, shard, slot in plan:
@@ -94,10 +104,13 @@ def assign_shards(
     dealt = spark.createDataFrame(
         list(ranges.items()), "_arc int, _ranges array<struct<rank: bigint, shard: int, slot: bigint>>"
     )
-    order = Window.partitionBy("_arc").orderBy("_point", "doc_id", F.xxhash64(*rest))
+    before = spark.createDataFrame(pieces, "_arc int, _piece int, _before bigint")
+    order = Window.partitionBy("_arc", "_piece").orderBy("_point", "doc_id", F.xxhash64(*rest))
     mine = F.element_at(F.filter("_ranges", lambda r: r["rank"] <= F.col("_rank")), -1)
     return (
-        placed.withColumn("_rank", F.row_number().over(order).cast("bigint") - 1)
+        placed.withColumn("_in_piece", F.row_number().over(order) - 1)
+        .join(F.broadcast(before), ["_arc", "_piece"])
+        .withColumn("_rank", F.col("_before") + F.col("_in_piece"))
         .join(F.broadcast(dealt), "_arc")
         .withColumn("_range", mine)
         .select(
