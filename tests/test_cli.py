@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tripmarts.__main__ import available_jobs, main
 
 
@@ -19,6 +21,14 @@ def test_runs_a_job_and_writes_its_result(spark, sf001, tmp_path):
     assert spark.read.parquet(out).count() == 6
 
 
+def test_passes_options_to_the_job(spark, sf001, capsys):
+    assert main(["trips_by_year", sf001, "--years", "2020", "--split-mb", "1"]) == 0
+    out = capsys.readouterr().out
+    assert "2020" in out and "2025" not in out and "stored tables lie under" in out
+    with pytest.raises(SystemExit):
+        main(["trips_by_year", sf001, "--min-miles", "3"])
+
+
 def test_runs_a_job_over_monthly_deliveries(spark, tmp_path, capsys):
     import datetime as dt
 

@@ -15,7 +15,7 @@ from tripmarts.operators.conform import conform
 from tripmarts.plans import marts as M
 from tripmarts.sources import files
 from tripmarts.sources.feeds import RIDESHARE, YELLOW
-from tripmarts.sources.sinks import fresh_location, read_back, write_table
+from tripmarts.sources.sinks import SplitSize, fresh_location, read_back, write_table
 from tripmarts.sources.tables import read_zone_csv, zone_dimension
 
 
@@ -133,6 +133,17 @@ def test_split_cap_applies_to_the_write_and_is_restored(spark, sf001):
     assert n == df.count()
 
 
+def test_a_small_split_cap_makes_more_read_tasks(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.range(0, 200_000, 1, 1).withColumn("text", F.sha2(F.col("id").cast("string"), 256))
+    rows.write.option("parquet.block.size", 1 << 20).parquet(path)
+    tasks = {}
+    for cap in (None, 1 << 20):
+        with SplitSize(spark, cap):
+            tasks[cap] = spark.read.parquet(path).rdd.getNumPartitions()
+    assert tasks[1 << 20] > tasks[None]
+
+
 def test_casts_are_strict_even_without_ansi(spark):
     zones = spark.createDataFrame([("12a", "Queens")], "LocationID string, Borough string")
     big = spark.createDataFrame([(2**40,)], "PULocationID bigint")

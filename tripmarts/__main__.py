@@ -3,11 +3,13 @@
     spark-submit --master yarn --py-files tripmarts.zip tripmarts/__main__.py full_build_audit /data/raw
     python -m tripmarts mode_shift_yoy /data/raw --show 50
     python -m tripmarts trips_by_zone /data/raw --out /data/exports/trips_by_zone
-    python -m tripmarts full_build_audit /data/deliveries --deliveries
+    python -m tripmarts full_build_audit /data/deliveries --deliveries --split-mb 32
+    python -m tripmarts long_trips /data/raw --min-miles 25
+    python -m tripmarts table_profile /data/raw --table yellow_trips_new
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master,
 memory and ``spark.checkpoint.dir`` are whatever spark-submit or the
-environment sets.  ``--list`` prints the available jobs.
+environment sets.  ``--list`` prints the available jobs, and each run says where stored tables lie.
 """
 
 from __future__ import annotations
@@ -19,14 +21,22 @@ import sys
 from pyspark.sql import SparkSession
 
 from tripmarts import jobs
+from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow
+from tripmarts.sources.sinks import SplitSize, shared_work_root
 from tripmarts.sources.tables import RawTables
 
 
+def _runs_on_a_folder(fn) -> bool:
+    """Jobs take a session and a root; everything else has a default."""
+    parameters = list(inspect.signature(fn).parameters.values())
+    return [p.name for p in parameters if p.default is p.empty] == ["spark", "root"]
+
+
 def available_jobs() -> dict[str, object]:
     return {
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_")
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and _runs_on_a_folder(fn)
     }
 
 
@@ -42,6 +52,14 @@ def main(argv: list[str] | None = None) -> int:
         action="store_true",
         help="raw_root holds monthly delivery files and taxi_zone_lookup.csv instead of the raw tables",
     )
+    parser.add_argument("--split-mb", type=int, help="read splits of at most this many MB, for highly compressed input")
+    options = parser.add_argument_group("job options", "each only for jobs that have it")
+    options.add_argument("--table", help="raw table to profile")
+    options.add_argument("--min-miles", type=float, help="distance above which a trip is long")
+    options.add_argument("--files", type=int, help="number of files to write")
+    options.add_argument("--year", type=int, help="stored year to read back")
+    options.add_argument("--years", type=int, nargs="+", help="study years")
+    options.add_argument("--since", help="first pickup time of the study, such as 2019-02-01 00:00:00")
     args = parser.parse_args(argv)
 
     found = available_jobs()
@@ -51,15 +69,23 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in found or not args.raw_root:
         parser.error(f"unknown job {args.job!r} or missing raw_root")
+    given = {name: getattr(args, name) for name in ("table", "min_miles", "files", "year") if getattr(args, name) is not None}
+    if args.years or args.since:
+        given["window"] = StudyWindow(tuple(args.years or DEFAULT_WINDOW.years), args.since or DEFAULT_WINDOW.start)
+    unknown = given.keys() - inspect.signature(found[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
 
     spark = SparkSession.builder.appName(f"tripmarts-{args.job}").getOrCreate()
     raw = RawTables.from_deliveries(spark, args.raw_root) if args.deliveries else args.raw_root
-    result = found[args.job](spark, raw)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-        print(f"{args.job}: written to {args.out}")
-    else:
-        result.show(args.show, truncate=False)
+    with SplitSize(spark, args.split_mb and args.split_mb << 20):
+        result = found[args.job](spark, raw, **given)
+        if args.out:
+            result.write.mode("overwrite").parquet(args.out)
+            print(f"{args.job}: written to {args.out}")
+        else:
+            result.show(args.show, truncate=False)
+    print(f"stored tables lie under {shared_work_root(spark)}/tripmarts")
     return 0
 
 

@@ -49,8 +49,8 @@ def sum_by(df: DataFrame, value: str, *keys: Column | str, name: str | None = No
 def row_limit_holds(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows, so the check itself stays bounded
-    however large the frame is.
+    Each read task passes on at most ``max_rows + 1`` rows, so the check
+    never gathers the frame.
     """
     return df.limit(max_rows + 1).count() <= max_rows
 

@@ -15,6 +15,7 @@ from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow, pickup_hou
 from tripmarts.functions.ratios import percent
 from tripmarts.operators.relational import count_by, join_dimension, sum_by, with_share
 from tripmarts.sources.files import FILE_PERIOD_PATTERN
+from tripmarts.sources.sinks import materialize
 
 # Zones listed per mode and year in the busiest-zones report.
 TOP_ZONES = 10
@@ -99,34 +100,41 @@ def _rank_at(q: float, total: F.Column) -> F.Column:
     return ((total * frac.numerator + (frac.denominator - 1)) / frac.denominator).cast("bigint")
 
 
+def _quantile_column(q: float) -> str:
+    return "median_minutes" if q == 0.5 else f"p{100 * q:g}_minutes".replace(".", "_")
+
+
 def trip_duration_by_mode(trips: DataFrame, quantiles: tuple[float, ...] = DURATION_QUANTILES) -> DataFrame:
-    """``year, mode, timed_trips, median_minutes, p90_minutes`` over trips whose dropoff follows pickup.
-
-    Exact nearest-rank quantiles: the smallest duration (wall-clock seconds,
-    truncated) whose running count reaches ``ceil(q * n)``.  Trips are first counted per (year, mode,
-    duration in seconds), a partially aggregated histogram whose size is
-    bounded by the number of distinct durations, not by the trip count, so
-    even a group holding most trips never sends its rows to one task; the
-    running sums then run over that histogram.
+    """``year, mode, timed_trips`` and a column per quantile, over trips whose dropoff follows pickup.
+
+    The columns are named ``median_minutes``, ``p90_minutes``, ``p99_9_minutes`` and so on.  They hold
+    exact nearest-rank quantiles: the smallest duration (wall-clock seconds, truncated) whose
+    running count reaches ``ceil(q * n)``.  Trips are first counted per (year, mode, second).  Running
+    counts are then taken within each hour of duration and added to those of the hours before, so
+    no task sorts a whole group's histogram.
     """
     seconds = wall_clock_seconds("pickup_datetime", "dropoff_datetime")
     timed = trips.filter(F.col("dropoff_datetime") > F.col("pickup_datetime"))
-    hist = count_by(timed, pickup_year("pickup_datetime").alias("year"), "mode", seconds.alias("seconds"))
+    counts = count_by(timed, pickup_year("pickup_datetime").alias("year"), "mode", seconds.alias("seconds"))
+    hist = materialize(counts).withColumn("hour", F.floor(F.col("seconds") / 3600))
     group = Window.partitionBy("year", "mode")
-    running = F.sum("count").over(group.orderBy("seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = hist.withColumn("cum", running).withColumn("total", F.sum("count").over(group))
-    picks = [
-        F.min(F.when(F.col("cum") >= _rank_at(q, F.col("total")), F.col("seconds"))).alias(f"q{i}")
-        for i, q in enumerate(quantiles)
-    ]
-    out = cum.groupBy("year", "mode").agg(F.max("total").cast("bigint").alias("timed_trips"), *picks)
-    return out.select(
+    earlier = group.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = sum_by(hist, "count", "year", "mode", "hour").select(
         "year",
         "mode",
-        "timed_trips",
-        F.round(F.col("q0") / 60.0, 2).alias("median_minutes"),
-        F.round(F.col("q1") / 60.0, 2).alias("p90_minutes"),
-    ).orderBy("year", "mode")
+        "hour",
+        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"),
+        F.sum("count").over(group).alias("total"),
+    )
+    within = Window.partitionBy("year", "mode", "hour").orderBy("seconds")
+    cum = hist.join(hours, ["year", "mode", "hour"]).withColumn("cum", F.col("before") + F.sum("count").over(within))
+    picks = [
+        F.round(F.min(F.when(F.col("cum") >= _rank_at(q, F.col("total")), F.col("seconds"))) / 60.0, 2).alias(
+            _quantile_column(q)
+        )
+        for q in quantiles
+    ]
+    return cum.groupBy("year", "mode").agg(F.max("total").cast("bigint").alias("timed_trips"), *picks).orderBy("year", "mode")
 
 
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
