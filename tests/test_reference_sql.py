@@ -54,6 +54,11 @@ CASES = {
     "borough_flows": "borough_flows",
     "yellow_payment_mix": "yellow_payment_mix",
     "late_deliveries_by_month": "late_deliveries_by_month",
+    "tip_rate_by_mode": "tip_rate_by_mode",
+    "airport_pickup_share": "airport_pickup_share",
+    "same_route_fare_gap": "same_route_fare_gap",
+    "peak_trips_in_progress": "peak_trips_in_progress",
+    "shape_change": "shape_change",
     "table_profile": "table_profile_rideshare",
     "vintage_schema_diff": "vintage_schema_diff",
 }

@@ -4,6 +4,8 @@
     python -m tripmarts mode_shift_yoy /data/raw --show 50
     python -m tripmarts trips_by_zone /data/raw --out /data/exports/trips_by_zone
     python -m tripmarts full_build_audit /data/deliveries --deliveries --split-mb 32
+    python -m tripmarts build_with_options /data/raw --years 2020 2025 --since "2020-03-01 00:00:00" --store /data/marts --split-mb 32
+    python -m tripmarts refresh_delivery /data/deliveries --deliveries --month 2025-12
     python -m tripmarts long_trips /data/raw --min-miles 25
     python -m tripmarts table_profile /data/raw --table yellow_trips_new
 
@@ -58,6 +60,8 @@ def main(argv: list[str] | None = None) -> int:
     options.add_argument("--min-miles", type=float, help="distance above which a trip is long")
     options.add_argument("--files", type=int, help="number of files to write")
     options.add_argument("--year", type=int, help="stored year to read back")
+    options.add_argument("--month", help="delivered month to add, such as 2025-12")
+    options.add_argument("--store", help="folder for the built tables")
     options.add_argument("--years", type=int, nargs="+", help="study years")
     options.add_argument("--since", help="first pickup time of the study, such as 2019-02-01 00:00:00")
     args = parser.parse_args(argv)
@@ -69,7 +73,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in found or not args.raw_root:
         parser.error(f"unknown job {args.job!r} or missing raw_root")
-    given = {name: getattr(args, name) for name in ("table", "min_miles", "files", "year") if getattr(args, name) is not None}
+    names = ("table", "min_miles", "files", "year", "month", "store")
+    given = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+    if args.split_mb and "split_mb" in inspect.signature(found[args.job]).parameters:
+        given["split_mb"], args.split_mb = args.split_mb, None  # the job says which reads it is for
     if args.years or args.since:
         given["window"] = StudyWindow(tuple(args.years or DEFAULT_WINDOW.years), args.since or DEFAULT_WINDOW.start)
     unknown = given.keys() - inspect.signature(found[args.job]).parameters.keys()

@@ -19,9 +19,9 @@ from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow
 from tripmarts.operators.conform import in_study_window
 from tripmarts.operators.conform import silver as conform_silver
 from tripmarts.operators.relational import join_dimension
-from tripmarts.plans import explore, findings, profiles, quality
+from tripmarts.plans import comparisons, explore, findings, profiles, quality
 from tripmarts.plans import marts as M
-from tripmarts.plans import pipeline
+from tripmarts.plans import pipeline, refresh
 from tripmarts.sources.feeds import RIDESHARE, YELLOW
 from tripmarts.sources.sinks import fixed_location, fresh_location, publish, read_back, write_table
 from tripmarts.sources.tables import RawTables, zone_dimension
@@ -29,6 +29,8 @@ from tripmarts.sources.tables import RawTables, zone_dimension
 # A rebalanced silver write aims at this many rows per file, and at some files however small it is.
 ROWS_PER_FILE = 5_000_000
 LEAST_FILES = 8
+# Collapse and recovery without the baseline year: the study from March 2020.
+SINCE_COLLAPSE = StudyWindow((2020, 2025), "2020-03-01 00:00:00")
 
 
 def _raw(spark: SparkSession, root: str | RawTables) -> RawTables:
@@ -282,7 +284,7 @@ def fare_per_mile_by_mode(
 def trip_duration_by_mode(
     spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Approximate median and 90th-percentile trip minutes per mode and year."""
+    """Median and 90th-percentile trip minutes per mode and year."""
     return profiles.trip_duration_by_mode(_trips(_raw(spark, root), ("pickup_datetime", "dropoff_datetime"), window))
 
 
@@ -314,6 +316,39 @@ def late_deliveries_by_month(
     return profiles.late_deliveries_by_month(M.trips_with_mode(silver, ("pickup_datetime", "source_file")))
 
 
+def tip_rate_by_mode(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Tips as a percent of fares per mode and study year."""
+    return comparisons.tip_rate_by_mode(_trips(_raw(spark, root), ("pickup_datetime", "fare_amount", "tip_amount"), window))
+
+
+def airport_pickup_share(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Each mode's share of a study year's airport pickups."""
+    raw = _raw(spark, root)
+    return comparisons.airport_pickup_share(_trips(raw, window=window), raw.zones)
+
+
+def same_route_fare_gap(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """What yellow trips would have cost by rideshare on the same routes, per study year."""
+    cols = ("pickup_datetime", "pu_location_id", "do_location_id", "fare_amount")
+    return comparisons.same_route_fare_gap(_trips(_raw(spark, root), cols, window))
+
+
+def peak_trips_in_progress(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """The most trips that each mode had under way at one moment of each study year."""
+    return comparisons.peak_trips_in_progress(_trips(_raw(spark, root), ("pickup_datetime", "dropoff_datetime"), window))
+
+
+def shape_change(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """How differently trips are spread over hours, weekdays and zones than in the baseline year."""
+    return comparisons.shape_change(_trips(_raw(spark, root), window=window), window)
+
+
 # Quality ------------------------------------------------------------------
 
 
@@ -389,6 +424,49 @@ def full_build_audit(spark: SparkSession, root: str | RawTables, window: StudyWi
     return report.as_frame(spark)
 
 
+def build_with_options(
+    spark: SparkSession,
+    root: str | RawTables,
+    window: StudyWindow = SINCE_COLLAPSE,
+    store: str | None = None,
+    split_mb: int = pipeline.RIDESHARE_SPLIT_BYTES >> 20,
+) -> DataFrame:
+    """Run the whole build for chosen study years, folder and read size; rows and trips per table.
+
+    The tables go to the folder ``store``.  Rideshare files are read in pieces of at most ``split_mb`` MB.
+    """
+    where = store or place(spark, root, "chosen-build")
+    report = pipeline.full_build(spark, _raw(spark, root), where, window, rideshare_split_bytes=split_mb << 20)
+    print(f"the tables lie in {where}")
+    return report.with_trips(spark)
+
+
+def store_deliveries(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW, store: str | None = None
+) -> DataFrame:
+    """Build silver and marts by delivery file, ready for monthly refreshes; return the monthly mart."""
+    where = store or place(spark, root, "kept-build")
+    refresh.store_by_file(spark, _raw(spark, root), where, window)
+    print(f"the tables lie in {where}")
+    return read_back(spark, pipeline.table_location(where, "trips_by_period")).orderBy(*M.KEYS["trips_by_period"])
+
+
+def refresh_delivery(
+    spark: SparkSession,
+    root: str | RawTables,
+    month: str = "2025-12",
+    window: StudyWindow = DEFAULT_WINDOW,
+    store: str | None = None,
+) -> DataFrame:
+    """Add one delivered month to what ``store_deliveries`` keeps; return the monthly counts that changed."""
+    raw = _raw(spark, root)
+    new = F.col("source_file").endswith(f"_{month}.parquet")
+    delivered = RawTables(
+        tuple(df.where(new) for df in raw.yellow_vintages), tuple(df.where(new) for df in raw.rideshare_vintages), raw.zones
+    )
+    return refresh.refresh(spark, delivered, store or place(spark, root, "kept-build"), window)
+
+
 def sink_roundtrip(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Silver yellow written twice to one place; the read-back holds it once."""
     path = place(spark, root, "silver-yellow-twice")

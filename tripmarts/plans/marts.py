@@ -116,8 +116,8 @@ def mode_shift_yoy(trips: DataFrame, *, ordered: bool = True) -> DataFrame:
     return shift_from_yearly(count_by(trips, _year(), "mode"), ordered=ordered)
 
 
-def hourly_zone_counts(trips: DataFrame) -> DataFrame:
-    """The shared pre-aggregate: trips per year, month, hour, pickup zone and mode.
+def hourly_zone_counts(trips: DataFrame, *more: str) -> DataFrame:
+    """The shared pre-aggregate: trips per year, month, hour, pickup zone and mode (and ``more`` columns).
 
     NULL and unknown zone ids are kept as their own groups, so every mart,
     including the borough mart's losses, can be derived from it.
@@ -129,6 +129,7 @@ def hourly_zone_counts(trips: DataFrame) -> DataFrame:
         pickup_hour("pickup_datetime").alias("hour"),
         "pu_location_id",
         "mode",
+        *more,
     )
 
 

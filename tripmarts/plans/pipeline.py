@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow
-from tripmarts.operators.conform import silver
+from tripmarts.operators.conform import silver, stack
 from tripmarts.plans import marts as M
 from tripmarts.sources.feeds import RIDESHARE, YELLOW
 from tripmarts.sources.sinks import SplitSize, audit_count, materialize, read_back, write_table
@@ -84,12 +86,33 @@ class BuildReport:
         rows = [(t, self.row_counts[t]) for t in BUILD_ORDER if t in self.row_counts]
         return spark.createDataFrame(rows, "table string, row_count bigint")
 
+    def with_trips(self, spark: SparkSession) -> DataFrame:
+        """``table, row_count, trips``: also how many trips each stored table stands for."""
+        parts = []
+        for table, rows in self.row_counts.items():
+            stored = read_back(spark, self.path(table))
+            counted = [c for c in ("count", "trips") if c in stored.columns]
+            trips = F.coalesce(F.sum(counted[0]), F.lit(0)) if counted else F.count(F.lit(1))
+            parts.append(stored.agg(trips.alias("trips")).select(F.lit(table).alias("table"), F.lit(rows).cast("bigint").alias("row_count"), "trips"))
+        return stack(parts)
+
 
 def table_location(root: str, table: str) -> str:
     layer = "staging" if table in ("yellow", "fhvhv") else "marts"
     return f"{root.rstrip('/')}/{layer}/{table}"
 
 
+def mart_rollups(counts: DataFrame, zones: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """How to roll each stored mart up from the pre-aggregate, in build order."""
+    return {
+        "trips_by_year": lambda: M.yellow_years_from_counts(counts),
+        "trips_by_period": lambda: M.period_from_counts(counts),
+        "trips_by_hour": lambda: M.hour_from_counts(counts),
+        "trips_by_zone": lambda: M.zone_from_counts(counts, zones),
+        "mode_shift_yoy": lambda: M.shift_from_counts(counts),
+    }
+
+
 def full_build(
     spark: SparkSession,
     raw: RawTables,
@@ -127,13 +150,7 @@ def full_build(
     report.seconds["hourly_zone_counts"] = round(time.perf_counter() - t0, 3)
     # Each mart's plan is made inside its own stage, so a failure (a bad zone
     # id, say) stops the build exactly there.
-    rollups = {
-        "trips_by_year": lambda: M.yellow_years_from_counts(counts),
-        "trips_by_period": lambda: M.period_from_counts(counts),
-        "trips_by_hour": lambda: M.hour_from_counts(counts),
-        "trips_by_zone": lambda: M.zone_from_counts(counts, zones),
-        "mode_shift_yoy": lambda: M.shift_from_counts(counts),
-    }
+    rollups = mart_rollups(counts, zones)
     for name, make in rollups.items():
         stage(name, lambda p, make=make: build_table(make(), p))
     return report
