@@ -65,6 +65,8 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (8, None, at(1), 304, {}),
         (9, "https://a.org/p", None, 304, {}),
         (3, "https://a.org/p", at(80), 304, {"etag": '"1"'}),
+        (10, "https://a.org/undated", None, 200, {"ETag": '"1"'}),
+        (11, "https://a.org/undated", at(50), 304, {"etag": '"1"'}),
     ]
     captures = spark.createDataFrame(rows, "record_id bigint, url string, captured_at timestamp, status int, headers map<string, string>")
     got = resolve_not_modified(captures).collect()
@@ -72,7 +74,7 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (2, 1, "resolved"), (3, 1, "resolved"), (3, 1, "resolved"), (5, 1, "resolved")
     ]
     assert {r.record_id: r.outcome for r in got if not r.response_id} == {
-        6: "changed", 7: "no response", 8: "no response", 9: "no response"
+        6: "changed", 7: "no response", 8: "no response", 9: "no response", 11: "no response"
     }
     assert next(r for r in got if r.record_id == 2).headers == {"etag": 'W/"1"', "date": "new", "content-length": "9"}
     url = spark.createDataFrame([("HTTP://X.org:80/a/?b=2&a=1&fbclid=3#f",)], "url string").select(canonical_url()).first()[0]

@@ -71,17 +71,22 @@ def resolve_not_modified(captures: DataFrame, slice_seconds: int = SLICE_SECONDS
     ``outcome`` is ``resolved``; ``changed`` if the latest earlier response has other validators;
     or ``no response`` if there is none, as for captures without URL or time.  Headers are merged only
     when resolved, else they are the revisit's own, with names in lower case.  Only strictly earlier responses count;
-    of several at the same time the largest ``record_id`` does.  Repeated rows are each resolved.
+    responses without a time don't, and of several at the same time the largest ``record_id`` does.  Repeated rows are each resolved.
     """
     known = captures.where(F.col("status").isin(200, 304)).select(
         "record_id", "url", "captured_at", "status", _lower_keys("headers").alias("headers"), canonical_url().alias("page")
     )
-    known = known.withColumn("part", F.floor(F.unix_micros("captured_at") / (slice_seconds * 1_000_000)))
+    placed = F.col("page").isNotNull() & F.col("captured_at").isNotNull()
+    slice_of = F.floor(F.unix_micros("captured_at") / (slice_seconds * 1_000_000))
+    # Revisits without URL or time match nothing, and there may be very many: spread them.
+    known = known.where(placed | (F.col("status") == 304)).withColumn(
+        "part", F.when(placed, slice_of).otherwise(F.pmod(F.xxhash64("record_id"), F.lit(1 << 16)))
+    )
     full = F.when(F.col("status") == 200, F.struct("captured_at", "record_id", "headers"))
     latest = F.max_by(full, F.struct("captured_at", "record_id"))
 
     ends = known.where("status = 200").groupBy("page", "part").agg(latest.alias("last"))
-    slices = known.select("page", "part").distinct().join(ends, ["page", "part"], "left")
+    slices = known.where(placed).select("page", "part").distinct().join(ends, ["page", "part"], "left")
     before = Window.partitionBy("page").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     carried = slices.select("page", "part", F.last("last", ignorenulls=True).over(before).alias("carried"))
 
@@ -96,7 +101,7 @@ def resolve_not_modified(captures: DataFrame, slice_seconds: int = SLICE_SECONDS
         revisits.select("page", "part", "captured_at", F.lit(0).alias("revisit"), "record_id", "url", "headers"), True
     )
     found = timeline.withColumn("near", F.last("here", ignorenulls=True).over(order)).where("revisit = 0")
-    joined = found.join(carried, found.page.eqNullSafe(carried.page) & found.part.eqNullSafe(carried.part), "left")
+    joined = found.join(carried, (found.page == carried.page) & (found.part == carried.part), "left")
     usable = F.col("url").isNotNull() & F.col("captured_at").isNotNull()
     response = F.when(usable, F.coalesce("near", "carried"))
     paired = joined.select("record_id", "url", "captured_at", found.headers, response.alias("r")).withColumn("old", F.col("r.headers"))
