@@ -28,6 +28,22 @@ def test_main_text_of_an_article():
     assert extract_text("a < b <unclosed") == "a < b <unclosed"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="one-sidebar"><article>Story</article><div class="related"><article>Card</article></div>',
+        '<body><div class="content with-sidebar"><article>Story</article><div class="sidebar">More</div></div>',
+        '<body><form id="page"><nav>Menu</nav><article class="no-ads">Story<form>Mail</form></article></form>',
+        '<body><div class="content with-sidebar"><p>Story</p><div class="sidebar">More</div></div>',
+        '<body><form><div>Story</div><div class="ad">Buy</div></form>',
+        '<main class="widget"><p>Story</p></main><div id="comments"><p>A comment longer than the story</p></div>',
+        '<body><p>Story</p><div class="comments-area"><p>A comment longer than the story</p></div>',
+    ],
+)
+def test_wrappers_around_the_article_are_kept(page):
+    assert extract_text(page) == "Story"
+
+
 def test_texts_that_a_site_repeats_are_its_template(spark):
     page = "<body><div>Welcome to us</div><div><p>Story {0}</p><p>about {0}</p></div><div>All rights</div>"
     rows = [(i, "http://A.org/x", page.format(i)) for i in range(5)] + [(9, None, page.format(9)), (10, "http://b.org", None)]

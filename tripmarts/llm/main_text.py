@@ -18,6 +18,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +39,7 @@ _MARKUP = re.compile(
       | <[!?/][^>]*>""",
     re.S | re.I | re.X,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements that are reliably closed; only these nest.
 _CONTAINERS = frozenset(
@@ -46,8 +47,10 @@ _CONTAINERS = frozenset(
 )
 # Elements that end the block before them, besides the containers.
 _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre hr figcaption address".split())
-_NOT_TEXT = frozenset("nav footer aside form dialog button".split())
+_NOT_TEXT = frozenset("nav footer aside dialog button".split())
 _ARTICLE = frozenset("article main".split())
+# Elements around the whole page, whose names say what the page has and not what they are.
+_PAGE = frozenset("html body main".split())
 # Words of class, id or role names that mark a part of the page as no article text.
 _NOT_TEXT_NAMES = frozenset(
     "ad ads advert advertisement adverts banner sponsor sponsored promo cookie cookies consent notice notices gdpr "
@@ -56,44 +59,112 @@ _NOT_TEXT_NAMES = frozenset(
 )
 
 
+@dataclass(slots=True)
+class _Element:
+    name: str
+    around: _Element | None
+    path: str = ""
+    article: str = ""  # path of the outermost article element around, or of this one
+    left_out: bool = False  # no text by its kind, or inside such an element
+    doubtful: bool = False  # a form, or named like boilerplate
+    leading: bool = False  # a class or id starts with a boilerplate word, as in "comments-area"
+    letters: int = 0
+
+
+def _open_element(name: str, attributes: str, around: _Element) -> _Element:
+    named = [(kind.lower(), "".join(value).lower()) for kind, *value in _NAMES.findall(attributes)]
+    values = [value for _, text in named for value in text.split()]
+    words = {word for value in values for word in re.findall(r"[a-z]+", value)}
+    label = " ".join(text for _, text in named)
+    made = _Element(name, around, f"{around.path}/{name}.{label}" if label else f"{around.path}/{name}", around.article)
+    is_main = name == "main" or ("role", "main") in named
+    made.left_out = around.left_out or name in _NOT_TEXT or name == "header" and not around.article
+    made.doubtful = name not in _PAGE and not is_main and (name == "form" or bool(words & _NOT_TEXT_NAMES))
+    made.leading = any(re.split(r"[^a-z]+", value)[0] in _NOT_TEXT_NAMES for value in values)
+    if not made.article and (name in _ARTICLE or is_main):
+        made.article = made.path
+    return made
+
+
+def _keep_wrappers(elements: list[_Element]) -> None:
+    """Clear the doubt about elements around the article, and leave out the other doubtful ones.
+
+    The articles are the article elements with the fewest doubtful elements around, so related
+    articles in a box of their own are not among them.  On pages without any, an element with over
+    half of the text is around the article, unless a class or id starts with a boilerplate word.
+    """
+    doubts: dict[int, int] = {}
+    inside: set[int] = set()  # ids of article elements and of what they contain
+    articles = []
+    for element in elements[1:]:
+        around = id(element.around)
+        doubts[id(element)] = doubts.get(around, 0) + element.doubtful
+        if element.name == "article" and around not in inside and not element.left_out:
+            articles.append(element)
+        if element.name == "article" or around in inside:
+            inside.add(id(element))
+    articles = articles or [e for e in elements if e.article and e.article == e.path and not e.left_out]
+    fewest = min((doubts[id(e)] for e in articles), default=0)
+    for element in articles:
+        if doubts[id(element)] == fewest:
+            while element.around:
+                element.doubtful, element = False, element.around
+    if not articles:
+        for element in reversed(elements[1:]):
+            element.around.letters += element.letters
+        for element in elements[1:]:
+            if 2 * element.letters > elements[0].letters and not element.leading:
+                element.doubtful = False
+    for element in elements[1:]:
+        element.left_out = element.left_out or element.doubtful or element.around.left_out
+
+
 def page_parts(page: str) -> Iterator[tuple[str, str | None, str, bool]]:
     """``(path, text, article, starts a block)`` of each element and of each run of text.
 
     ``text`` is None for an element, and ``article`` is the path of the outermost article element
-    around, if any.  Text in boilerplate elements is left out.  Inline markup splits a run without starting a block.  Unclosed elements end with the element
-    around them, and stray end tags are ignored.
+    around, if any.  Text in boilerplate elements is left out, but no element around the article
+    counts as one for its name or for being a form.  Inline markup splits a run without starting a
+    block.  Unclosed elements end with the element around them, and stray end tags are ignored.
     """
-    stack: list[tuple[str, str, str, bool]] = []  # name, and the path, article and boilerplate flag around it
-    path, article, skipped, fresh, at = "", "", False, True, 0
+    here = _Element("", None)
+    elements, parts = [here], []
+    fresh, at = True, 0
     for tag in _MARKUP.finditer(page):
-        if tag.start() > at and not skipped:
-            yield path, page[at : tag.start()], article, fresh
+        if tag.start() > at and not here.left_out:
+            text = page[at : tag.start()]
+            parts.append((here, text, fresh))
+            here.letters += len(text.strip())
             fresh = False
         at = tag.end()
         name = (tag["name"] or "").lower()
         if name in _CONTAINERS:
             fresh = True
             if not tag["end"]:
-                named = " ".join("".join(found) for found in _NAMES.findall(tag["rest"])).lower()
-                words = set(re.findall(r"[a-z]+", named))
-                page_header = name == "header" and not article
-                stack.append((name, path, article, skipped))
-                path = f"{path}/{name}.{named}" if named else f"{path}/{name}"
-                skipped = skipped or page_header or name in _NOT_TEXT or bool(words & _NOT_TEXT_NAMES)
-                if not article and (name in _ARTICLE or "main" in words and "role" in tag["rest"].lower()):
-                    article = path
-                yield path, None, article, False
-            elif any(name == opened[0] for opened in stack):
-                while True:
-                    opened, path, article, skipped = stack.pop()
-                    if opened == name:
-                        break
+                here = _open_element(name, tag["rest"], here)
+                elements.append(here)
+                parts.append((here, None, False))
+            else:
+                opened = here
+                while opened.around and opened.name != name:
+                    opened = opened.around
+                here = opened.around or here
         elif name in _BLOCKS:
             fresh = True
-        elif name == "br" and not skipped:
-            yield path, " ", article, fresh
-    if at < len(page) and not skipped:
-        yield path, page[at:], article, fresh
+        elif name == "br" and not here.left_out:
+            parts.append((here, " ", fresh))
+    if at < len(page) and not here.left_out:
+        parts.append((here, page[at:], fresh))
+        here.letters += len(page[at:].strip())
+    _keep_wrappers(elements)
+    fresh = False
+    for element, text, starts in parts:
+        fresh = fresh or starts
+        if text is None:
+            yield element.path, None, element.article, False
+        elif not element.left_out:
+            yield element.path, text, element.article, fresh
+            fresh = False
 
 
 def _token(*parts: str) -> int:
