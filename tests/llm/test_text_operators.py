@@ -64,6 +64,14 @@ def test_article_slots_come_from_the_site_template(spark):
     assert got == {0: "Story 0", 1: "Story 1", 2: "Story 2", 3: "Story 3", 9: "Story 9\nRead this next", 10: ""}
 
 
+def test_numbered_articles_stay_beside_a_fixed_teaser(spark):
+    page = """<body><article id="post-{0}" class="post-{0} post topic-{0}"><p>Story {0}</p></article>
+    <article class="card">Read {0} next</article></body>"""
+    rows = [(i, "http://site.example/a", page.format(i)) for i in range(4)]
+    got = with_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert sorted(r["text"] for r in got) == [f"Story {i}\nRead {i} next" for i in range(4)]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = dt.datetime(2024, 1, 1)
 

@@ -75,8 +75,9 @@ def _open_element(name: str, attributes: str, around: _Element) -> _Element:
     named = [(kind.lower(), "".join(value).lower()) for kind, *value in _NAMES.findall(attributes)]
     values = [value for _, text in named for value in text.split()]
     words = {word for value in values for word in re.findall(r"[a-z]+", value)}
-    label = " ".join(text for _, text in named)
-    made = _Element(name, around, f"{around.path}/{name}.{label}" if label else f"{around.path}/{name}", around.article)
+    # Ids, numbers and further classes tell pages apart (post-17, category-news), not parts of the template.
+    first = next((re.sub(r"\d+", "", text.split()[0]) for kind, text in named if kind == "class" and text.strip()), "")
+    made = _Element(name, around, f"{around.path}/{name}.{first}" if first else f"{around.path}/{name}", around.article)
     is_main = name == "main" or ("role", "main") in named
     made.left_out = around.left_out or name in _NOT_TEXT or name == "header" and not around.article
     made.doubtful = name not in _PAGE and not is_main and (name == "form" or bool(words & _NOT_TEXT_NAMES))
