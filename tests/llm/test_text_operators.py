@@ -72,6 +72,19 @@ def test_numbered_articles_stay_beside_a_fixed_teaser(spark):
     assert sorted(r["text"] for r in got) == [f"Story {i}\nRead {i} next" for i in range(4)]
 
 
+def test_template_texts_inside_articles_are_ordered_and_no_copies(spark):
+    # Made-up pages: a notice in every article, two topics in changing order, and a site of copied articles.
+    page = "<body><article><p>Story {0} goes on for many more words than the notice does</p>{1}<p>Join us</p></article></body>"
+    topics = ["<p>Red</p><p>Blue</p>", "<p>Blue</p><p>Red</p>"]
+    rows = [(i, "http://site.example/a", page.format(i, topics[i % 2])) for i in range(4)]
+    copy = "<body><article><p>The same long story</p><p>on every page</p><p>{0}</p></article></body>"
+    rows += [(10 + i, "http://copies.example/a", copy.format(i)) for i in range(4)]
+    found = with_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    got = {r["page_id"]: r["text"].split("\n") for r in found}
+    assert got[0][1:] == ["Red", "Blue"] and got[1][1:] == ["Blue", "Red"] and got[1][0].startswith("Story 1 ")
+    assert got[12] == ["The same long story", "on every page", "2"]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     day = dt.datetime(2024, 1, 1)
 

@@ -1,10 +1,10 @@
 """Main text of web pages, with the parts that a site repeats deduced from its own pages.
 
-A page is read as tokens: elements, told apart by their path, and runs of text outside articles.
+A page is read as tokens: elements, told apart by their path, and blocks of text.
 Tokens of a site that occur equally often on each of its pages share an occurrence vector and form
 an equivalence class.  A class of several tokens, on most pages of the site, belongs to the site's
-template and nests where its paths say.  What lies between the template's tokens are slots.  The
-template's article slots are extracted, or, where a site marks no articles, all its slots but those
+template if its tokens keep their order and lie in one slot of the site's widest class.  What lies
+between the template's tokens are slots.  The template's article slots are extracted, or, where a site marks no articles, all its slots but those
 of menus, notices, adverts and the like, which are known by their elements.
 
 Occurrence vectors are never built.  Each page adds a hash of its id and the count to a token's
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh64_intdigest
@@ -120,13 +120,12 @@ def _keep_wrappers(elements: list[_Element]) -> None:
         element.left_out = element.left_out or element.doubtful or element.around.left_out
 
 
-def page_parts(page: str) -> Iterator[tuple[str, str | None, str, bool]]:
-    """``(path, text, article, starts a block)`` of each element and of each run of text.
+def page_parts(page: str) -> Iterator[tuple[str, str | None, str]]:
+    """``(path, text, article)`` of each element and of each block of text.
 
     ``text`` is None for an element, and ``article`` is the path of the outermost article element
     around, if any.  Text in boilerplate elements is left out, but no element around the article
-    counts as one for its name or for being a form.  Inline markup splits a run without starting a
-    block.  Unclosed elements end with the element around them, and stray end tags are ignored.
+    counts as one for its name or for being a form.  Inline markup starts no block.  Unclosed elements end with the element around them, and stray end tags are ignored.
     """
     here = _Element("", None)
     elements, parts = [here], []
@@ -158,14 +157,20 @@ def page_parts(page: str) -> Iterator[tuple[str, str | None, str, bool]]:
         parts.append((here, page[at:], fresh))
         here.letters += len(page[at:].strip())
     _keep_wrappers(elements)
-    fresh = False
-    for element, text, starts in parts:
-        fresh = fresh or starts
+    block: list[str] = []
+    inside = here
+    for element, text, starts in [*parts, (here, None, True)]:
+        if starts or text is None:
+            line = " ".join(html.unescape("".join(block)).split())
+            if line:
+                yield inside.path, line, inside.article
+            block = []
         if text is None:
-            yield element.path, None, element.article, False
+            if not starts:
+                yield element.path, None, element.article
         elif not element.left_out:
-            yield element.path, text, element.article, fresh
-            fresh = False
+            block.append(text)
+            inside = element
 
 
 def _token(*parts: str) -> int:
@@ -173,25 +178,58 @@ def _token(*parts: str) -> int:
 
 
 def _page_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The page's elements down to its articles and the texts outside them, with their counts."""
+    """The page's elements and blocks of text, with their counts."""
     for batch in batches:
         rows = []
         for host, page_id, page in zip(batch["host"], batch["page_id"], batch["html"]):
-            counts: Counter[int] = Counter()
-            for path, text, article, _ in page_parts(page or ""):
-                if text is None and article in ("", path):
-                    counts[_token(path)] += 1
-                elif text and not article and text.strip():
-                    counts[_token(path, " ".join(text.split()))] += 1
+            counts = Counter(_token(path, text or "") for path, text, _ in page_parts(page or ""))
             rows += [(host, page_id, token, n) for token, n in counts.items()]
         yield pd.DataFrame(rows, columns=["host", "page_id", "token", "n"])
 
 
+def _token_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Where the tokens of a site's classes stand on its pages, summed up per batch.
+
+    ``place`` is a token's place within its class and ``slot`` the slot of the site's widest class
+    that it lies in.  ``letters`` counts the token's text inside articles, and ``article_letters``
+    all text inside the articles of the pages that have the token.
+    """
+    for batch in batches:
+        found: dict[tuple[str, int, int], list[int]] = {}
+        for host, page, tokens, sizes in zip(batch["host"], batch["html"], batch["tokens"], batch["sizes"]):
+            class_of = dict(zip(map(int, tokens), (c for c, size in enumerate(sizes) for _ in range(size))))
+            seen, met, slot, all_letters = [0] * len(sizes), set(), 0, 0
+            for path, text, article in page_parts(page or ""):
+                letters = len(text) if text and article else 0
+                all_letters += letters
+                token = _token(path, text or "")
+                if token not in class_of:
+                    continue
+                c = class_of[token]
+                place = seen[c] % int(sizes[c])
+                seen[c] += 1
+                if c == 0:
+                    slot = place
+                within = slot if c else 0
+                row = found.setdefault((host, c, token), [place, place, within, within, 0, 0])
+                row[:5] = min(row[0], place), max(row[1], place), min(row[2], within), max(row[3], within), row[4] + letters
+                met.add((host, c, token))
+            for key in met:
+                found[key][5] += all_letters
+        yield pd.DataFrame([(*key, *row) for key, row in found.items()], columns=_PLACES)
+
+
+_PLACES = ["host", "class", "token", "place", "last_place", "slot", "last_slot", "letters", "article_letters"]
+
+
 def site_templates(pages: DataFrame) -> DataFrame:
     """``host, template``: the elements and texts of each site's template, as token hashes.
 
     ``pages`` needs ``host``, ``page_id`` and ``html``.  A class counts if it is on at least half of
     the site's pages (and on three), and if it holds two tokens or more: one token alone may recur by chance.
+    Its tokens must come in the same order on every page, and in the same slot of the site's widest
+    class; tokens that don't are left out, and a class that is spread over several slots is split
+    into one for each.  Texts that make up over half of their articles are copied articles and no template.
     """
     tokens = pages.mapInPandas(_page_tokens, "host string, page_id bigint, token bigint, n int")
     vectors = tokens.groupBy("host", "token").agg(
@@ -201,7 +239,27 @@ def site_templates(pages: DataFrame) -> DataFrame:
     # Half of the pages hold each token that is left, so a site has few of them.
     common = vectors.where(F.col("pages") >= LEAST_PAGES).join(sizes, "host").where("2 * pages >= all_pages")
     classes = common.groupBy("host", "signature", "pages").agg(F.collect_list("token").alias("tokens"))
-    return classes.where(F.size("tokens") > 1).groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+    widest_first = F.sort_array(F.collect_list(F.struct("pages", F.size("tokens").alias("size"), "tokens")), asc=False)
+    sites = classes.where(F.size("tokens") > 1).groupBy("host").agg(widest_first.alias("classes"))
+    sites = materialize(sites.select("host", F.flatten("classes.tokens").alias("tokens"), F.col("classes.size").alias("sizes")))
+
+    small = row_limit_holds(sites, BROADCAST_ROW_LIMIT // 10)
+    places = pages.select("host", "html").join(F.broadcast(sites) if small else sites, "host").mapInPandas(
+        _token_places,
+        "host string, class int, token bigint, place int, last_place int, slot int, last_slot int, "
+        "letters bigint, article_letters bigint",
+    )
+    lowest, highest = ("place", "slot"), ("last_place", "last_slot")
+    placed = places.groupBy("host", "class", "token").agg(
+        *[F.min(c).alias(c) for c in lowest], *[F.max(c).alias(c) for c in highest],
+        *[F.sum(c).alias(c) for c in ("letters", "article_letters")],
+    )
+    copied = 2 * F.sum("letters").over(Window.partitionBy("host", "class")) > F.col("article_letters")
+    steady = placed.withColumn("copied", copied).where(
+        "place = last_place and slot = last_slot and not (copied and letters > 0)"
+    )
+    nested = steady.groupBy("host", "class", "slot").agg(F.collect_list("token").alias("tokens"))
+    return nested.where(F.size("tokens") > 1).groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
 def extract_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
@@ -210,17 +268,10 @@ def extract_text(page: str | None, template: frozenset[int] = frozenset()) -> st
     Articles that the template doesn't know count only on pages with none that it knows.  On pages
     without articles, everything outside the template is taken.
     """
-    runs = [run for run in page_parts(page or "") if run[1] is not None]
-    articles = {article for _, text, article, _ in runs if article and text.strip()}
-    slots = {article for article in articles if _token(article) in template} or articles
-    blocks: list[list[str]] = []
-    for path, text, article, fresh in runs:
-        if fresh or not blocks:
-            blocks.append([])
-        if article in slots if slots else _token(path, " ".join(text.split())) not in template:
-            blocks[-1].append(text)
-    lines = (" ".join(html.unescape("".join(block)).split()) for block in blocks)
-    return "\n".join(line for line in lines if line)
+    blocks = [part for part in page_parts(page or "") if part[1] is not None]
+    articles = {article for _, _, article in blocks if article}
+    slots = {article for article in articles if _token(article, "") in template} or articles or {""}
+    return "\n".join(text for path, text, article in blocks if article in slots and _token(path, text) not in template)
 
 
 @F.pandas_udf(StringType())
