@@ -162,6 +162,14 @@ def test_mixture_reaches_its_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_are_mixed_one_by_one(spark):
+    docs = spark.createDataFrame([(None, "web", f"text {i:04}") for i in range(2_000)], "doc_id bigint, source string, text string")
+    mixed = [(r["text"], r["copy"]) for r in mix_sources(docs).collect()]
+    assert len(mixed) == pytest.approx(2_000, rel=0.1)
+    assert len({text for text, _ in mixed}) == pytest.approx(2_000 * 0.632, rel=0.1)
+    assert [text for text, _ in mixed] != sorted(text for text, _ in mixed)
+
+
 def test_shards_are_equally_full_and_gapless(spark):
     rows = [(i,) for i in range(2_003)] + [(5,), (5,), (None,)]
     docs = spark.createDataFrame(rows, "doc_id bigint").withColumn("shard", F.lit("clashes"))

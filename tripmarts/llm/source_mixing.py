@@ -3,7 +3,7 @@
 A source's repetition rate is its target share of the output over its present share.  Each
 document draws a number from a hash of its id, and inverting the Poisson distribution with its
 source's rate turns that number into a count of copies.  A document's count depends only on its
-id, the seed and the rate, so reruns and lost executors give the same mixture.
+id (or its content, if it has none), the seed and the rate, so reruns and lost executors give the same mixture.
 """
 
 from __future__ import annotations
@@ -81,15 +81,17 @@ def mix_sources(
     """Repeat or drop documents so that sources reach their target weights, in random order.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; all its columns are kept, and ``copy``
-    numbers a document's copies from 1.  Rows that repeat an id draw the same count.  NULL texts
-    have no bytes but take part.  The result is shuffled globally: copies are dealt to partitions
-    by hash and ordered by hash within them.
+    numbers a document's copies from 1.  Rows that repeat an id draw the same count, and rows
+    without an id draw by their content.  NULL texts have no bytes but take part.  The result is
+    shuffled globally: copies are dealt to partitions by hash and ordered by hash within them.
     """
     steps = repetition_rates(docs, weights, smoothing=smoothing, epochs=epochs).select(
         F.col("source").alias("_source"), _poisson_steps("rate").alias("_steps")
     )
     small = row_limit_holds(steps, BROADCAST_ROW_LIMIT // 100)
-    drawn = hashed_uniform("doc_id", seed=seed)
+    no_id = F.col("doc_id").isNull()
+    content = [f.name for f in docs.schema if "map<" not in f.dataType.simpleString()]  # maps have no hash
+    drawn = F.when(no_id, hashed_uniform(*content, seed=seed)).otherwise(hashed_uniform("doc_id", seed=seed))
     known = docs.join(F.broadcast(steps) if small else steps, F.col("source").eqNullSafe(F.col("_source")))
     count = F.size(F.filter("_steps", lambda p: p <= F.col("_drawn")))
     copies = (
@@ -99,7 +101,8 @@ def mix_sources(
         .withColumn(copy, F.explode(F.sequence(F.lit(1), "_count")))
         .drop("_source", "_steps", "_drawn", "_count")
     )
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", copy)
+    by_content = F.xxhash64(F.lit(seed + 1), *[c for c in content if c != copy], copy)
+    order = F.when(no_id, by_content).otherwise(F.xxhash64(F.lit(seed + 1), "doc_id", copy))
     return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
 
 
