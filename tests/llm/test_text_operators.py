@@ -150,6 +150,14 @@ def test_quality_model_on_held_out_documents(spark, sf001):
     assert 0 <= model.score(quality_model.passage_features(b"")) <= 1
 
 
+def test_quality_model_learns_from_every_passage(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(quality_model.AttentionModel, "fit", lambda model, bags, labels: sizes.extend(map(len, bags)) or model)
+    docs = spark.createDataFrame([(1, "word " * 6_400)], "doc_id bigint, text string")
+    quality_model.train_quality_model(docs, spark.createDataFrame([(1, 1)], "doc_id bigint, quality int"))
+    assert sizes == [100]
+
+
 def test_mixture_reaches_its_weights(spark):
     rows = [(i, "big" if i % 10 else "small", "x" * 10) for i in range(20_000)] + [(-1, None, None), (-2, "big", "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")

@@ -17,10 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PASSAGE_WORDS = 64
-# Training sees at most this many labelled documents, and this many passages of each, spread
-# evenly over the text.  Scoring sees every passage.
+# Training sees at most this many labelled documents, and every passage of each.
 TRAINING_DOCUMENTS = 4_000
-TRAINING_PASSAGES = 32
 ACCEPT_SCORE = 0.3
 
 # Byte classes: each ASCII punctuation mark alone; lower case, upper case, digits and non-ASCII together.
@@ -118,11 +116,7 @@ def train_quality_model(
 
     def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = []
-            for text in batch["text"]:
-                rows = passage_features(text)
-                spread = np.unique(np.linspace(0, len(rows) - 1, TRAINING_PASSAGES).astype(int))
-                kept.append(rows[spread].tobytes())
+            kept = [passage_features(text).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "passages": kept})
 
     sample = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(picked), "doc_id")
