@@ -200,6 +200,13 @@ def test_rows_without_an_id_or_with_one_id_fill_shards_evenly(spark):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_copies_of_a_document_get_distant_slots(spark):
+    got = assign_shards(spark.createDataFrame([(i // 3,) for i in range(3_000)], "doc_id bigint"), 7).collect()
+    at = {(r["shard"], r["slot"]): r["doc_id"] for r in got}
+    assert len(at) == 3_000
+    assert not [place for place, doc in at.items() if doc in (at.get((place[0], place[1] + d)) for d in range(1, 50))]
+
+
 def test_most_documents_stay_when_a_shard_is_added():
     def homes(shards):
         nodes = [(p, s) for p, s in ring_nodes(shards, 128)]

@@ -10,15 +10,18 @@ Where the documents of an arc go depends only on how many documents each arc hol
 has one row per virtual node, whatever the input, so the overflow is settled on it, and documents
 then look up their place by their rank within their arc.  Ranks are counted within short pieces of
 an arc, so no task sorts more than about one document in 65,536.
+
+Neighbours on the ring, such as copies of one document, get slots far apart in their shard.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHARDS = 40
@@ -65,14 +68,22 @@ def settle_overflow(owners: list[int], counts: list[int], shards: int) -> list[t
     return out
 
 
+def slot_stride(size: int) -> int:
+    """A step that visits each of ``size`` slots once, with early steps far apart (the golden ratio)."""
+    stride = max(1, round(size * 0.618034))
+    while math.gcd(stride, size) > 1:
+        stride += 1
+    return stride
+
+
 def assign_shards(
     docs: DataFrame, shards: int = SHARDS, *, nodes_per_shard: int = NODES_PER_SHARD, seed: int = SEED
 ) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (place within the shard, from 0).
 
     ``docs`` needs ``doc_id``; columns already called ``shard`` or ``slot`` are replaced, all
-    others are kept.  Rows that repeat an id lie together on the ring and may be split by a full
-    shard.  Rows without an id are placed by their content.  Ties are broken by the row's content, and equal rows are
+    others are kept.  Rows that repeat an id lie together on the ring, may be split by a full
+    shard, and get slots that are far apart.  Rows without an id are placed by their content.  Ties are broken by the row's content, and equal rows are
     interchangeable.  An empty table gives an empty table.
     """
     spark = docs.sparkSession
@@ -106,6 +117,13 @@ def assign_shards(
     )
     before = spark.createDataFrame(pieces, "_arc int, _piece int, _before bigint")
     order = Window.partitionBy("_arc", "_piece").orderBy("_point", "doc_id", F.xxhash64(*rest))
+    least, larger = divmod(sum(counts), shards)
+
+    def spread(slot: Column, size: int) -> Column:
+        return slot * F.lit(slot_stride(size)) % F.lit(max(size, 1))
+
+    in_order = F.col("_range.slot") + F.col("_rank") - F.col("_range.rank")
+    slot = F.when(F.col("_range.shard") < larger, spread(in_order, least + 1)).otherwise(spread(in_order, least))
     mine = F.element_at(F.filter("_ranges", lambda r: r["rank"] <= F.col("_rank")), -1)
     return (
         placed.withColumn("_in_piece", F.row_number().over(order) - 1)
@@ -116,7 +134,7 @@ def assign_shards(
         .select(
             *rest,
             F.col("_range.shard").alias("shard"),
-            (F.col("_range.slot") + F.col("_rank") - F.col("_range.rank")).alias("slot"),
+            slot.alias("slot"),
         )
     )
 
