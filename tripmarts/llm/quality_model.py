@@ -95,7 +95,9 @@ class AttentionModel:
         return self
 
     def score(self, passages: np.ndarray) -> float:
-        """Probability that a document with these passages is good."""
+        """Probability that a document with these passages is good; 0.5 from a model that has learned nothing."""
+        if not self.weights:
+            return 0.5
         return float(self._forward(passages, np.array([0]), np.array([len(passages)]))[-1][0])
 
 
@@ -105,7 +107,7 @@ def train_quality_model(
     """Fit a model to ``labels`` (``doc_id``, ``quality`` 0 or 1) of ``docs`` (``doc_id``, ``text``).
 
     Takes ``documents`` labelled ids at most, picked by hash.  Labels that are NULL or whose document
-    is missing don't count.  Without any labels an error is raised.
+    is missing don't count.  Without any labels the model stays untrained and scores every text 0.5.
     """
     picked = (
         labels.where("quality is not null and doc_id is not null")
@@ -122,7 +124,7 @@ def train_quality_model(
     sample = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(picked), "doc_id")
     rows = sample.mapInPandas(bags, "doc_id bigint, quality double, passages binary").toPandas()
     if rows.empty:
-        raise ValueError("no labelled documents to learn from")
+        return AttentionModel(seed=seed)
     rows = rows.sort_values(["doc_id", "quality", "passages"], kind="stable")
     found = [np.frombuffer(p, dtype=np.float32).reshape(-1, FEATURES) for p in rows["passages"]]
     return AttentionModel(seed=seed).fit(found, rows["quality"].to_numpy())
