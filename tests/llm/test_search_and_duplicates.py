@@ -180,3 +180,11 @@ def test_empty_tables(spark):
     assert near_duplicate_groups(none).count() == one_of_each_group(none).count() == 0
     assert without_repeated_passages(none).count() == 0
     assert decontaminated(spark.createDataFrame([(1, "a b")], TEXTS), benchmark).count() == 1
+
+
+def test_unrelated_texts_with_one_id_all_stay(spark):
+    rng = random.Random(8)
+    one, two = text(rng, 80), text(rng, 80)
+    rows = [(5, one), (5, two), (3, one), (5, two), (7, two), (None, one)]
+    kept = one_of_each_group(spark.createDataFrame(rows, TEXTS)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, one), (5, two), (None, one)], key=str)

@@ -207,12 +207,19 @@ def fingerprint_hex(print: str | Column = "fingerprint") -> Column:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, columns unchanged.
 
-    Of rows that repeat an id one stays.  Rows without an id can't be told apart, so they all stay.
+    Groups are formed by fingerprints alone, so unrelated texts that share an id all stay.  Rows
+    without an id can't be told apart, so they all stay.
     """
-    groups = near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    text = F.col("text").cast("binary")
+    known = docs.where("doc_id is not null")
+    printed = materialize(known.select("doc_id", F.xxhash64(text).alias("_text"), _fingerprints(text).alias("print")))
+    firsts = printed.groupBy("print").agg(F.min(F.struct("doc_id", "_text")).alias("first"))
+    firsts = materialize(firsts.withColumn("node", F.col("print")))
+    joined = connected_components(fingerprint_links(firsts.select("print", "node")))
+    group = F.coalesce("component", "node")
+    first = firsts.join(joined, "node", "left").groupBy(group.alias("group")).agg(F.min("first").alias("first"))
+    kept = docs.withColumn("_text", F.xxhash64(text)).join(first.select("first.*"), ["doc_id", "_text"], "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text").unionByName(docs.where("doc_id is null"))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
