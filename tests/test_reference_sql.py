@@ -59,6 +59,12 @@ CASES = {
     "same_route_fare_gap": "same_route_fare_gap",
     "peak_trips_in_progress": "peak_trips_in_progress",
     "shape_change": "shape_change",
+    "trip_subtotals": "trip_subtotals",
+    "nearest_rideshare_offer": "nearest_rideshare_offer",
+    "idle_stretches": "idle_stretches",
+    "collapse_date_by_zone": "collapse_date_by_zone",
+    "share_change_causes": "share_change_causes",
+    "refund_matches": "refund_matches",
     "table_profile": "table_profile_rideshare",
     "vintage_schema_diff": "vintage_schema_diff",
 }

@@ -94,6 +94,11 @@ class StudyWindow:
                 y, m = (y + 1, 1) if m == 12 else (y, m + 1)
         return out
 
+    def year_bounds(self) -> dict[int, tuple[dt.datetime, dt.datetime]]:
+        """First instant in the window, and the first one after the year, of each checkpoint year."""
+        cutoff = _parse(self.start) if self.start else dt.datetime.min
+        return {y: (max(dt.datetime(y, 1, 1), cutoff), dt.datetime(y + 1, 1, 1)) for y in sorted(self.months_per_year())}
+
     def baseline_year(self) -> int:
         """The first checkpoint year that has any month in the window."""
         return min(self.months_per_year())
@@ -135,8 +140,8 @@ def _micros_of_day(c: Column) -> Column:
     return whole + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
 
 
-def wall_clock_seconds(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end`` on the wall clock, truncated toward zero.
+def wall_clock_micros(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock.
 
     Built from calendar days and time of day only, so no session time zone
     takes part: a trip across a daylight-saving change lasts what its two
@@ -145,5 +150,10 @@ def wall_clock_seconds(start: Column | str, end: Column | str) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     days = F.datediff(F.to_date(e), F.to_date(s)).cast("bigint")
-    micros = days * 86_400_000_000 + _micros_of_day(e) - _micros_of_day(s)
+    return days * 86_400_000_000 + _micros_of_day(e) - _micros_of_day(s)
+
+
+def wall_clock_seconds(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from ``start`` to ``end`` on the wall clock, truncated toward zero."""
+    micros = wall_clock_micros(start, end)
     return ((micros - micros % 1_000_000) / 1_000_000).cast("bigint")

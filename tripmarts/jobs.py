@@ -19,7 +19,7 @@ from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow
 from tripmarts.operators.conform import in_study_window
 from tripmarts.operators.conform import silver as conform_silver
 from tripmarts.operators.relational import join_dimension
-from tripmarts.plans import comparisons, explore, findings, profiles, quality
+from tripmarts.plans import availability, clustered, comparisons, explore, findings, network, profiles, quality, refunds, turning_points
 from tripmarts.plans import marts as M
 from tripmarts.plans import pipeline, refresh
 from tripmarts.sources.feeds import RIDESHARE, YELLOW
@@ -29,6 +29,8 @@ from tripmarts.sources.tables import RawTables, zone_dimension
 # A rebalanced silver write aims at this many rows per file, and at some files however small it is.
 ROWS_PER_FILE = 5_000_000
 LEAST_FILES = 8
+# Filters on a clustered table can only skip whole files, so it has more of them.
+LEAST_CLUSTERED_FILES = 80
 # Collapse and recovery without the baseline year: the study from March 2020.
 SINCE_COLLAPSE = StudyWindow((2020, 2025), "2020-03-01 00:00:00")
 
@@ -177,6 +179,12 @@ def trips_by_zone(spark: SparkSession, root: str | RawTables, window: StudyWindo
     return _publish_mart(spark, root, "trips_by_zone", mart)
 
 
+def trip_subtotals(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Pickups by year, borough and mode with every subtotal; written, then served from storage."""
+    raw = _raw(spark, root)
+    return _publish_mart(spark, root, "trip_subtotals", M.trip_subtotals(_trips(raw, window=window), _zones(raw)))
+
+
 def mode_share(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
     """Each mode's share of its year's trips."""
     return M.mode_share(_trips(_raw(spark, root), window=window))
@@ -349,6 +357,56 @@ def shape_change(spark: SparkSession, root: str | RawTables, window: StudyWindow
     return comparisons.shape_change(_trips(_raw(spark, root), window=window), window)
 
 
+def nearest_rideshare_offer(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Each yellow trip with the rideshare trip on its route that is closest in time."""
+    raw = _raw(spark, root)
+    return availability.nearest_offer(pipeline.silver_yellow(raw, window), pipeline.silver_rideshare(raw, window))
+
+
+def idle_stretches(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The longest time that each zone went without a pickup, per mode and study year."""
+    raw = _raw(spark, root)
+    return availability.idle_stretches(_trips(raw, window=window), _zones(raw), window)
+
+
+def distinct_routes_by_period(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Different routes per mode and month, quarter and year, from stored monthly summaries."""
+    path = place(spark, root, "route-summaries")
+    trips = _trips(_raw(spark, root), ("pickup_datetime", "pu_location_id", "do_location_id"), window)
+    write_table(network.route_summaries(trips), path)
+    return network.distinct_routes(read_back(spark, path))
+
+
+def collapse_date_by_zone(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW, year: int = turning_points.COLLAPSE_YEAR
+) -> DataFrame:
+    """The day of ``year`` on which each zone's trips broke down, per mode."""
+    return turning_points.collapse_dates(_trips(_raw(spark, root), window=window), year)
+
+
+def zone_importance(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Zones ranked by how strongly the flow of trips leads to them, per mode and study year."""
+    return network.zone_importance(_trips(_raw(spark, root), ("pickup_datetime", "pu_location_id", "do_location_id"), window))
+
+
+def recovery_intervals(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW, seed: int = turning_points.SEED
+) -> DataFrame:
+    """Each mode's recovery against the baseline year, with bounds for the luck of single days."""
+    return turning_points.recovery_intervals(_trips(_raw(spark, root), ("pickup_datetime",), window), window, seed=seed)
+
+
+def share_change_causes(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Rideshare's gain in share, split into zones that grew or shrank and riders who switched."""
+    return turning_points.share_change_causes(_trips(_raw(spark, root), window=window), window)
+
+
 # Quality ------------------------------------------------------------------
 
 
@@ -410,6 +468,11 @@ def stored_marts_check(spark: SparkSession, build: str, zones: DataFrame) -> Dat
     return quality.mart_consistency_check(trips, zones, tables)
 
 
+def refund_matches(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Each yellow refund, and whether it cancels a trip of its own."""
+    return refunds.match_refunds(pipeline.silver_yellow(_raw(spark, root), window))
+
+
 # Build and layout ---------------------------------------------------------
 
 
@@ -498,3 +561,17 @@ def sink_rebalanced(
     df = pipeline.silver_rideshare(_raw(spark, root), window)
     write_table(df, path, files=files or max(LEAST_FILES, -(-df.count() // ROWS_PER_FILE)))
     return read_back(spark, path, df.schema)
+
+
+def silver_clustered(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW, files: int | None = None
+) -> DataFrame:
+    """Store silver rideshare by zone and time at once; report how many files each filter skips.
+
+    By default the number of files follows the number of rows.
+    """
+    path = place(spark, root, "silver-rideshare-clustered")
+    df = pipeline.silver_rideshare(_raw(spark, root), window)
+    write_table(clustered.clustered(df, files or max(LEAST_CLUSTERED_FILES, -(-df.count() // ROWS_PER_FILE))), path)
+    print(f"the table lies in {path}")
+    return clustered.skipped_files(read_back(spark, path, df.schema))

@@ -34,6 +34,7 @@ KEYS = {
     "mode_share": ("year", "mode"),
     "mode_shift_yoy": ("year", "mode"),
     "hourly_zone_counts": ("year", "month", "hour", "pu_location_id", "mode"),
+    "trip_subtotals": ("year", "Borough", "mode", "all_years", "all_boroughs", "all_modes"),
 }
 
 
@@ -88,6 +89,21 @@ def trips_by_zone(trips: DataFrame, zones: DataFrame, *, ordered: bool = True) -
     return boroughs_from_zone_counts(count_by(trips, "pu_location_id", "mode"), zones, ordered=ordered)
 
 
+def trip_subtotals(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups by year, borough and mode, with every subtotal: ``count`` for each of eight levels.
+
+    A column that a level sums over is NULL and has its flag set (``all_years``, ``all_boroughs``,
+    ``all_modes``), which tells a total from zones whose borough is missing.  Trips match zones as
+    in ``trips_by_zone``.  They are counted per zone first, so the levels multiply counts, not trips.
+    """
+    joined = join_dimension(count_by(trips, _year(), "pu_location_id", "mode"), zones, "pu_location_id", "location_id")
+    flags = {"year": "all_years", "Borough": "all_boroughs", "mode": "all_modes"}
+    totals = joined.cube(*flags).agg(
+        *[F.grouping(c).cast("boolean").alias(flag) for c, flag in flags.items()], F.sum("count").cast("bigint").alias("count")
+    )
+    return totals.select(*flags, *flags.values(), "count")
+
+
 def shares_from_yearly(yearly: DataFrame) -> DataFrame:
     """``year, mode, count, pct`` from yearly counts per mode."""
     return with_share(yearly, "count", ["year"], "pct").orderBy(*KEYS["mode_share"])
