@@ -3,12 +3,14 @@
 import base64
 import datetime as dt
 import re
+import time
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tripmarts.llm import quality_model, token_lengths
+from tripmarts.llm import main_text, quality_model, token_lengths
 from tripmarts.llm.main_text import extract_text, with_main_text
 from tripmarts.llm.quality_rules import with_base_counts, with_quality_verdict
 from tripmarts.llm.revisits import canonical_url, resolve_not_modified
@@ -72,17 +74,72 @@ def test_numbered_articles_stay_beside_a_fixed_teaser(spark):
     assert sorted(r["text"] for r in got) == [f"Story {i}\nRead {i} next" for i in range(4)]
 
 
-def test_template_texts_inside_articles_are_ordered_and_no_copies(spark):
-    # Made-up pages: a notice in every article, two topics in changing order, and a site of copied articles.
-    page = "<body><article><p>Story {0} goes on for many more words than the notice does</p>{1}<p>Join us</p></article></body>"
-    topics = ["<p>Red</p><p>Blue</p>", "<p>Blue</p><p>Red</p>"]
-    rows = [(i, "http://site.example/a", page.format(i, topics[i % 2])) for i in range(4)]
-    copy = "<body><article><p>The same long story</p><p>on every page</p><p>{0}</p></article></body>"
-    rows += [(10 + i, "http://copies.example/a", copy.format(i)) for i in range(4)]
+def _texts(spark, pages: list[str], host: str = "site.example") -> list[str]:
+    """The main text of each page of one site."""
+    rows = [(i, f"http://{host}/{i}", page) for i, page in enumerate(pages)]
     found = with_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
-    got = {r["page_id"]: r["text"].split("\n") for r in found}
-    assert got[0][1:] == ["Red", "Blue"] and got[1][1:] == ["Blue", "Red"] and got[1][0].startswith("Story 1 ")
-    assert got[12] == ["The same long story", "on every page", "2"]
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+@pytest.mark.parametrize("element", ["article", 'div class="recipe"'])
+def test_articles_keep_the_texts_that_they_share(spark, element):
+    # Made-up recipes: byline and headings are the same on every page, and so are menu and footer.
+    page = "<body><div class='top'>Recipes</div><{1}><h1>Dish {0}</h1><p>By Ann Lee</p><h2>Ingredients</h2><ul><li>{0} eggs</ul><h2>Method</h2><p>Boil {0} minutes</{2}><div class='end'>Contact</div></body>"
+    got = _texts(spark, [page.format(i, element, element.split()[0]) for i in range(6)])
+    assert got == [f"Dish {i}\nBy Ann Lee\nIngredients\n{i} eggs\nMethod\nBoil {i} minutes" for i in range(6)]
+    copies = _texts(spark, [f"<body><article><p>The same long story</p><p>on every page</p><p>{i}</p></article></body>" for i in range(4)])
+    assert copies == [f"The same long story\non every page\n{i}" for i in range(4)]
+
+
+def test_a_heading_beside_the_main_element_is_kept(spark):
+    page = "<body><div><ul><li>Home {0}</ul><h1>Title {0}</h1><p>Share this</p><div>A story about {0}, told at some length</div></div></body>"
+    assert _texts(spark, [page.format(i) for i in range(5)]) == [f"Title {i}\nA story about {i}, told at some length" for i in range(5)]
+
+
+def test_the_template_finds_articles_without_any_names(sf001, monkeypatch):
+    """On sites with enough pages the result is the same when no element or class name means anything."""
+    pages = [r for r in pq.read_table(f"{sf001}/pages.parquet").to_pylist() if r["html"]]
+    host = lambda r: re.sub(r"^\w+://([^/?#]*).*", r"\1", r["url"], flags=re.S).lower()
+    sites = {}
+    for r in pages:
+        sites.setdefault(host(r), []).append(r["html"])
+    want = {h: [extract_text(p) for p in site] for h, site in sites.items() if len(site) >= 6}
+    for names in ("_NOT_TEXT", "_ARTICLE", "_NOT_TEXT_NAMES"):
+        monkeypatch.setattr(main_text, names, frozenset())
+    assert want and all(extract_text(p) != t for h, texts in want.items() for p, t in zip(sites[h], texts))
+    for h, texts in want.items():
+        assert [extract_text(p, _plain_template(sites[h])) for p in sites[h]] == texts
+
+
+def _plain_template(pages: list[str]) -> dict:
+    """A site's template by comparing occurrence vectors outright; its tokens are in order by their paths."""
+    read = [main_text._tokens(*main_text.read_page(p)) for p in pages]
+    vectors = {t: tuple(t in page for page in read) for page in read for t in page}
+    classes = Counter(vectors.values())
+    common = [t for t, v in vectors.items() if 2 * sum(v) >= len(pages) and sum(v) >= 3 and classes[v] > 1]
+    letters = {t: sum(page[t][0].letters for page in read if t in page and not page[t][1]) for t in common}
+    sample = {t: e for page in read for t, (e, is_text) in page.items() if not is_text}
+    main = max((sample[t].depth, letters[t], t) for t in common if t in sample and 2 * letters[t] > max(letters.values()))[2]
+    return {"articles": [], "token": main, "whole_page": sample[main].whole_page, "texts": [t for t in common if t not in sample]}
+
+
+def test_the_distributed_template_is_the_plain_one(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").select(main_text.host_of().alias("host"), "page_id", "html")
+    sites = {}
+    for r in pages.collect():
+        sites.setdefault(r["host"], []).append(r["html"] or "")
+    templates = {r["host"]: r["template"] for r in main_text.site_templates(pages).collect()}
+    assert {h for h, site in sites.items() if len(site) >= 6} <= templates.keys()
+    for h, template in templates.items():
+        plain = _plain_template(sites[h])
+        assert (template["token"], template["whole_page"]) == (plain["token"], plain["whole_page"])
+
+
+@pytest.mark.parametrize("text", ["if a<b ", '<a x="', "<a<a", "</", "<div>", "<article><p>", "<p '>"])
+def test_odd_markup_takes_no_longer_than_other_text(text):
+    started = time.monotonic()
+    extract_text(text * (1_000_000 // len(text)) + " end")
+    assert time.monotonic() - started < 10
 
 
 def test_revisits_take_the_latest_earlier_response(spark):
