@@ -298,3 +298,23 @@ def test_context_limits_match_brute_force(spark):
         assert (r.documents, r.documents_within, r.tokens_within) == (lengths.count(r.n_tokens), len(within), sum(within))
         assert r.tokens_truncated == sum(min(n, r.n_tokens) for n in lengths) and r.total_tokens == sum(lengths)
     assert token_lengths.context_limits(docs.limit(0)).count() == 0
+
+
+def test_tokens_of_very_long_runs():
+    """Five million equal characters, and shorter runs whose count the tokenizer itself can tell."""
+    pairs = [b" ", b"\n", b"a"]
+    ranks = [bytes([b]) for b in range(256)] + [c * n for n in (2, 4, 8) for c in pairs] + [b" a"]
+    vocabulary = b"\n".join(base64.b64encode(t) + b" %d" % i for i, t in enumerate(ranks))
+    count, own = token_lengths.count_tokens, token_lengths._encoding(vocabulary).encode_ordinary
+    for c in " \na":
+        assert count(c * 5_000_000, vocabulary) == 625_000
+    for run in (" " * 30_001, "\n" * 30_001, " \n\u3000" * 10_001, "\x1c" * 20_000, "a" * 30_001):
+        for text in (run, run + "a", "a" + run, f"b a{run}a 'll{run}{run}!", f"{run}\na", f"a\n{run} a"):
+            assert count(text, vocabulary) == len(own(text))
+    assert count("", vocabulary) == 0
+
+
+def test_a_missing_vocabulary_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        token_lengths.read_vocabulary()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,6 +25,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The vocabulary file travels to every task, so it may not be larger than this.
 MOST_VOCABULARY_BYTES = 64 << 20
 _LENGTHS_PER_BLOCK = 4096
+# White space as the split pattern knows it, in runs too long for the pattern's look-ahead.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 @lru_cache(maxsize=2)
@@ -34,21 +37,39 @@ def _encoding(vocabulary: bytes):
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def count_tokens(text: str, vocabulary: bytes) -> int:
+    """Tokens of a text of any length.
+
+    The pattern takes a run of white space as one piece, but for its last character if more text
+    follows, which goes with that text.  Long runs are cut out here by the same rule.
+    """
+    encoding = _encoding(vocabulary)
+    total = at = 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        total += len(encoding.encode_ordinary(text[at : run.start()]))
+        total += len(encoding._encode_single_piece(text[run.start() : end].encode()))
+        at = end
+    return total + len(encoding.encode_ordinary(text[at:]))
+
+
 def token_counter(vocabulary: bytes):
     """A column function: tokens of a text, 0 for NULL.  Special tokens' names count as plain text."""
 
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = _encoding(vocabulary).encode_ordinary
         for texts in batches:
-            yield pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+            yield pd.Series([count_tokens(t, vocabulary) if t else 0 for t in texts], dtype="int64")
 
     return count
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
     """The rank file at ``path``, by default the 50k byte-level one in the folder ``TOKENIZER_DIR``."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    if not path:
+        if not os.environ.get("TOKENIZER_DIR"):
+            raise ValueError("name a vocabulary file, or set TOKENIZER_DIR to the folder that holds " + VOCABULARY)
+        path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     if os.path.getsize(path) > MOST_VOCABULARY_BYTES:
         raise ValueError(f"{path} is larger than {MOST_VOCABULARY_BYTES} bytes")
     with open(path, "rb") as file:
