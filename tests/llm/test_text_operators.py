@@ -8,13 +8,15 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tripmarts.llm import main_text, quality_model, token_lengths
 from tripmarts.llm.main_text import extract_text, with_main_text
-from tripmarts.llm.quality_rules import with_base_counts, with_quality_verdict
+from tripmarts.llm.quality_rules import best_order, cascade_order, with_base_counts, with_quality_verdict
 from tripmarts.llm.revisits import canonical_url, resolve_not_modified
 from tripmarts.llm.sharding import assign_shards, ring_nodes, settle_overflow
+from tripmarts.llm.simhash import one_of_each_group
 from tripmarts.llm.source_mixing import mix_sources, repetition_rates
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
@@ -190,6 +192,42 @@ def test_base_counts_match_brute_force(spark):
     assert with_quality_verdict(docs.limit(0)).count() == 0
 
 
+def _fails_a_rule(t: str) -> bool:
+    words, lines = re.findall(r"[^\x20\x09-\x0D]+", t), t.split("\n")
+    chars, full = sum(map(len, words)), [x for x in lines if re.search(r"[^\x20\x09-\x0D]", x)]
+    count = lambda pattern: len(regex.findall(pattern, t, regex.M))
+    return (
+        not 2 * len(words) <= chars <= 12 * len(words)
+        or 10 * count(r"[#*$%&|<>]") > len(words)
+        or 2 * (len(full) - len(set(full))) > len(lines)
+        or 50 * len(set(words)) < len(words)
+        or 10 * count(r"\p{Lu}") > 3 * chars
+        or 10 * count(r"[\p{L}\p{M}]") < 6 * chars
+        or 10 * count(r"^[ \t]*[-*\u2022]") > 9 * len(lines)
+        or 10 * count(r"(\.\.\.|\u2026)[ \t]*$") > 3 * len(lines)
+    )
+
+
+def test_verdicts_match_plain_rules(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", F.lit("mine").alias("_words"))
+    odd = ["good words here " * 9 + "\n" + "- point\n" * 200, "wait for it ...\n" * 3 + "a b c d e f g h i j k l m n o p " * 2, "LOUD words " * 3 + "QUIET one two three four five six seven SHOUTED AGAIN AND AGAIN"]
+    docs = docs.union(spark.createDataFrame([(-i, t, "mine") for i, t in enumerate(odd, 1)], docs.schema))
+    rows = with_quality_verdict(docs).collect()
+    assert {r["_words"] for r in rows} == {"mine"}
+    wrong = [r["doc_id"] for r in rows if r["kept"] != (not r["base_failed"] and not _fails_a_rule(r["text"]))]
+    assert not wrong and 0 < sum(r["kept"] for r in rows) < len(rows)
+
+
+def test_rules_are_ordered_by_rejections_per_cost(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    slow = "length(regexp_replace(repeat(text, 20), '[^#]+', '')) > 1000000 or n_words = 21"
+    rules = {"slow": slow, "quick": "n_words % 5 = 0", "same again": "n_words % 10 = 0", "broad": "n_words % 5 < 3"}
+    assert cascade_order(docs, rules)[-1] == "slow"
+    failed = [(True, False, False), (True, True, False), (False, False, True), (True, True, False)]
+    assert best_order(failed, {"a": 1.0, "b": 0.5, "c": 9.0}) == ["b", "a", "c"]
+    assert best_order(failed, {"a": 1.0, "b": 0.9, "c": 2.0}) == ["a", "c", "b"]
+
+
 def test_rules_agree_with_the_quality_labels(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     judged = with_quality_verdict(docs).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("n_words >= 20")
@@ -318,3 +356,22 @@ def test_a_missing_vocabulary_is_named(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR", raising=False)
     with pytest.raises(ValueError, match="TOKENIZER_DIR"):
         token_lengths.read_vocabulary()
+
+
+def test_columns_of_the_caller_are_kept_whatever_their_names(spark):
+    """Every operator's helper names, tried as columns of the input, next to a map column."""
+    names = ["source", "_source", "_count", "_order", "copy", "of_source", "steps", "place", "_point", "_rank", "point", "doc", "arc", "range", "rank", "content", "_text", "_host", "_template", "page", "host", "template"]
+    rows = [(i, f"some words of text {i} " * 8, *["mine"] * len(names), {"a": "mine"}) for i in range(60)]
+    docs = spark.createDataFrame(rows, f"doc_id bigint, text string, {', '.join(f'`{n}` string' for n in names)}, tags map<string, string>")
+
+    def check(found, *replaced):
+        rows = found.collect()
+        assert rows and all(r[n] == "mine" for r in rows for n in names if n not in replaced)
+        assert all(r["tags"] == {"a": "mine"} for r in rows)
+
+    check(mix_sources(docs), "copy")
+    check(mix_sources(docs, copy="number"))
+    check(assign_shards(docs, 3))
+    check(one_of_each_group(docs))
+    pages = docs.withColumns({"page_id": F.col("doc_id"), "url": F.lit("http://a.example/"), "html": F.col("text")})
+    check(with_main_text(pages))

@@ -14,10 +14,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmarts.llm.names import free_names
 from tripmarts.sources.sinks import materialize
 
 REPEAT_WORDS = 8
 SAMPLE_ROWS = 1_000
+# How many documents a rule is timed on, counting repetitions.
+MEASURED_ROWS = 10_000
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Each rule says when a document fails.  "_words" is its array of words; the base counts are columns.
@@ -90,19 +93,45 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
+def best_order(failed: list[tuple[bool, ...]], cost: Mapping[str, float]) -> list[str]:
+    """Rules in the order that rejects most per cost, each judged by what the rules before it let through.
+
+    ``failed`` has one row per document, with one value per rule in the order of ``cost``.
+    Rules that reject nothing more come last, the cheapest first.
+    """
+    place = {name: i for i, name in enumerate(cost)}
+    order: list[str] = []
+    while len(order) < len(place):
+        rejected = {name: sum(row[i] for row in failed) for name, i in place.items() if name not in order}
+        best = max(rejected, key=lambda name: (rejected[name] / cost[name], -cost[name]))
+        order.append(best)
+        failed = [row for row in failed if not row[place[best]]]
+    return order
+
+
 def cascade_order(docs: DataFrame, rules: Mapping[str, str] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names, those that reject most documents per second of work first.
 
-    At most ``sample_rows`` rows of ``docs`` are measured.  They decide the order only, never a verdict.
+    About ``sample_rows`` rows of ``docs`` are measured, drawn evenly from all of it.  They decide the
+    order only, never a verdict.  A rule's cost is the time for applying it to the sample again
+    and again, without what the same job takes when there is no rule.
     """
-    sample = materialize(with_base_counts(docs.select("text").sample(0.2, 1).limit(sample_rows))).where(~base_failed())
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = materialize(with_base_counts(docs.select("text").sample(share, 1)).where(~base_failed()))
+    failed = [tuple(map(bool, row)) for row in sample.select(*[F.expr(rule).alias(name) for name, rule in rules.items()]).collect()]
+    repeated = sample.withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(1 + MEASURED_ROWS // max(len(failed), 1)))))
 
-    def worth(rule: str) -> float:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
-        return rejected / (time.perf_counter() - began)
+    def seconds(rule: str) -> float:
+        times = []
+        for _ in range(2):  # the first run also compiles
+            began = time.perf_counter()
+            repeated.agg(F.count_if(F.expr(rule))).first()
+            times.append(time.perf_counter() - began)
+        return min(times)
 
-    return sorted(rules, key=lambda name: -worth(rules[name]))
+    idle = seconds("n_words < 0")
+    # Less than a tenth of the empty job can't be told from nothing.
+    return best_order(failed, {name: max(seconds(rule) - idle, idle / 10) for name, rule in rules.items()})
 
 
 def with_quality_verdict(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
@@ -110,13 +139,16 @@ def with_quality_verdict(docs: DataFrame, rules: Mapping[str, str] = RULES) -> D
 
     ``kept`` is false if a base rule or any of ``rules`` fails the document.  ``text`` comes back
     with NULL turned into the empty string, which has no words and fails.  Repeated rows get equal
-    verdicts; columns that already bear one of the new names are replaced.
+    verdicts; columns that already bear one of the new names are replaced.  The rules expect words
+    between spaces, so texts in scripts that write none fail for their word length.
     """
-    counted = with_base_counts(docs)
+    (kept_back,) = free_names(docs.columns, "_words_given")
+    counted = with_base_counts(docs.withColumnRenamed("_words", kept_back))
     verdict = F.when(base_failed(), False)
     for name in cascade_order(docs, rules):
         verdict = verdict.when(F.expr(rules[name]), False)
-    return counted.withColumn("base_failed", base_failed()).withColumn("kept", verdict.otherwise(True)).drop("_words")
+    judged = counted.withColumn("base_failed", base_failed()).withColumn("kept", verdict.otherwise(True))
+    return judged.drop("_words").withColumnRenamed(kept_back, "_words")
 
 
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -95,17 +95,19 @@ def assign_shards(
         return pd.Series(np.searchsorted(places, points.to_numpy()) % len(places)).astype("int32")
 
     rest = [c for c in docs.columns if c not in ("shard", "slot")]
-    key = F.when(F.col("doc_id").isNull(), F.xxhash64(*rest)).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    content = F.xxhash64(*[c for c in rest if "map<" not in docs.schema[c].dataType.simpleString()])  # maps have no hash
+    key = F.when(F.col("doc_id").isNull(), content).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
+    # The caller's columns travel in one struct, so that none clashes with those used here.
     placed = (
-        docs.select(*rest, F.shiftrightunsigned(key, 32).alias("_point"))
-        .withColumn("_arc", next_node("_point"))
-        .withColumn("_piece", F.shiftright("_point", _PIECE_POINTS_LOG2).cast("int"))
+        docs.select(F.struct(*rest).alias("doc"), content.alias("content"), F.shiftrightunsigned(key, 32).alias("point"))
+        .withColumn("arc", next_node("point"))
+        .withColumn("piece", F.shiftright("point", _PIECE_POINTS_LOG2).cast("int"))
     )
 
     counts = [0] * len(nodes)
     pieces = []
     # At most one row per piece of the ring and one more per virtual node.
-    for arc, piece, n in sorted(placed.groupBy("_arc", "_piece").count().collect()):
+    for arc, piece, n in sorted(placed.groupBy("arc", "piece").count().collect()):
         pieces.append((arc, piece, counts[arc]))
         counts[arc] += n
     plan = settle_overflow([s for _, s in nodes], counts, shards)
@@ -113,29 +115,25 @@ def assign_shards(
     for a, rank, shard, slot in plan:
         ranges.setdefault(a, []).append((rank, shard, slot))
     dealt = spark.createDataFrame(
-        list(ranges.items()), "_arc int, _ranges array<struct<rank: bigint, shard: int, slot: bigint>>"
+        list(ranges.items()), "arc int, ranges array<struct<rank: bigint, shard: int, slot: bigint>>"
     )
-    before = spark.createDataFrame(pieces, "_arc int, _piece int, _before bigint")
-    order = Window.partitionBy("_arc", "_piece").orderBy("_point", "doc_id", F.xxhash64(*rest))
+    before = spark.createDataFrame(pieces, "arc int, piece int, before bigint")
+    order = Window.partitionBy("arc", "piece").orderBy("point", "doc.doc_id", "content")
     least, larger = divmod(sum(counts), shards)
 
     def spread(slot: Column, size: int) -> Column:
         return slot * F.lit(slot_stride(size)) % F.lit(max(size, 1))
 
-    in_order = F.col("_range.slot") + F.col("_rank") - F.col("_range.rank")
-    slot = F.when(F.col("_range.shard") < larger, spread(in_order, least + 1)).otherwise(spread(in_order, least))
-    mine = F.element_at(F.filter("_ranges", lambda r: r["rank"] <= F.col("_rank")), -1)
+    in_order = F.col("range.slot") + F.col("rank") - F.col("range.rank")
+    slot = F.when(F.col("range.shard") < larger, spread(in_order, least + 1)).otherwise(spread(in_order, least))
+    mine = F.element_at(F.filter("ranges", lambda r: r["rank"] <= F.col("rank")), -1)
     return (
-        placed.withColumn("_in_piece", F.row_number().over(order) - 1)
-        .join(F.broadcast(before), ["_arc", "_piece"])
-        .withColumn("_rank", F.col("_before") + F.col("_in_piece"))
-        .join(F.broadcast(dealt), "_arc")
-        .withColumn("_range", mine)
-        .select(
-            *rest,
-            F.col("_range.shard").alias("shard"),
-            slot.alias("slot"),
-        )
+        placed.withColumn("in_piece", F.row_number().over(order) - 1)
+        .join(F.broadcast(before), ["arc", "piece"])
+        .withColumn("rank", F.col("before") + F.col("in_piece"))
+        .join(F.broadcast(dealt), "arc")
+        .withColumn("range", mine)
+        .select("doc.*", F.col("range.shard").alias("shard"), slot.alias("slot"))
     )
 
 

@@ -28,6 +28,7 @@ from xxhash import xxh64_intdigest
 
 from tripmarts.llm.bitmaps import gather_bitmap, marked
 from tripmarts.llm.components import connected_components
+from tripmarts.llm.names import free_names
 from tripmarts.sources.sinks import materialize
 
 SHINGLE_WORDS = 3
@@ -212,14 +213,15 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text").cast("binary")
     known = docs.where("doc_id is not null")
-    printed = materialize(known.select("doc_id", F.xxhash64(text).alias("_text"), _fingerprints(text).alias("print")))
-    firsts = printed.groupBy("print").agg(F.min(F.struct("doc_id", "_text")).alias("first"))
+    (content,) = free_names(docs.columns, "content")
+    printed = materialize(known.select("doc_id", F.xxhash64(text).alias(content), _fingerprints(text).alias("print")))
+    firsts = printed.groupBy("print").agg(F.min(F.struct("doc_id", content)).alias("first"))
     firsts = materialize(firsts.withColumn("node", F.col("print")))
     joined = connected_components(fingerprint_links(firsts.select("print", "node")))
     group = F.coalesce("component", "node")
     first = firsts.join(joined, "node", "left").groupBy(group.alias("group")).agg(F.min("first").alias("first"))
-    kept = docs.withColumn("_text", F.xxhash64(text)).join(first.select("first.*"), ["doc_id", "_text"], "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text").unionByName(docs.where("doc_id is null"))
+    kept = docs.withColumn(content, F.xxhash64(text)).join(first.select("first.*"), ["doc_id", content], "left_semi")
+    return kept.dropDuplicates(["doc_id", content]).drop(content).unionByName(docs.where("doc_id is null"))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

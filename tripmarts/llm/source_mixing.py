@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tripmarts.llm.names import free_names
 from tripmarts.operators.relational import BROADCAST_ROW_LIMIT, row_limit_holds
 from tripmarts.sources.sinks import materialize
 
@@ -81,29 +82,30 @@ def mix_sources(
     """Repeat or drop documents so that sources reach their target weights, in random order.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; all its columns are kept, and ``copy``
-    numbers a document's copies from 1.  Rows that repeat an id draw the same count, and rows
+    numbers a document's copies from 1 (replacing a column of that name).  Rows that repeat an id draw the same count, and rows
     without an id draw by their content.  NULL texts have no bytes but take part.  The result is
     shuffled globally: copies are dealt to partitions by hash and ordered by hash within them.
     """
+    of_source, steps_so_far, number, copies_wanted, place = free_names([*docs.columns, copy], "of_source", "steps", "drawn", "wanted", "place")
     steps = repetition_rates(docs, weights, smoothing=smoothing, epochs=epochs).select(
-        F.col("source").alias("_source"), _poisson_steps("rate").alias("_steps")
+        F.col("source").alias(of_source), _poisson_steps("rate").alias(steps_so_far)
     )
     small = row_limit_holds(steps, BROADCAST_ROW_LIMIT // 100)
     no_id = F.col("doc_id").isNull()
     content = [f.name for f in docs.schema if "map<" not in f.dataType.simpleString()]  # maps have no hash
     drawn = F.when(no_id, hashed_uniform(*content, seed=seed)).otherwise(hashed_uniform("doc_id", seed=seed))
-    known = docs.join(F.broadcast(steps) if small else steps, F.col("source").eqNullSafe(F.col("_source")))
-    count = F.size(F.filter("_steps", lambda p: p <= F.col("_drawn")))
+    known = docs.join(F.broadcast(steps) if small else steps, F.col("source").eqNullSafe(F.col(of_source)))
+    count = F.size(F.filter(steps_so_far, lambda p: p <= F.col(number)))
     copies = (
-        known.withColumn("_drawn", drawn)
-        .withColumn("_count", count)
-        .where("_count > 0")
-        .withColumn(copy, F.explode(F.sequence(F.lit(1), "_count")))
-        .drop("_source", "_steps", "_drawn", "_count")
+        known.withColumn(number, drawn)
+        .withColumn(copies_wanted, count)
+        .where(F.col(copies_wanted) > 0)
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), copies_wanted)))
+        .drop(of_source, steps_so_far, number, copies_wanted)
     )
     by_content = F.xxhash64(F.lit(seed + 1), *[c for c in content if c != copy], copy)
     order = F.when(no_id, by_content).otherwise(F.xxhash64(F.lit(seed + 1), "doc_id", copy))
-    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    return copies.withColumn(place, order).repartition(place).sortWithinPartitions(place).drop(place)
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
