@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmarts.llm.decontamination import decontaminated
+from tripmarts.llm.names import free_names
 from tripmarts.llm.quality_model import accepted_documents
 from tripmarts.llm.sharding import assign_shards
 from tripmarts.llm.simhash import one_of_each_group
@@ -34,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents until sources reach their target weights."""
-    return mix_sources(docs).select(*docs.columns)
+    return mix_sources(docs, copy=free_names(docs.columns, "copy")[0]).select(*docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
