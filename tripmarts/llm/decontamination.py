@@ -9,9 +9,12 @@ once and needs no shuffle; the tables travel to the tasks, in parts of a bounded
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 from tripmarts.sources.sinks import materialize
 
 PASSAGE_WORDS = 13
-# One part of the search tables holds passages of at most about this much benchmark text.
+# One part of the search tables holds passages of at most about this much benchmark text, and takes
+# some ten times as many bytes.
 PART_CHARS = 20_000_000
 BLOCK_WORDS = 3
 HITS = "n_words bigint, spans array<struct<start: int, stop: int>>, items array<string>"
@@ -36,49 +40,93 @@ def folded_words(text: bytes | None) -> list[bytes]:
     return text.translate(_FOLD).split() if text else []
 
 
+def _cells(mask: int, one, two=0, three=0):
+    """Where a block of word numbers stands in the tables; works on whole columns of blocks too."""
+    mixed = one * 73856093 + two * 19349663 + three * 83492791
+    return (mixed ^ mixed >> 15) & mask
+
+
 class PassageTable:
-    """Shift table and suffix buckets for passages that all have ``length`` words."""
+    """Shift table and suffix buckets for all passages of ``length`` words, as flat arrays.
+
+    Words are numbered from 1.  ``texts`` holds the items' words, and a passage is known by where
+    it starts there.  Equal passages are kept once, with all items that own them.
+    """
 
-    def __init__(self, length: int, passages: dict[tuple[bytes, ...], set[str]]):
+    def __init__(self, length: int, items: list[tuple[int, list[int]]]):
         self.length = length
         self.block = min(BLOCK_WORDS, length)
         self.longest_jump = length - self.block + 1
-        self.jumps: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple, list[tuple[list[bytes], set[str]]]] = defaultdict(list)
-        for words, items in passages.items():
-            for stop in range(self.block, length + 1):
-                block = words[stop - self.block : stop]
-                self.jumps[block] = min(length - stop, self.jumps.get(block, self.longest_jump))
-            self.buckets[words[0], words[-self.block :]].append((list(words), items))
-
-    def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
-        """Start and items of every place where one of the passages occurs."""
-        length, block, jumps, longest = self.length, self.block, self.jumps, self.longest_jump
+        words = np.concatenate([np.array(found, dtype=np.int32) for _, found in items])
+        sizes = np.array([len(found) - length + 1 for _, found in items])
+        before = np.cumsum([0, *(len(found) for _, found in items[:-1])])
+        starts = np.concatenate([np.arange(n) + at for n, at in zip(sizes, before)])
+        owners = np.repeat(np.array([item for item, _ in items], dtype=np.int32), sizes)
+        runs = np.lib.stride_tricks.sliding_window_view(words, length)[starts]
+        _, first, same = np.unique(runs, axis=0, return_index=True, return_inverse=True)
+        runs, places = runs[first].astype(np.int64), starts[first]
+
+        self.mask = (1 << max(10, (4 * len(runs)).bit_length())) - 1
+        jumps = np.full(self.mask + 1, min(self.longest_jump, 255), dtype=np.uint8)
+        for stop in range(self.block, length + 1):
+            np.minimum.at(jumps, _cells(self.mask, *runs[:, stop - self.block : stop].T), min(length - stop, 255))
+        self.jumps = jumps.tobytes()
+        suffix = _cells(self.mask, *runs[:, -self.block :].T)
+        order = np.argsort(suffix, kind="stable")
+        # Bucket c holds the passages from bucket[c] up to bucket[c + 1].
+        self.bucket = array("I", np.searchsorted(suffix[order], np.arange(self.mask + 2)).astype(np.uint32).tobytes())
+        self.places = array("I", places[order].astype(np.uint32).tobytes())
+        self.texts = array("i", words.tobytes())
+        renamed = np.empty_like(order)
+        renamed[order] = np.arange(len(order))
+        pairs = np.unique(np.stack([renamed[same.ravel()], owners]), axis=1)
+        self.owner_from = array("I", np.searchsorted(pairs[0], np.arange(len(runs) + 1)).astype(np.uint32).tobytes())
+        self.owners = array("i", pairs[1].astype(np.int32).tobytes())
+
+    def occurrences(self, words: list[int]) -> Iterator[tuple[int, array]]:
+        """Start of every place where one of the passages occurs, and the numbers of its items."""
+        length, block, jumps, mask = self.length, self.block, self.jumps, self.mask
         stop = length
         while stop <= len(words):
-            suffix = tuple(words[stop - block : stop])
-            jump = jumps.get(suffix, longest)
+            if not words[stop - 1]:  # no passage has this word
+                stop += length
+                continue
+            cell = _cells(mask, *words[stop - block : stop])
+            jump = jumps[cell]
             if jump:
                 stop += jump
                 continue
             start = stop - length
-            for passage, items in self.buckets.get((words[start], suffix), ()):
-                if words[start:stop] == passage:
-                    yield start, items
+            for passage in range(self.bucket[cell], self.bucket[cell + 1]):
+                place = self.places[passage]
+                if self.texts[place] == words[start] and self.texts[place : place + length].tolist() == words[start:stop]:
+                    yield start, self.owners[self.owner_from[passage] : self.owner_from[passage + 1]]
             stop += 1
 
 
-def passage_tables(items: Iterable[tuple[str | None, bytes | None]], window: int) -> list[PassageTable]:
-    """One table per passage length.  An item shorter than ``window`` words is one passage."""
-    by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-    for item_id, text in items:
-        words = tuple(folded_words(text))
-        length = min(window, len(words))
-        for start in range(len(words) - length + 1 if words else 0):
-            found = by_length[length][words[start : start + length]]
-            if item_id is not None:
-                found.add(item_id)
-    return [PassageTable(length, passages) for length, passages in sorted(by_length.items())]
+class PassageSearch:
+    """All passages of a set of items, with one table per passage length."""
+
+    def __init__(self, items: Iterable[tuple[str | None, bytes | None]], window: int):
+        self.numbers: dict[bytes, int] = {}
+        self.names: list[str | None] = []
+        by_length: dict[int, list[tuple[int, list[int]]]] = defaultdict(list)
+        for name, text in items:
+            words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in folded_words(text)]
+            if words:  # an item shorter than the window is one passage
+                by_length[min(window, len(words))].append((len(self.names), words))
+                self.names.append(name)
+        self.tables = [PassageTable(length, found) for length, found in sorted(by_length.items())]
+
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """Word ranges of all occurrences, and the names of the items that own them."""
+        numbered = list(map(self.numbers.get, words, repeat(0)))
+        spans, owners = [], set()
+        for table in self.tables:
+            for start, items in table.occurrences(numbered):
+                spans.append((start, start + table.length))
+                owners.update(items)
+        return spans, {self.names[i] for i in owners} - {None}
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -91,7 +139,7 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _scanner(tables: list[PassageTable]):
+def _scanner(search: PassageSearch):
     """A column function that adds one part's occurrences to those found so far."""
 
     @F.pandas_udf(HITS)
@@ -100,12 +148,9 @@ def _scanner(tables: list[PassageTable]):
             rows = []
             for text, spans, items in zip(texts, earlier["spans"], earlier["items"]):
                 words = folded_words(text)
-                found = [(s["start"], s["stop"]) for s in spans]
-                names = set(items)
-                for table in tables:
-                    for start, owners in table.occurrences(words):
-                        found.append((start, start + table.length))
-                        names |= owners
+                found, names = search.find(words)
+                found += [(s["start"], s["stop"]) for s in spans]
+                names.update(items)
                 rows.append((len(words), [{"start": a, "stop": b} for a, b in _merged(found)], sorted(names)))
             yield pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
@@ -136,8 +181,8 @@ def with_benchmark_hits(
     out = docs.withColumn(hits, empty)
     for part in range(parts):
         mine = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part) if parts > 1 else items
-        tables = passage_tables(((r["id"], r["text"]) for r in mine.collect()), window)
-        out = out.withColumn(hits, _scanner(tables)(F.col("text").cast("binary"), F.col(hits)))
+        search = PassageSearch(((r["id"], r["text"]) for r in mine.collect()), window)
+        out = out.withColumn(hits, _scanner(search)(F.col("text").cast("binary"), F.col(hits)))
         if parts > 1:  # one part in a task's memory at a time
             out = materialize(out)
     return out
