@@ -5,8 +5,8 @@ each window is represented by the part with the lowest hash (neighbouring window
 it), and each partition of documents sketches the parts it holds, once per document.  Adding the
 partitions' sketches gives a count-min sketch of the corpus.  It may overestimate how many
 documents hold a part, never underestimate.  The second pass takes only windows whose part seems to
-occur in two documents, and groups those exactly, by a 64-bit hash of all their words (a chance of one in 10^5 that any two of 20 million differ
-unseen).
+occur in two documents, and groups those exactly, by 96 bits of hashes of all their words.  Among
+10^13 different windows, the chance that any two share those bits is below one in 1,000.
 
 The sketch grows with the corpus up to a fixed size.  Past that size it lets more windows through
 to the exact pass, and the result stays the same.
@@ -32,10 +32,10 @@ from tripmarts.sources.sinks import fresh_location, read_back, write_table
 WINDOW_WORDS = 50
 # Cells per row of the sketch: about one per 8 bytes of text, within these bounds (powers of two).
 LEAST_CELLS, MOST_CELLS = 1 << 16, 1 << 29
-_BASE = 0x9E3779B97F4A7C15
+_BASE, _CHECK_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=8)
 def _powers(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for factor in (base, pow(base, -1, 1 << 64)):
@@ -50,13 +50,13 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
-def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
+def window_hashes(words: np.ndarray, length: int, base: int = _BASE) -> np.ndarray:
     """Hash of each run of ``length`` consecutive word hashes, in time independent of ``length``."""
     n = len(words) - length + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
     size = 1 << max(10, int(len(words)).bit_length())
-    up, down = _powers(_BASE, size)
+    up, down = _powers(base, size)
     sums = np.zeros(len(words) + 1, dtype=np.uint64)
     np.cumsum(words * up[: len(words)], out=sums[1:])
     return _mixed((sums[length:] - sums[:-length]) * down[:n])
@@ -156,10 +156,11 @@ def _windows(window: int, cells: int, repeated: np.ndarray):
                 start = _starts(hashes, window, cells, repeated)
                 words, once = np.unique(window_hashes(hashes, window)[start], return_index=True)
                 start = start[once]
+                check = window_hashes(hashes, window, _CHECK_BASE)[start] >> np.uint64(32)
                 same = np.ones(len(start), dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (words.view(np.int64), same * doc_id, same * row, start.astype(np.int32))],
-                    ["words", "doc_id", "row", "start"],
+                    [pa.array(x) for x in (words.view(np.int64), check.astype(np.uint32).view(np.int32), same * doc_id, same * row, start.astype(np.int32))],
+                    ["words", "check", "doc_id", "row", "start"],
                 )
 
     return list_windows
@@ -227,10 +228,12 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
         "different-texts",
     )
     windows = different.select("row", "doc_id", "words").mapInArrow(
-        _windows(window, cells, repeated), "words bigint, doc_id bigint, row bigint, start int"
+        _windows(window, cells, repeated), "words bigint, check int, doc_id bigint, row bigint, start int"
     )
-    first = windows.groupBy("words").agg(F.min("doc_id").alias("first"))
-    later = windows.join(first, "words").where("doc_id > first")
+    # Stored, so that Spark can split the join where one window is in very many documents.
+    shared = windows.groupBy("words", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    first = _stored(shared.where("first < last").drop("last"), "shared-windows")
+    later = windows.join(first, ["words", "check"]).where("doc_id > first")
     covers = later.groupBy("row").agg(F.collect_list("start").alias("covers"))  # at most a document's words
     cut = different.join(covers, "row", "left").select(
         "sha256", F.col("doc_id").alias("first"), F.when(F.col("covers").isNotNull(), _cut(window)("words", "covers")).alias("cut")
