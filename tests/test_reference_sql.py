@@ -65,6 +65,8 @@ CASES = {
     "collapse_date_by_zone": "collapse_date_by_zone",
     "share_change_causes": "share_change_causes",
     "refund_matches": "refund_matches",
+    "licensee_scorecard": "licensee_scorecard",
+    "findings_on_clean_trips": "findings_on_clean_trips",
     "table_profile": "table_profile_rideshare",
     "vintage_schema_diff": "vintage_schema_diff",
 }

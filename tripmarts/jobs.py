@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmarts.functions.calendar import DEFAULT_WINDOW, StudyWindow
-from tripmarts.operators.conform import in_study_window
+from tripmarts.operators.conform import in_study_window, stack
 from tripmarts.operators.conform import silver as conform_silver
 from tripmarts.operators.relational import join_dimension
-from tripmarts.plans import availability, clustered, comparisons, explore, findings, network, profiles, quality, refunds, turning_points
+from tripmarts.plans import availability, cleaning, clustered, companies, comparisons, explore, findings, network, profiles, quality, refunds, samples, turning_points
 from tripmarts.plans import marts as M
 from tripmarts.plans import pipeline, refresh
 from tripmarts.sources.feeds import RIDESHARE, YELLOW
@@ -407,6 +407,13 @@ def share_change_causes(
     return turning_points.share_change_causes(_trips(_raw(spark, root), window=window), window)
 
 
+def licensee_scorecard(spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Each rideshare company's trips, driver pay and rider wait per study year."""
+    needed = ("pickup_datetime", "request_datetime", "hvfhs_license_num", "driver_pay", "base_passenger_fare")
+    rides = stack([df.select(*needed) for df in _raw(spark, root).rideshare_vintages])
+    return companies.licensee_scorecard(in_study_window(rides, "pickup_datetime", window))
+
+
 # Quality ------------------------------------------------------------------
 
 
@@ -504,6 +511,39 @@ def build_with_options(
     return report.with_trips(spark)
 
 
+def findings_on_clean_trips(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Build silver and marts without bad rows; compare shares and recovery with those over all rows.
+
+    The rows left out are stored with their reason, beside the clean build.
+    """
+    raw = _raw(spark, root)
+    judged = {}
+    for spec, parts in ((YELLOW, raw.yellow_vintages), (RIDESHARE, raw.rideshare_vintages)):
+        path = place(spark, root, f"judged-{spec.mode}")
+        write_table(cleaning.judged_rows(list(parts), spec, window), path, partition_by=("reason",))
+        judged[spec.mode] = read_back(spark, path)
+    clean = {mode: df.where("reason is null").drop("reason") for mode, df in judged.items()}
+    where = place(spark, root, "clean-build")
+    pipeline.build_from_silver(clean["yellow"], clean["rideshare"], _zones(raw), where)
+    print(f"the clean tables lie in {where}, the rows left out in {place(spark, root, 'judged-yellow')} and {place(spark, root, 'judged-rideshare')}")
+    yearly = M.yearly_counts(M.trips_with_mode(judged, ("pickup_datetime",)))
+    stored = read_back(spark, pipeline.table_location(where, "mode_shift_yoy")).select("year", "mode", F.col("trips").alias("count"))
+    return cleaning.compared_findings(yearly, stored, window)
+
+
+def notebook_sample(
+    spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW, seed: int = samples.SEED
+) -> DataFrame:
+    """Store one in a hundred study trips of each month and mode, with weights that restore totals."""
+    cols = ("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "trip_distance", "fare_amount", "tip_amount")
+    path = place(spark, root, "notebook-sample")
+    sample = samples.stratified_sample(_trips(_raw(spark, root), cols, window), seed=seed)
+    write_table(sample, path)
+    return read_back(spark, path, sample.schema)
+
+
 def store_deliveries(
     spark: SparkSession, root: str | RawTables, window: StudyWindow = DEFAULT_WINDOW, store: str | None = None
 ) -> DataFrame:

@@ -127,6 +127,11 @@ def shift_from_yearly(yearly: DataFrame, *, ordered: bool = True) -> DataFrame:
     return out.orderBy(*KEYS["mode_shift_yoy"]) if ordered else out
 
 
+def yearly_counts(trips: DataFrame) -> DataFrame:
+    """Trips per pickup year and mode."""
+    return count_by(trips, _year(), "mode")
+
+
 def mode_shift_yoy(trips: DataFrame, *, ordered: bool = True) -> DataFrame:
     """Yearly trips and share per mode, and the change since its previous checkpoint."""
     return shift_from_yearly(count_by(trips, _year(), "mode"), ordered=ordered)

@@ -113,23 +113,20 @@ def mart_rollups(counts: DataFrame, zones: DataFrame) -> dict[str, Callable[[],
     }
 
 
-def full_build(
-    spark: SparkSession,
-    raw: RawTables,
+def build_from_silver(
+    yellow_rows: DataFrame,
+    rideshare_rows: DataFrame,
+    zones: DataFrame,
     root: str,
-    window: StudyWindow = DEFAULT_WINDOW,
     *,
     rideshare_split_bytes: int | None = None,
 ) -> BuildReport:
-    """Build both silver tables and the five marts under ``root``.
+    """Store both silver tables under ``root`` and build the five marts from what was stored.
 
-    The marts read the written silver tables, not the raw rows.  Seconds per
-    table are logged and kept in the report, outside the row counts.
-    ``rideshare_split_bytes`` caps read splits for the rideshare silver write
-    (e.g. ``RIDESHARE_SPLIT_BYTES`` on executors short of memory); by default
-    the session's split size applies.
+    ``zones`` is the zone dimension.  Seconds per table are logged and kept in the report, outside
+    the row counts.
     """
-    report = BuildReport(root)
+    spark, report = yellow_rows.sparkSession, BuildReport(root)
 
     def stage(table: str, make) -> None:
         t0 = time.perf_counter()
@@ -137,13 +134,11 @@ def full_build(
         report.seconds[table] = round(time.perf_counter() - t0, 3)
         log.info("built %s: %d rows in %.1f s", table, report.row_counts[table], report.seconds[table])
 
-    yellow_rows, rideshare_rows = silver_yellow(raw, window), silver_rideshare(raw, window)
     stage("yellow", lambda p: build_table(yellow_rows, p))
     stage("fhvhv", lambda p: build_table(rideshare_rows, p, split_bytes=rideshare_split_bytes))
     yellow = read_back(spark, report.path("yellow"), yellow_rows.schema)
     rideshare = read_back(spark, report.path("fhvhv"), rideshare_rows.schema)
     trips = M.trips_with_mode({"yellow": yellow, "rideshare": rideshare})
-    zones = zone_dimension(raw.zones)
     # One pass over the written silver tables feeds all five marts.
     t0 = time.perf_counter()
     counts = materialize(M.hourly_zone_counts(trips))
@@ -154,3 +149,27 @@ def full_build(
     for name, make in rollups.items():
         stage(name, lambda p, make=make: build_table(make(), p))
     return report
+
+
+def full_build(
+    spark: SparkSession,
+    raw: RawTables,
+    root: str,
+    window: StudyWindow = DEFAULT_WINDOW,
+    *,
+    rideshare_split_bytes: int | None = None,
+) -> BuildReport:
+    """Build both silver tables and the five marts under ``root``.
+
+    The marts read the written silver tables, not the raw rows.
+    ``rideshare_split_bytes`` caps read splits for the rideshare silver write
+    (e.g. ``RIDESHARE_SPLIT_BYTES`` on executors short of memory); by default
+    the session's split size applies.
+    """
+    return build_from_silver(
+        silver_yellow(raw, window),
+        silver_rideshare(raw, window),
+        zone_dimension(raw.zones),
+        root,
+        rideshare_split_bytes=rideshare_split_bytes,
+    )
