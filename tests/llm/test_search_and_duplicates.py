@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from tripmarts.llm import simhash
+from tripmarts.llm import simhash, substring_dedup
 from tripmarts.llm.components import connected_components
 from tripmarts.llm.decontamination import decontaminated, is_contaminated, with_benchmark_hits, words_hit
 from tripmarts.llm.simhash import near_duplicate_groups, one_of_each_group
@@ -150,7 +150,10 @@ def test_components_of_chains_stars_and_rings(spark):
     assert {r.node: r.component for r in got} == {n: expected[n] for n in linked} and len(got) == len(linked)
 
 
-def test_repeated_passages_match_brute_force(spark, corpus):
+@pytest.mark.parametrize("sent_cells", [substring_dedup.SENT_CELLS, 0])
+def test_repeated_passages_match_brute_force(spark, corpus, monkeypatch, sent_cells):
+    monkeypatch.setattr(substring_dedup, "SENT_CELLS", sent_cells)
+
     def words(t):
         return re.findall(r"[^\x20\x09-\x0D]+", t or "")
 
@@ -173,6 +176,15 @@ def test_repeated_passages_match_brute_force(spark, corpus):
     assert {(r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in got.collect()} == expected
 
 
+def test_each_text_gets_its_own_repeated_cells(spark, corpus):
+    cells = 1 << 16
+    texts = spark.createDataFrame(corpus, TEXTS).withColumn("text", F.col("text").cast("binary"))
+    repeated = substring_dedup.repeated_cells(texts, 50, cells)
+    for row in substring_dedup.with_own_repeated_cells(texts, 50, cells).collect():
+        touched = [c for cells_of_row in substring_dedup._touched(row["text"], 50, cells) for c in cells_of_row.tolist()]
+        assert sorted(row["cells"] or []) == sorted(c for c in touched if repeated[c >> 3] >> (c & 7) & 1)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], TEXTS)
     benchmark = spark.createDataFrame([], "item_id string, text string")

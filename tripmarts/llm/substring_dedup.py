@@ -8,8 +8,9 @@ documents hold a part, never underestimate.  The second pass takes only windows
 occur in two documents, and groups those exactly, by 96 bits of hashes of all their words.  Among
 10^13 different windows, the chance that any two share those bits is below one in 1,000.
 
-The sketch grows with the corpus up to a fixed size.  Past that size it lets more windows through
-to the exact pass, and the result stays the same.
+The sketch grows with the corpus, so it holds back as many windows in a large one as in a small
+one.  While it is small it travels to the tasks as a bitmap.  Beyond that size it stays a table, and
+every text is joined to those of its own cells that repeat.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ from tripmarts.llm.bitmaps import gather_bitmap, marked
 from tripmarts.sources.sinks import fresh_location, read_back, write_table
 
 WINDOW_WORDS = 50
-# Cells per row of the sketch: about one per 8 bytes of text, within these bounds (powers of two).
-LEAST_CELLS, MOST_CELLS = 1 << 16, 1 << 29
+# The sketch has about one cell per 8 bytes of text in each of its two rows (a power of two).
+LEAST_CELLS = 1 << 16
+# Up to this many cells a row, its bitmap (128 MB then) is sent to the tasks.
+SENT_CELLS = 1 << 29
 _BASE, _CHECK_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
 
 
@@ -86,7 +89,16 @@ def _cells(parts: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """A part's cell in each of the sketch's two rows (the second row follows the first)."""
     mixed = _mixed(parts)
     mask = np.uint64(cells - 1)
-    return (mixed & mask).astype(np.int64), (mixed >> np.uint64(33) & mask).astype(np.int64) + cells
+    turned = mixed >> np.uint64(33) | mixed << np.uint64(31)
+    return (mixed & mask).astype(np.int64), (turned & mask).astype(np.int64) + cells
+
+
+def _touched(text: bytes | None, window: int, cells: int) -> list[np.ndarray]:
+    """The different cells that a text touches in each row of the sketch."""
+    words = text.split() if text else []
+    if len(words) < window:
+        return []
+    return [np.unique(row) for row in _cells(np.unique(_parts(_word_hashes(words), window)), cells)]
 
 
 def _sketch(window: int, cells: int):
@@ -102,10 +114,7 @@ def _sketch(window: int, cells: int):
 
         for batch in batches:
             for text in batch["text"]:
-                words = text.as_py().split() if text.is_valid else []
-                if len(words) >= window:
-                    parts = np.unique(_parts(_word_hashes(words), window))
-                    held += [np.unique(c) for c in _cells(parts, cells)]
+                held += _touched(text.as_py(), window, cells)
             if sum(map(len, held)) > 1 << 21:
                 yield counted()
         if held:
@@ -121,39 +130,77 @@ def repeated_cells(docs: DataFrame, window: int, cells: int) -> np.ndarray:
     return gather_bitmap(merged.where("documents > 1").select("cell"), 2 * cells)
 
 
-def _starts(hashes: np.ndarray, window: int, cells: int, repeated: np.ndarray) -> np.ndarray:
-    """Where the windows begin that the sketch finds in two documents or more."""
-    one, other = _cells(_parts(hashes, window), cells)
-    return np.flatnonzero(marked(repeated, one) & marked(repeated, other))
+def _cells_by_text(window: int, cells: int):
+    """The cells that each text touches, with the text's key."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(batch["key"].to_pylist(), batch["text"]):
+                for row in _touched(text.as_py(), window, cells):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(row), key)), pa.array(row)], ["key", "cell"])
+
+    return listed
+
+
+def with_own_repeated_cells(texts: DataFrame, window: int, cells: int) -> DataFrame:
+    """Add to each text, as ``cells``, those of its cells that two documents or more touch.
 
+    Equal texts are counted together before anything is joined, and both sides of the joins are
+    stored, so that Spark can split a cell or a text that very many documents have.
+    """
+    texts = texts.withColumn("key", F.xxhash64("text"))
+    touched = _stored(
+        texts.select("key", "text")
+        .mapInArrow(_cells_by_text(window, cells), "key bigint, cell bigint")
+        .groupBy("key", "cell")
+        .agg(F.count("*").alias("documents")),
+        "touched-cells",
+    )
+    sketch = touched.groupBy("cell").agg(F.sum("documents").alias("documents"))
+    repeated = _stored(sketch.where("documents > 1").select("cell"), "repeated-cells")
+    own = touched.join(repeated, "cell").groupBy("key").agg(F.collect_list("cell").alias("cells"))
+    return texts.join(_stored(own, "repeated-cells-by-text"), "key", "left").drop("key")
+
+
+def _scan(window: int, cells: int, repeated: np.ndarray | None):
+    """Word count and hash of each document; if some of its windows seem to repeat, its words and a bit per window.
+
+    Repeated cells are looked up in the bitmap, or without one among the document's own ``cells``.
+    """
 
-def _scan(window: int, cells: int, repeated: np.ndarray):
-    """Word count and hash of each document, and its words if some of its windows seem to repeat."""
+    def seems_repeated(words: list[bytes], own: np.ndarray | None) -> np.ndarray:
+        if len(words) < window or (repeated is None and own is None):
+            return np.zeros(0, dtype=bool)
+        one, other = _cells(_parts(_word_hashes(words), window), cells)
+        if repeated is None:
+            return np.isin(one, own) & np.isin(other, own)
+        return marked(repeated, one) & marked(repeated, other)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = ZstdCompressor().compress  # these words are stored and shuffled
         for batch in batches:
             for low in range(0, len(batch), 512):
                 rows = []
-                for doc_id, text in zip(batch["doc_id"][low : low + 512], batch["text"][low : low + 512]):
+                for doc_id, text, own in batch[low : low + 512][["doc_id", "text", "cells"]].itertuples(index=False):
                     words = text.split() if text else []
                     joined = b" ".join(words)
-                    seen = len(words) >= window and len(_starts(_word_hashes(words), window, cells, repeated))
-                    rows.append((doc_id, len(words), hashlib.sha256(joined).hexdigest(), pack(joined) if seen else None))
-                yield pd.DataFrame(rows, columns=["doc_id", "n_words", "sha256", "words"])
+                    seen = seems_repeated(words, own)
+                    found = (pack(joined), np.packbits(seen).tobytes()) if seen.any() else (None, None)
+                    rows.append((doc_id, len(words), hashlib.sha256(joined).hexdigest(), *found))
+                yield pd.DataFrame(rows, columns=["doc_id", "n_words", "sha256", "words", "seen"])
 
     return scan
 
 
-def _windows(window: int, cells: int, repeated: np.ndarray):
+def _windows(window: int):
     """The different windows of a text that seem to repeat, each with the hash of all its words."""
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = ZstdDecompressor().decompress
         for batch in batches:
-            for row, doc_id, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "words"))):
+            for row, doc_id, text, seen in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "words", "seen"))):
                 hashes = _word_hashes(unpack(text).split(b" "))
-                start = _starts(hashes, window, cells, repeated)
+                start = np.flatnonzero(np.unpackbits(np.frombuffer(seen, dtype=np.uint8)))
                 words, once = np.unique(window_hashes(hashes, window)[start], return_index=True)
                 start = start[once]
                 check = window_hashes(hashes, window, _CHECK_BASE)[start] >> np.uint64(32)
@@ -213,22 +260,29 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = min(MOST_CELLS, max(LEAST_CELLS, 1 << (size // 8).bit_length()))
-    repeated = repeated_cells(texts, window, cells)
+    cells = max(LEAST_CELLS, 1 << (size // 8).bit_length())
+    if cells <= SENT_CELLS:
+        repeated = repeated_cells(texts, window, cells)
+        texts = texts.withColumn("cells", F.lit(None).cast("array<bigint>"))
+    else:
+        repeated = None
+        texts = with_own_repeated_cells(texts, window, cells)
     scanned = _stored(
-        texts.mapInPandas(_scan(window, cells, repeated), "doc_id bigint, n_words bigint, sha256 string, words binary"),
+        texts.mapInPandas(
+            _scan(window, cells, repeated), "doc_id bigint, n_words bigint, sha256 string, words binary, seen binary"
+        ),
         "scanned-texts",
     )
     # Equal texts are judged once, as the one with the smallest id.
     different = _stored(
         scanned.where("words is not null and doc_id is not null")
         .groupBy("sha256")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("words").alias("words"), F.first("seen").alias("seen"))
         .withColumn("row", F.monotonically_increasing_id()),
         "different-texts",
     )
-    windows = different.select("row", "doc_id", "words").mapInArrow(
-        _windows(window, cells, repeated), "words bigint, check int, doc_id bigint, row bigint, start int"
+    windows = different.select("row", "doc_id", "words", "seen").mapInArrow(
+        _windows(window), "words bigint, check int, doc_id bigint, row bigint, start int"
     )
     # Stored, so that Spark can split the join where one window is in very many documents.
     shared = windows.groupBy("words", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
@@ -242,7 +296,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Da
     copied = F.col("first") < F.col("doc_id")
     own = F.col("first") == F.col("doc_id")
     kept = F.when(copied, "").when(own, F.col("cut.kept"))
-    return scanned.drop("words").join(cut, "sha256", "left").select(
+    return scanned.drop("words", "seen").join(cut, "sha256", "left").select(
         "doc_id",
         "n_words",
         F.when(copied, F.col("n_words")).when(own, F.coalesce("cut.n_removed", nothing)).otherwise(nothing).alias("n_removed"),
