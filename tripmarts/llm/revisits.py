@@ -23,7 +23,7 @@ KEPT_HEADERS = (
     "keep-alive", "proxy-authenticate", "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade",
 )
 # Query parameters that only track where a visitor came from.
-TRACKING = "utm_[a-z]+|fbclid|gclid|ref"
+TRACKING = "utm_[a-z]+|fbclid|gclid"
 
 
 def canonical_url(url: str | Column = "url") -> Column:
